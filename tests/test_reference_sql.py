@@ -1,0 +1,73 @@
+"""Each query against its reference SQL, on a regular and on a deliberately dirty data folder."""
+
+import os
+
+import pytest
+
+from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
+from tickerwake.plans import mention_queries as mq
+from tickerwake.plans import price_queries as pq
+from tickerwake.plans import queue_queries as qq
+from tickerwake.plans import return_queries as rq
+
+CASES = [
+    (mq.timeline_scan, mq.TIMELINE_SCAN_SQL),
+    (mq.project_posts, mq.PROJECT_POSTS_SQL),
+    (mq.filter_has_symbols, mq.FILTER_HAS_SYMBOLS_SQL),
+    (mq.filter_nonempty_symbols, mq.FILTER_NONEMPTY_SYMBOLS_SQL),
+    (mq.shape_columns, mq.SHAPE_COLUMNS_SQL),
+    (mq.symbol_texts, mq.SYMBOL_TEXTS_SQL),
+    (mq.join_symbols, mq.JOIN_SYMBOLS_SQL),
+    (mq.split_symbols, mq.SPLIT_SYMBOLS_SQL),
+    (mq.explode_symbols, mq.EXPLODE_SYMBOLS_SQL),
+    (mq.normalize_ticker, mq.NORMALIZE_TICKER_SQL),
+    (mq.mention_date, mq.MENTION_DATE_SQL),
+    (mq.distinct_posts, mq.DISTINCT_POSTS_SQL),
+    (mq.distinct_mentions, mq.DISTINCT_MENTIONS_SQL),
+    (mq.oldest_posts, mq.OLDEST_POSTS_SQL),
+    (mq.first_mention, mq.FIRST_MENTION_SQL),
+    (mq.mention_ordinal, mq.MENTION_ORDINAL_SQL),
+    (mq.sort_mentions, mq.SORT_MENTIONS_SQL),
+    (mq.ticker_first_callers, mq.TICKER_FIRST_CALLERS_SQL),
+    (mq.top_mentioned_tickers, mq.TOP_MENTIONED_TICKERS_SQL),
+    (mq.first_mentions, mq.FIRST_MENTIONS_JOB_SQL),
+    (mq.timeline_ingest, mq.TIMELINE_INGEST_SQL),
+    (rq.returns_since_first_mention, rq.RETURNS_SINCE_FIRST_MENTION_SQL),
+    (rq.full_refresh, rq.FULL_REFRESH_SQL),
+    (rq.unpriced_tickers, rq.UNPRICED_TICKERS_SQL),
+    (rq.bars_since_mention, rq.BARS_SINCE_MENTION_SQL),
+    (rq.return_series_since_mention, rq.RETURN_SERIES_SINCE_MENTION_SQL),
+    (rq.max_excursion_since_mention, rq.MAX_EXCURSION_SINCE_MENTION_SQL),
+    (rq.reference_mode_returns, rq.REFERENCE_MODE_RETURNS_SQL),
+    (rq.author_scorecard, rq.AUTHOR_SCORECARD_SQL),
+    (rq.monthly_cohort_returns, rq.MONTHLY_COHORT_RETURNS_SQL),
+    (rq.returns_from_queue, rq.RETURNS_FROM_QUEUE_SQL),
+    (rq.conform_to_schema, rq.CONFORM_TO_SCHEMA_SQL),
+    (rq.stale_results, rq.STALE_RESULTS_SQL),
+    (pq.price_endpoints, pq.PRICE_ENDPOINTS_SQL),
+    (pq.relative_change, pq.RELATIVE_CHANGE_SQL),
+    (pq.sort_bars_desc, pq.SORT_BARS_DESC_SQL),
+    (pq.bar_quality_report, pq.BAR_QUALITY_REPORT_SQL),
+    (pq.parse_quote_json, pq.PARSE_QUOTE_JSON_SQL),
+    (pq.filter_valid_responses, pq.FILTER_VALID_RESPONSES_SQL),
+    (pq.flatten_candles, pq.FLATTEN_CANDLES_SQL),
+    (pq.union_batches, pq.UNION_BATCHES_SQL),
+    (pq.quote_ingest, pq.QUOTE_INGEST_SQL),
+    (pq.quote_history_scan, pq.QUOTE_HISTORY_SCAN_SQL),
+    (qq.filter_pending, qq.FILTER_PENDING_SQL),
+    (qq.next_pending, qq.NEXT_PENDING_SQL),
+    (qq.mark_status, qq.MARK_STATUS_SQL),
+    (qq.queue_status_counts, qq.QUEUE_STATUS_COUNTS_SQL),
+    (qq.repeated_queue_pairs, qq.REPEATED_QUEUE_PAIRS_SQL),
+    (qq.dedup_stored_returns, qq.DEDUP_STORED_RETURNS_SQL),
+    (qq.sql_source, qq.SQL_SOURCE_SQL),
+    (qq.row_counts, qq.ROW_COUNTS_SQL),
+    (qq.account_coverage, qq.ACCOUNT_COVERAGE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(spark_rows(query(spark, data_dir)), duckdb_rows(sql, data_dir))

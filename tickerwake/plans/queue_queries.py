@@ -13,8 +13,61 @@ from tickerwake.operators.mentions import first_mentions
 from tickerwake.plans import inputs
 from tickerwake.plans.jobs import deduplicated_timeline, publish_report_job, session_tables
 from tickerwake.sources.sinks import overwrite_table, read_report
+from tickerwake.plans.sql_parts import CURRENT_STORED, clean
 from tickerwake.sources.tables import read_sql
 
+_QUEUE_COLUMNS = "author, ticker, first_mention_date, status, timezone('UTC', queued_at) AS queued_at"
+
+_NEXT = f"""nxt AS (
+  SELECT CAST(row_number() OVER (ORDER BY ticker, author, first_mention_date NULLS FIRST, queued_at) AS INTEGER)
+    AS pos, {_QUEUE_COLUMNS}
+  FROM mention_queue WHERE status = 'ready' QUALIFY pos <= 10)"""
+
+FILTER_PENDING_SQL = f"SELECT {_QUEUE_COLUMNS} FROM mention_queue WHERE status = 'ready'"
+
+NEXT_PENDING_SQL = f"WITH {_NEXT} SELECT * FROM nxt"
+
+MARK_STATUS_SQL = f"""WITH {_NEXT}
+SELECT author, ticker, first_mention_date,
+  CASE WHEN ticker IN (SELECT ticker FROM nxt) THEN 'busy' ELSE status END AS status,
+  timezone('UTC', queued_at) AS queued_at
+FROM mention_queue"""
+
+QUEUE_STATUS_COUNTS_SQL = """SELECT status, count(*) AS n_rows, count(DISTINCT (author, ticker)) AS n_pairs,
+  count(DISTINCT ticker) AS n_tickers, min(first_mention_date) AS oldest_date
+FROM mention_queue GROUP BY status"""
+
+REPEATED_QUEUE_PAIRS_SQL = """SELECT author, ticker, count(*) AS n_rows, count(DISTINCT first_mention_date) AS n_dates,
+  min(first_mention_date) AS min_date, max(first_mention_date) AS max_date,
+  coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), CAST([] AS VARCHAR[]))
+    AS statuses
+FROM mention_queue GROUP BY author, ticker HAVING count(*) >= 2"""
+
+DEDUP_STORED_RETURNS_SQL = f"WITH {CURRENT_STORED} SELECT * FROM current"
+
+SQL_SOURCE_SQL = """SELECT author, ticker, first_mention_date, high_delta, low_delta, close_delta, open_delta,
+  timezone('UTC', computed_at) AS computed_at FROM stored_returns"""
+
+ROW_COUNTS_SQL = f"""WITH sym AS (
+  SELECT author, id, {clean('s.text')} AS ticker
+  FROM (SELECT author, id, unnest(entities.symbols) AS s FROM timeline_posts)),
+t AS (SELECT author, count(DISTINCT id) FILTER (WHERE ticker IS NOT NULL) AS n_cashtag_posts,
+        count(DISTINCT ticker) AS n_tickers FROM sym GROUP BY author),
+p AS (SELECT author, count(*) AS n_rows, count(DISTINCT id) AS n_posts FROM timeline_posts GROUP BY author),
+q AS (SELECT author, count(*) AS n_pending FROM mention_queue WHERE status = 'ready' GROUP BY author)
+SELECT p.author, p.n_rows, p.n_posts, coalesce(t.n_cashtag_posts, 0) AS n_cashtag_posts,
+  coalesce(t.n_tickers, 0) AS n_tickers, coalesce(q.n_pending, 0) AS n_pending
+FROM p LEFT JOIN t USING (author) LEFT JOIN q USING (author)"""
+
+ACCOUNT_COVERAGE_SQL = """WITH l AS (SELECT author, count(DISTINCT id) AS n, max(timezone('UTC', fetched_at)) AS lf
+                          FROM timeline_posts GROUP BY author)
+SELECT coalesce(w.author, l.author) AS author, w.author IS NOT NULL AS listed, w.active AS active,
+  coalesce(l.n, 0) AS n_posts, l.lf AS last_fetched_at,
+  CASE WHEN w.author IS NULL AND coalesce(l.n, 0) > 0 THEN 'unlisted'
+       WHEN w.author IS NOT NULL AND coalesce(l.n, 0) = 0 THEN 'no_posts'
+       WHEN w.author IS NOT NULL AND NOT w.active AND coalesce(l.n, 0) > 0 THEN 'inactive_landing' END AS issue
+FROM watched_accounts w FULL JOIN l ON w.author = l.author"""
+
 
 def filter_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return qu.filter_pending(inputs.queue(spark, data_dir))

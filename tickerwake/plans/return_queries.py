@@ -21,8 +21,95 @@ from tickerwake.plans.jobs import (
     returns_since_first_mention_job,
     session_tables,
 )
+from tickerwake.plans.sql_parts import (
+    BARS,
+    CURRENT_STORED,
+    FIRST_MENTIONS,
+    HAS_SYMBOL_TEXT,
+    POST_SYMBOLS,
+    POST_TIME,
+    RETURNS_SINCE_FIRST_MENTION,
+    returns_from,
+)
 from tickerwake.sources.sinks import overwrite_table
 
+_RESULT_COLUMNS = "author, ticker, first_mention_date, high_delta, low_delta, close_delta, open_delta"
+
+RETURNS_SINCE_FIRST_MENTION_SQL = RETURNS_SINCE_FIRST_MENTION
+
+FULL_REFRESH_SQL = RETURNS_SINCE_FIRST_MENTION
+
+UNPRICED_TICKERS_SQL = f"""WITH {FIRST_MENTIONS}, {BARS}
+SELECT author, ticker, first_mention_date FROM fm
+WHERE NOT EXISTS (SELECT 1 FROM bars b
+                  WHERE b.ticker = fm.ticker AND b.bar_ts >= CAST(fm.first_mention_date AS TIMESTAMP))"""
+
+BARS_SINCE_MENTION_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')}
+SELECT author, ticker, first_mention_date, bar_ts, open, high, low, close FROM joined"""
+
+RETURN_SERIES_SINCE_MENTION_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')}
+SELECT j.author, j.ticker, j.bar_ts,
+  CASE WHEN e.close0 <> 0 THEN (j.close - e.close0) / e.close0 END AS close_return
+FROM joined j JOIN ends e USING (author, ticker, first_mention_date)"""
+
+MAX_EXCURSION_SINCE_MENTION_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')},
+x AS (SELECT author, ticker, first_mention_date, max(open) FILTER (WHERE rf = 1) AS o0,
+        max(high) AS mh, min(low) AS ml FROM ranked GROUP BY ALL)
+SELECT author, ticker, first_mention_date,
+  CASE WHEN o0 <> 0 THEN (mh - o0) / o0 END AS max_runup,
+  CASE WHEN o0 <> 0 THEN (ml - o0) / o0 END AS max_drawdown
+FROM x"""
+
+REFERENCE_MODE_RETURNS_SQL = f"""WITH cand AS (SELECT DISTINCT author, id FROM timeline_posts WHERE {HAS_SYMBOL_TEXT}),
+keep AS (SELECT author, id FROM (SELECT *, row_number() OVER (PARTITION BY author ORDER BY id) AS rn FROM cand)
+         WHERE rn <= 200),
+{POST_SYMBOLS},
+chosen AS (SELECT ps.author, ps.ticker, min(ps.created_at) AS created_at
+           FROM post_symbols ps JOIN keep k ON k.author = ps.author AND k.id = ps.id
+           WHERE ps.ticker IS NOT NULL AND ps.created_at IS NOT NULL GROUP BY ALL),
+fm AS (SELECT author, ticker, CAST({POST_TIME} AS DATE) AS first_mention_date FROM chosen
+       WHERE {POST_TIME} IS NOT NULL),
+{returns_from('fm')}
+SELECT {_RESULT_COLUMNS} FROM returns"""
+
+AUTHOR_SCORECARD_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')}
+SELECT author, count(*) AS n_tickers, count(close_delta) AS n_scored, avg(close_delta) AS mean_close_delta,
+  median(close_delta) AS median_close_delta,
+  CASE WHEN count(close_delta) > 0
+       THEN count(*) FILTER (WHERE close_delta > 0) / count(close_delta) END AS hit_rate
+FROM returns GROUP BY author"""
+
+MONTHLY_COHORT_RETURNS_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')}
+SELECT strftime(first_mention_date, '%Y-%m') AS month, count(*) AS n, count(DISTINCT author) AS n_authors,
+  avg(close_delta) AS mean_close_delta, avg(high_delta) AS mean_high_delta
+FROM returns GROUP BY ROLLUP (month)"""
+
+RETURNS_FROM_QUEUE_SQL = f"""WITH q AS (
+  SELECT author, ticker, min(first_mention_date) AS first_mention_date FROM mention_queue
+  WHERE first_mention_date IS NOT NULL GROUP BY ALL),
+{returns_from('q')}
+SELECT {_RESULT_COLUMNS} FROM returns"""
+
+CONFORM_TO_SCHEMA_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')}
+SELECT {_RESULT_COLUMNS}, length(ticker) <= 5 AS accepted FROM returns"""
+
+_SAME = (
+    "coalesce(CASE WHEN {a} IS NULL OR {b} IS NULL OR isnan({a}) OR isnan({b}) OR isinf({a}) OR isinf({b}) "
+    "THEN ({a} IS NOT DISTINCT FROM {b}) ELSE abs({a} - {b}) <= 1e-9 * greatest(abs({a}), abs({b})) END, false)"
+)
+
+STALE_RESULTS_SQL = f"""WITH {CURRENT_STORED}, {FIRST_MENTIONS}, {returns_from('fm')},
+j AS (
+  SELECT coalesce(s.author, f.author) AS author, coalesce(s.ticker, f.ticker) AS ticker,
+    CASE WHEN s.author IS NULL THEN 'new' WHEN f.author IS NULL THEN 'gone'
+         WHEN NOT ((s.first_mention_date IS NOT DISTINCT FROM f.first_mention_date)
+                   AND {_SAME.format(a='s.high_delta', b='f.high_delta')}
+                   AND {_SAME.format(a='s.low_delta', b='f.low_delta')}
+                   AND {_SAME.format(a='s.close_delta', b='f.close_delta')}
+                   AND {_SAME.format(a='s.open_delta', b='f.open_delta')}) THEN 'changed' END AS change
+  FROM current s FULL JOIN returns f ON s.author = f.author AND s.ticker = f.ticker)
+SELECT author, ticker, change FROM j WHERE change IS NOT NULL"""
+
 
 def _first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
