@@ -9,6 +9,7 @@ failed run leaves the previous report in place.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,3 +79,61 @@ def read_report(spark: SparkSession, table: str) -> DataFrame:
     report = spark.table(table)
     rows = report.where(F.col("line") != "line")
     return rows.withColumn("line", F.col("line").cast("int"))
+
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    previous = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for; others stay."""
+    with dynamic_partition_overwrite(df.sparkSession):
+        df.write.insertInto(table, overwrite=True)
+
+
+BUCKET = "_bucket"
+# Key buckets of an upserted table; a micro-batch rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 64
+
+
+def keyed_bucket(keys: list[str], buckets: int) -> F.Column:
+    """The bucket of a key: a stable hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def create_keyed_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Create an empty table partitioned by key bucket, replacing any table of that name."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    empty = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0).cast("int"))
+    empty.write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
+    return spark.table(table)
+
+
+def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into a key-bucketed table, rewriting only the touched buckets.
+
+    ``resolve`` turns the stored and new rows of the touched buckets (one
+    DataFrame, ``_bucket`` included) into the rows to keep; it must be
+    idempotent, so replaying a micro-batch after a failure changes nothing.
+    The merged rows are checkpointed before the write because they are read
+    from the table being rewritten.  The touched-bucket list is at most
+    ``buckets`` rows, a bound that makes its broadcast safe.
+    """
+    spark = updates.sparkSession
+    stored = spark.table(table)
+    columns = stored.columns
+    new = updates.withColumn(BUCKET, keyed_bucket(keys, buckets)).select(*columns)
+    touched = new.select(BUCKET).distinct()
+    old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
+    merged = resolve(old.unionByName(new)).select(*columns).checkpoint(eager=True)
+    overwrite_partitions(merged, table)
