@@ -17,7 +17,8 @@ def delta_text(value: Column | str) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     fixed = value.try_cast(f"decimal(38,{DELTA_DECIMALS})").cast("string")
     return (
-        F.when(F.isnan(value), F.lit("NaN"))
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(value), F.lit("NaN"))
         .when(value == float("inf"), F.lit("Infinity"))
         .when(value == float("-inf"), F.lit("-Infinity"))
         .otherwise(F.coalesce(fixed, F.format_string(f"%.{DELTA_DECIMALS}f", value)))

@@ -127,3 +127,56 @@ def quote_history(queue: DataFrame, bars: DataFrame) -> DataFrame:
     req = quote_requests(queue).select("ticker", utc_midnight("start_date").alias("_from"))
     joined = bars.join(req, (bars["ticker"] == req["ticker"]) & (bars["bar_ts"] >= req["_from"]), "left_semi")
     return joined.select("ticker", "bar_ts", "open", "high", "low", "close")
+
+
+def claim_batches(queue: DataFrame, size: int = CLAIM_SIZE, max_rounds: int = 64) -> DataFrame:
+    """Drain the ready rows in claims of ``size``, as repeated ``next_pending`` + ``mark_status``.
+
+    Each claim takes the first ``size`` ready rows in claim order and marks every
+    row of their tickers busy, so the next claim starts at the first row of the
+    ticker after the one holding the claim's last row.  With ready rows numbered
+    in claim order, the claim starting at position ``f`` is followed by the one
+    at ``last(ticker_of(f + size - 1)) + 1``.  The chain of claims from position
+    1 is found by pointer doubling: each round doubles the jump length with one
+    self-join, so the rounds grow with the logarithm of the number of claims and
+    no step gathers the queue into one task.
+    """
+    from tickerwake.operators.ordering import with_position
+
+    spark = queue.sparkSession
+    ready = with_position(filter_pending(queue).select(*QUEUE_COLUMNS), claim_order(), "pos").checkpoint(eager=True)
+    spans = ready.groupBy("ticker").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    row_ticker = ready.select(F.col("pos").alias("_end"), F.col("ticker").alias("_end_ticker"))
+    nodes = spans.select(F.col("first").alias("_next"))
+    # A claim whose last slot lies past the final ready row drains the queue: the
+    # slot finds no row, so the claim has no successor.
+    nxt = (
+        spans.select(F.col("first").alias("node"), (F.col("first") + (size - 1)).alias("_end"))
+        .join(row_ticker, "_end", "left")
+        .join(spans.select(F.col("ticker").alias("_end_ticker"), (F.col("last") + 1).alias("_next")), "_end_ticker", "left")
+        .join(nodes.withColumn("_exists", F.lit(True)), "_next", "left")
+        .select("node", F.when(F.col("_exists"), F.col("_next")).alias("jump"))
+        .checkpoint(eager=True)
+    )
+    path = spark.createDataFrame([(1, 0)], "node long, depth long").join(
+        nxt.select("node"), "node", "left_semi"
+    ).checkpoint(eager=True)
+    jumps, step, known = nxt, 1, path.count()
+    for _ in range(max_rounds):
+        reached = path.join(jumps, "node").where(F.col("jump").isNotNull()).select(
+            F.col("jump").alias("node"), (F.col("depth") + step).alias("depth")
+        )
+        path = path.unionByName(reached).dropDuplicates(["node"]).checkpoint(eager=True)
+        found = path.count()
+        if found == known:
+            break
+        known = found
+        twice = jumps.alias("a").join(jumps.alias("b"), F.col("a.jump") == F.col("b.node"), "left")
+        jumps = twice.select(F.col("a.node").alias("node"), F.col("b.jump").alias("jump")).checkpoint(eager=True)
+        step *= 2
+    # Slots past the final ready row find no row and drop out of the join.
+    claimed = path.select(
+        (F.col("depth") + 1).cast("int").alias("batch"),
+        F.explode(F.sequence(F.col("node"), F.col("node") + (size - 1))).alias("pos"),
+    )
+    return claimed.join(ready, "pos").select("batch", *QUEUE_COLUMNS)

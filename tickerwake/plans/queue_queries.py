@@ -141,3 +141,8 @@ def approx_authors_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_comention_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_components(inputs.posts(spark, data_dir))
+
+
+def claim_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim the return workers would make, numbered, until the queue is drained."""
+    return qu.claim_batches(inputs.queue(spark, data_dir))
