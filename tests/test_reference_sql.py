@@ -62,6 +62,10 @@ CASES = [
     (qq.dedup_stored_returns, qq.DEDUP_STORED_RETURNS_SQL),
     (qq.sql_source, qq.SQL_SOURCE_SQL),
     (qq.row_counts, qq.ROW_COUNTS_SQL),
+    (qq.stringify, qq.STRINGIFY_SQL),
+    (qq.publish_report, qq.PUBLISH_REPORT_SQL),
+    (qq.report_sink, qq.REPORT_SINK_SQL),
+    (qq.claim_batches, qq.CLAIM_BATCHES_SQL),
     (qq.account_coverage, qq.ACCOUNT_COVERAGE_SQL),
 ]
 

@@ -48,6 +48,29 @@ DEDUP_STORED_RETURNS_SQL = f"WITH {CURRENT_STORED} SELECT * FROM current"
 SQL_SOURCE_SQL = """SELECT author, ticker, first_mention_date, high_delta, low_delta, close_delta, open_delta,
   timezone('UTC', computed_at) AS computed_at FROM stored_returns"""
 
+def _delta_text(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN 'NaN' WHEN {c} = CAST('inf' AS DOUBLE) THEN 'Infinity' "
+        f"WHEN {c} = CAST('-inf' AS DOUBLE) THEN '-Infinity' ELSE CAST(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 10)) AS VARCHAR) END"
+    )
+
+
+_REPORT_TEXT = (
+    "author, ticker, strftime(first_mention_date, '%Y-%m-%d') AS first_mention_date, "
+    + ", ".join(f"{_delta_text(d)} AS {d}" for d in ("high_delta", "low_delta", "close_delta", "open_delta"))
+)
+
+STRINGIFY_SQL = f"""SELECT {_REPORT_TEXT},
+  strftime(timezone('UTC', computed_at), '%Y-%m-%d %H:%M:%S.%f') AS computed_at
+FROM stored_returns"""
+
+PUBLISH_REPORT_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY author, ticker, first_mention_date, computed_at,
+    high_delta NULLS FIRST, low_delta NULLS FIRST, close_delta NULLS FIRST, open_delta NULLS FIRST) AS INTEGER) AS line,
+  {_REPORT_TEXT}
+FROM stored_returns"""
+
+REPORT_SINK_SQL = f"SELECT {_REPORT_TEXT} FROM stored_returns"
+
 ROW_COUNTS_SQL = f"""WITH sym AS (
   SELECT author, id, {clean('s.text')} AS ticker
   FROM (SELECT author, id, unnest(entities.symbols) AS s FROM timeline_posts)),
@@ -146,3 +169,19 @@ def ticker_comention_components(spark: SparkSession, data_dir: str) -> DataFrame
 def claim_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim the return workers would make, numbered, until the queue is drained."""
     return qu.claim_batches(inputs.queue(spark, data_dir))
+
+
+# The claim loop as a recursive statement: each step claims the first ten ready
+# rows whose ticker lies after the last ticker of the previous claim.
+CLAIM_BATCHES_SQL = f"""WITH RECURSIVE ready AS (
+  SELECT row_number() OVER (ORDER BY ticker, author, first_mention_date NULLS FIRST, queued_at) AS pos,
+    {_QUEUE_COLUMNS}
+  FROM mention_queue WHERE status = 'ready'),
+claims(batch, start_pos) AS (
+  SELECT 1, 1 WHERE EXISTS (SELECT 1 FROM ready)
+  UNION ALL
+  SELECT c.batch + 1, (SELECT min(r2.pos) FROM ready r2 WHERE r2.ticker > e.ticker)
+  FROM claims c JOIN ready e ON e.pos = c.start_pos + 9
+  WHERE EXISTS (SELECT 1 FROM ready r3 WHERE r3.ticker > e.ticker))
+SELECT CAST(c.batch AS INTEGER) AS batch, r.author, r.ticker, r.first_mention_date, r.status, r.queued_at
+FROM claims c JOIN ready r ON r.pos BETWEEN c.start_pos AND c.start_pos + 9"""
