@@ -21,19 +21,16 @@ _LIST_PUNCTUATION = "[]'"
 def symbol_texts(entities: Column | str = "entities") -> Column:
     """The ``text`` of each symbol entity in array order, nulls kept; ``[]`` when absent."""
     entities = F.col(entities) if isinstance(entities, str) else entities
-    return F.coalesce(
-        F.transform(entities.getField("symbols"), lambda s: s.getField("text")),
-        F.array().cast("array<string>"),
-    )
+    # Field extraction over the array (not a lambda) lets the scan prune the
+    # other fields of each symbol entity.
+    return F.coalesce(entities.getField("symbols").getField("text"), F.array().cast("array<string>"))
 
 
 def has_symbol_text(entities: Column | str = "entities") -> Column:
     """True when at least one symbol entity carries non-null text (an empty string counts)."""
     entities = F.col(entities) if isinstance(entities, str) else entities
-    return F.coalesce(
-        F.exists(entities.getField("symbols"), lambda s: s.getField("text").isNotNull()),
-        F.lit(False),
-    )
+    texts = entities.getField("symbols").getField("text")
+    return F.coalesce(F.exists(texts, lambda t: t.isNotNull()), F.lit(False))
 
 
 def flatten_symbols(texts: Column) -> Column:
