@@ -159,3 +159,31 @@ def test_duplicated_and_shuffled_posts_change_nothing(spark, sf001):
     again = returns_since_mention(first_mentions(deduplicated_timeline(noisy)), bars)
     assert_same_rows(spark_rows(again), duckdb_rows(RETURNS_SINCE_FIRST_MENTION, sf001))
     assert_same_rows(spark_rows(base), spark_rows(again))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merge_into_bucketed_table(spark, data_root, folder):
+    from tickerwake.plans.jobs import create_results_table, merge_results_job
+    from tickerwake.session import job_database
+
+    data_dir = os.path.join(data_root, folder)
+    table = f"{job_database(spark)}.test_merged_results"
+    create_results_table(spark, table, inputs.stored_returns(spark, data_dir))
+    merged = merge_results_job(_fresh(spark, data_dir), F.lit(RUN_TIME), table)
+    assert_same_rows(spark_rows(merged), duckdb_rows(MERGE_SQL, data_dir))
+    # Merging the same rows again changes nothing.
+    again = merge_results_job(_fresh(spark, data_dir), F.lit(RUN_TIME), table)
+    assert_same_rows(spark_rows(again), duckdb_rows(MERGE_SQL, data_dir))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upsert_into_bucketed_queue(spark, data_root, folder):
+    from tickerwake.plans.jobs import create_queue_table, upsert_queue_job
+    from tickerwake.session import job_database
+
+    data_dir = os.path.join(data_root, folder)
+    table = f"{job_database(spark)}.test_queue"
+    create_queue_table(spark, table, inputs.queue(spark, data_dir))
+    new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
+    merged = upsert_queue_job(new, F.lit(RUN_TIME), table)
+    assert_same_rows(spark_rows(merged), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))

@@ -92,6 +92,28 @@ def pending_mentions(queue: DataFrame) -> DataFrame:
     return ready.select("author", "ticker", "first_mention_date").distinct()
 
 
+def merge_queue_rows(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """One row per ``(author, ticker)``: earliest non-null date, ``busy`` if any row is busy,
+    else ``ready``, earliest ``queued_at``.  Idempotent, so it can re-merge merged rows."""
+    keys = ["author", "ticker"] + (extra_keys or [])
+    merged = rows.groupBy(*keys).agg(
+        F.min("first_mention_date").alias("first_mention_date"),
+        F.max((F.col("status") == BUSY).cast("int")).alias("_busy"),
+        F.min("queued_at").alias("queued_at"),
+    )
+    status = F.when(F.coalesce(F.col("_busy"), F.lit(0)) == 1, F.lit(BUSY)).otherwise(F.lit(READY))
+    return merged.select(*keys, "first_mention_date", status.alias("status"), "queued_at").select(
+        *QUEUE_COLUMNS, *(extra_keys or [])
+    )
+
+
+def new_queue_rows(new: DataFrame, run_time: Column) -> DataFrame:
+    """Fresh first mentions as queue rows: ``ready``, queued at ``run_time``."""
+    return new.select(
+        "author", "ticker", "first_mention_date", F.lit(READY).alias("status"), run_time.cast("timestamp").alias("queued_at")
+    )
+
+
 def upsert_queue(queue: DataFrame, new: DataFrame, run_time: Column) -> DataFrame:
     """Merge new first mentions into the queue without resetting claimed rows.
 

@@ -19,12 +19,17 @@ def _greatest_first(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
-def current_results(stored: DataFrame) -> DataFrame:
-    """One row per ``(author, ticker)``: the latest written, ties by greatest values."""
+def latest_results(rows: DataFrame) -> DataFrame:
+    """One row per ``(author, ticker)``, all columns kept: the latest written, ties by greatest values."""
     order = [_greatest_first("computed_at"), _greatest_first("first_mention_date")] + [
         _greatest_first(d) for d in DELTA_COLUMNS
     ]
-    return latest_per_key(stored, KEYS, order).select(*RESULT_COLUMNS, "computed_at")
+    return latest_per_key(rows, KEYS, order)
+
+
+def current_results(stored: DataFrame) -> DataFrame:
+    """One row per ``(author, ticker)``: the latest written, ties by greatest values."""
+    return latest_results(stored).select(*RESULT_COLUMNS, "computed_at")
 
 
 def merge_results(stored: DataFrame, fresh: DataFrame, run_time: Column) -> DataFrame:

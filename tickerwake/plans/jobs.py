@@ -15,12 +15,24 @@ from tickerwake.functions.times import parse_post_time
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.posts import clean_posts, latest_posts
 from tickerwake.operators.quotes import decode_bars, ingest_bars, response_outcomes
-from tickerwake.operators.results import conform_to_width, merge_results, numbered_report, with_run_time
+from tickerwake.operators.queue import merge_queue_rows, new_queue_rows
+from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, with_run_time
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.functions.symbols import has_symbol_text
-from tickerwake.schemas import FIRST_MENTIONS, RESULTS
+from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, RESULTS, STORED_RETURNS
 from tickerwake.session import job_database, use_utc
-from tickerwake.sources.sinks import append_table, overwrite_table, publish_report, reset_table
+from tickerwake.sources.sinks import (
+    BUCKET,
+    append_table,
+    create_keyed_table,
+    overwrite_table,
+    publish_report,
+    reset_table,
+    upsert_keyed,
+)
+
+RESULT_KEYS = ["author", "ticker"]
+QUEUE_KEYS = ["author", "ticker"]
 
 
 @dataclass(frozen=True)
@@ -99,13 +111,37 @@ def append_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
     return append_table(with_run_time(fresh, run_time), table)
 
 
-def merge_results_job(stored: DataFrame, fresh: DataFrame, run_time, table: str) -> DataFrame:
-    """Write the merge of ``fresh`` into ``stored`` as the new version of ``table``.
+def create_results_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
+    """Create the key-bucketed results table, loaded with the current row of each stored key."""
+    create_keyed_table(spark, table, STORED_RETURNS)
+    if stored is not None:
+        upsert_keyed(stored, table, RESULT_KEYS, latest_results)
+    return spark.table(table)
+
 
-    The merged rows are checkpointed first, so ``stored`` may be ``table`` itself.
+def merge_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
+    """Upsert fresh results into the key-bucketed results table by ``(author, ticker)``.
+
+    Fresh rows carry ``run_time`` as ``computed_at``, later than any stored row, so
+    keeping the latest row per key lets them replace stored ones; only the key
+    buckets the fresh rows touch are rewritten.
     """
-    merged = merge_results(stored, fresh, run_time).checkpoint(eager=True)
-    return overwrite_table(merged, table)
+    upsert_keyed(with_run_time(fresh, run_time), table, RESULT_KEYS, latest_results)
+    return fresh.sparkSession.table(table).drop(BUCKET)
+
+
+def create_queue_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
+    """Create the key-bucketed queue table, loaded with one merged row per stored key."""
+    create_keyed_table(spark, table, MENTION_QUEUE)
+    if stored is not None:
+        upsert_keyed(stored, table, QUEUE_KEYS, lambda rows: merge_queue_rows(rows, [BUCKET]))
+    return spark.table(table)
+
+
+def upsert_queue_job(new: DataFrame, run_time, table: str) -> DataFrame:
+    """Merge fresh first mentions into the queue table without resetting claimed rows."""
+    upsert_keyed(new_queue_rows(new, run_time), table, QUEUE_KEYS, lambda rows: merge_queue_rows(rows, [BUCKET]))
+    return new.sparkSession.table(table).drop(BUCKET)
 
 
 def conform_job(results: DataFrame, table: str, rejects: str) -> DataFrame:

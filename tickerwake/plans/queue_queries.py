@@ -11,7 +11,13 @@ from tickerwake.operators import results as r
 from tickerwake.operators.graph import ticker_components
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import deduplicated_timeline, publish_report_job, session_tables
+from tickerwake.plans.jobs import (
+    create_queue_table,
+    deduplicated_timeline,
+    publish_report_job,
+    session_tables,
+    upsert_queue_job,
+)
 from tickerwake.sources.sinks import overwrite_table, read_report
 from tickerwake.plans.sql_parts import CURRENT_STORED, clean
 from tickerwake.sources.tables import read_sql
@@ -118,9 +124,9 @@ def repeated_queue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_mention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh first mentions into the stored queue and write the new queue table."""
     tables = session_tables(spark)
+    create_queue_table(spark, tables.queue, inputs.queue(spark, data_dir))
     new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
-    merged = qu.upsert_queue(inputs.queue(spark, data_dir), new, F.current_timestamp())
-    return overwrite_table(merged, tables.queue)
+    return upsert_queue_job(new, F.current_timestamp(), tables.queue)
 
 
 def dedup_stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tickerwake.plans import inputs
 from tickerwake.plans.jobs import (
     append_results_job,
     conform_job,
+    create_results_table,
     deduplicated_timeline,
     full_refresh_job,
     merge_results_job,
@@ -190,9 +191,8 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh results into the stored results and write the new results table."""
     tables = session_tables(spark)
-    return merge_results_job(
-        inputs.stored_returns(spark, data_dir), _fresh_returns(spark, data_dir), F.current_timestamp(), tables.results
-    )
+    create_results_table(spark, tables.results, inputs.stored_returns(spark, data_dir))
+    return merge_results_job(_fresh_returns(spark, data_dir), F.current_timestamp(), tables.results)
 
 
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,8 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
 
 BUCKET = "_bucket"
-# Key buckets of an upserted table; a micro-batch rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 64
+# Table property recording a keyed table's bucket count, fixed when the table is created.
+BUCKETS_PROPERTY = "tickerwake.key_buckets"
 
 
 def keyed_bucket(keys: list[str], buckets: int) -> F.Column:
@@ -111,29 +111,46 @@ def keyed_bucket(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def create_keyed_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """Create an empty table partitioned by key bucket, replacing any table of that name."""
+def create_keyed_table(spark: SparkSession, table: str, schema: StructType, buckets: int | None = None) -> DataFrame:
+    """Create an empty table partitioned by key bucket, replacing any table of that name.
+
+    The bucket count defaults to the session's shuffle partition count and is
+    stored with the table, so later writers hash keys the same way whatever
+    their own settings.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     empty = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0).cast("int"))
     empty.write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
     return spark.table(table)
 
 
-def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve, buckets: int = DEFAULT_BUCKETS) -> None:
+def key_buckets(spark: SparkSession, table: str) -> int:
+    """The bucket count a keyed table was created with."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").collect()
+    return int(rows[0]["value"])
+
+
+def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve) -> None:
     """Merge ``updates`` into a key-bucketed table, rewriting only the touched buckets.
 
     ``resolve`` turns the stored and new rows of the touched buckets (one
     DataFrame, ``_bucket`` included) into the rows to keep; it must be
     idempotent, so replaying a micro-batch after a failure changes nothing.
     The merged rows are checkpointed before the write because they are read
-    from the table being rewritten.  The touched-bucket list is at most
-    ``buckets`` rows, a bound that makes its broadcast safe.
+    from the table being rewritten.  The touched-bucket list has at most one
+    row per bucket, a bound that makes its broadcast safe.
     """
     spark = updates.sparkSession
+    buckets = key_buckets(spark, table)
     stored = spark.table(table)
     columns = stored.columns
     new = updates.withColumn(BUCKET, keyed_bucket(keys, buckets)).select(*columns)
     touched = new.select(BUCKET).distinct()
     old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
-    merged = resolve(old.unionByName(new)).select(*columns).checkpoint(eager=True)
+    merged = resolve(old.unionByName(new)).select(*columns)
+    # One task per touched bucket writes that bucket's file; the checkpoint cuts
+    # the read of the table being rewritten out of the plan.
+    merged = merged.repartition(BUCKET).checkpoint(eager=True)
     overwrite_partitions(merged, table)
