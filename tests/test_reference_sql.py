@@ -66,6 +66,7 @@ CASES = [
     (qq.publish_report, qq.PUBLISH_REPORT_SQL),
     (qq.report_sink, qq.REPORT_SINK_SQL),
     (qq.claim_batches, qq.CLAIM_BATCHES_SQL),
+    (qq.ticker_comention_components, qq.TICKER_COMENTION_COMPONENTS_SQL),
     (qq.account_coverage, qq.ACCOUNT_COVERAGE_SQL),
 ]
 

@@ -191,3 +191,17 @@ claims(batch, start_pos) AS (
   WHERE EXISTS (SELECT 1 FROM ready r3 WHERE r3.ticker > e.ticker))
 SELECT CAST(c.batch AS INTEGER) AS batch, r.author, r.ticker, r.first_mention_date, r.status, r.queued_at
 FROM claims c JOIN ready r ON r.pos BETWEEN c.start_pos AND c.start_pos + 9"""
+
+
+# Reachability over co-mention links, as a recursive statement; a component is
+# named by its least ticker.
+TICKER_COMENTION_COMPONENTS_SQL = f"""WITH RECURSIVE sym AS (
+  SELECT DISTINCT id, {clean('s.text')} AS ticker
+  FROM (SELECT id, unnest(entities.symbols) AS s FROM timeline_posts)),
+nodes AS (SELECT DISTINCT ticker FROM sym WHERE ticker IS NOT NULL),
+edges AS (SELECT DISTINCT a.ticker AS a, b.ticker AS b FROM sym a JOIN sym b ON a.id = b.id
+          WHERE a.ticker IS NOT NULL AND b.ticker IS NOT NULL AND a.ticker <> b.ticker),
+reach(t, r) AS (SELECT ticker, ticker FROM nodes
+                UNION SELECT reach.t, edges.b FROM reach JOIN edges ON edges.a = reach.r),
+comp AS (SELECT t AS ticker, min(r) AS component FROM reach GROUP BY t)
+SELECT ticker, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp"""
