@@ -32,8 +32,22 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
         .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One row holding one (partition, size) pair per partition; each partition's
+    # offset is the sum of the sizes before it.
+    listed = sizes.agg(F.array_sort(F.collect_list(F.struct("_part", "_size"))).alias("_parts"))
+    offsets = listed.select(
+        F.inline(
+            F.transform(
+                "_parts",
+                lambda p, i: F.struct(
+                    p["_part"].alias("_part"),
+                    F.aggregate(F.slice("_parts", 1, i), F.lit(0).cast("long"), lambda acc, q: acc + q["_size"]).alias(
+                        "_offset"
+                    ),
+                ),
+            )
+        )
+    )
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_BITS)
     return (
         tagged.join(F.broadcast(offsets), "_part")

@@ -10,14 +10,28 @@ from pyspark.sql import SparkSession
 DATABASE_CONF = "tickerwake.database"
 
 
+# Largest side Spark may broadcast once its size has been measured at run time.
+RUNTIME_BROADCAST_BYTES = str(32 * 1024 * 1024)
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and let joins broadcast only measured sides.
 
     Every time in the data is a UTC instant and every day boundary is 00:00 UTC.
     The expressions in ``functions.times`` do not depend on the session zone,
     but printing and collecting timestamps do.
+
+    Planning-time size estimates do not grow through ``explode``, so a side that
+    fans out could be broadcast on a wrong guess.  Static broadcasts are turned
+    off; adaptive execution still broadcasts a join side after its shuffle has
+    measured it below ``RUNTIME_BROADCAST_BYTES``, and falls back to a
+    sort-merge join (with skewed partitions split) otherwise.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", RUNTIME_BROADCAST_BYTES)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
