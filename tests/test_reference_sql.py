@@ -76,3 +76,14 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(spark_rows(query(spark, data_dir)), duckdb_rows(sql, data_dir))
+
+
+def test_results_survive_later_jobs(spark, data_root):
+    """A job's returned table does not change when other jobs run afterwards in the session."""
+    data_dir = os.path.join(data_root, "sf0.01")
+    fresh = rq.returns_since_first_mention(spark, data_dir)
+    report = qq.publish_report(spark, data_dir)
+    for later in (rq.returns_from_queue, rq.conform_to_schema, rq.append_table, rq.merge_results, rq.full_refresh):
+        later(spark, data_dir)
+    assert_same_rows(spark_rows(fresh), duckdb_rows(rq.RETURNS_SINCE_FIRST_MENTION_SQL, data_dir))
+    assert_same_rows(spark_rows(report), duckdb_rows(qq.PUBLISH_REPORT_SQL, data_dir))

@@ -50,15 +50,25 @@ class JobTables:
     queue: str
 
     @classmethod
-    def in_database(cls, database: str) -> "JobTables":
-        names = {f: f"{database}.{f}" for f in cls.__dataclass_fields__}
+    def in_database(cls, database: str, prefix: str = "") -> "JobTables":
+        names = {f: f"{database}.{prefix}{f}" for f in cls.__dataclass_fields__}
         return cls(**names)
 
 
-def session_tables(spark: SparkSession) -> JobTables:
-    """The job tables of this session's job database."""
+def session_tables(spark: SparkSession, prefix: str = "") -> JobTables:
+    """The job tables of this session's job database, names starting with ``prefix``."""
     use_utc(spark)
-    return JobTables.in_database(job_database(spark))
+    return JobTables.in_database(job_database(spark), prefix)
+
+
+def job_table(spark: SparkSession, name: str) -> str:
+    """A named table in this session's job database.
+
+    Each job writes its own tables, so running one job never changes the
+    tables another job returned in the same session.
+    """
+    use_utc(spark)
+    return f"{job_database(spark)}.{name}"
 
 
 def deduplicated_timeline(posts: DataFrame) -> DataFrame:

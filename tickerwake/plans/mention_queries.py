@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerwake.operators import mentions as m
 from tickerwake.operators import posts as p
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import first_mentions_job, session_tables, timeline_ingest_job
+from tickerwake.plans.jobs import first_mentions_job, job_table, timeline_ingest_job
 from tickerwake.plans.sql_parts import (
     FIRST_MENTIONS,
     FLAT_SYMBOLS,
@@ -193,11 +193,11 @@ def top_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first-mention table from the landed timelines and return it."""
-    tables = session_tables(spark)
-    return first_mentions_job(inputs.posts(spark, data_dir), tables.first_mentions)
+    return first_mentions_job(inputs.posts(spark, data_dir), job_table(spark, "first_mentions"))
 
 
 def timeline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean posts table (and its quarantine) and return the posts."""
-    tables = session_tables(spark)
-    return timeline_ingest_job(inputs.posts(spark, data_dir), tables.posts, tables.posts_quarantine)
+    return timeline_ingest_job(
+        inputs.posts(spark, data_dir), job_table(spark, "posts"), job_table(spark, "posts_quarantine")
+    )

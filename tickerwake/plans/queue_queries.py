@@ -15,7 +15,7 @@ from tickerwake.plans.jobs import (
     create_queue_table,
     deduplicated_timeline,
     publish_report_job,
-    session_tables,
+    job_table,
     upsert_queue_job,
 )
 from tickerwake.sources.sinks import overwrite_table, read_report
@@ -108,9 +108,8 @@ def next_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim one batch and write the updated queue as a new snapshot table."""
-    tables = session_tables(spark)
     queue = inputs.queue(spark, data_dir)
-    return overwrite_table(qu.mark_status(queue, qu.next_pending(queue)), tables.queue)
+    return overwrite_table(qu.mark_status(queue, qu.next_pending(queue)), job_table(spark, "queue_snapshot"))
 
 
 def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +122,10 @@ def repeated_queue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_mention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh first mentions into the stored queue and write the new queue table."""
-    tables = session_tables(spark)
-    create_queue_table(spark, tables.queue, inputs.queue(spark, data_dir))
+    table = job_table(spark, "queue")
+    create_queue_table(spark, table, inputs.queue(spark, data_dir))
     new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
-    return upsert_queue_job(new, F.current_timestamp(), tables.queue)
+    return upsert_queue_job(new, F.current_timestamp(), table)
 
 
 def dedup_stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +144,14 @@ def stringify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored results as the text report and return it as read back."""
-    tables = session_tables(spark)
-    return publish_report_job(inputs.stored_returns(spark, data_dir), tables.report)
+    return publish_report_job(inputs.stored_returns(spark, data_dir), job_table(spark, "report"))
 
 
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored results as the text report; return its rows as read back."""
-    tables = session_tables(spark)
-    publish_report_job(inputs.stored_returns(spark, data_dir), tables.report)
-    return read_report(spark, tables.report).drop("line")
+    table = job_table(spark, "report")
+    publish_report_job(inputs.stored_returns(spark, data_dir), table)
+    return read_report(spark, table).drop("line")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

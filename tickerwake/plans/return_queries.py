@@ -20,6 +20,7 @@ from tickerwake.plans.jobs import (
     merge_results_job,
     returns_job,
     returns_since_first_mention_job,
+    job_table,
     session_tables,
 )
 from tickerwake.plans.sql_parts import (
@@ -122,9 +123,8 @@ def _fresh_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_since_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results table from timelines and bars and return it."""
-    tables = session_tables(spark)
     return returns_since_first_mention_job(
-        inputs.posts(spark, data_dir), inputs.bars(spark, data_dir), tables.results
+        inputs.posts(spark, data_dir), inputs.bars(spark, data_dir), job_table(spark, "results")
     )
 
 
@@ -164,35 +164,35 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every queued mention (any status) and write the results table."""
-    tables = session_tables(spark)
     mentions = queued_mentions(inputs.queue(spark, data_dir))
-    return returns_job(mentions, inputs.bars(spark, data_dir), tables.results)
+    return returns_job(mentions, inputs.bars(spark, data_dir), job_table(spark, "queue_results"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild first mentions, results and the report; return the results table."""
-    tables = session_tables(spark)
+    tables = session_tables(spark, prefix="refresh_")
     return full_refresh_job(spark, inputs.posts(spark, data_dir), inputs.bars(spark, data_dir), tables)
 
 
 def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split fresh results into the results table and the rejects by ticker width."""
-    tables = session_tables(spark)
-    return conform_job(_fresh_returns(spark, data_dir), tables.results, tables.results_rejects)
+    return conform_job(
+        _fresh_returns(spark, data_dir), job_table(spark, "conformed_results"), job_table(spark, "rejected_results")
+    )
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append fresh results to a copy of the stored results table and return the table."""
-    tables = session_tables(spark)
-    overwrite_table(inputs.stored_returns(spark, data_dir), tables.results)
-    return append_results_job(_fresh_returns(spark, data_dir), F.current_timestamp(), tables.results)
+    table = job_table(spark, "appended_results")
+    overwrite_table(inputs.stored_returns(spark, data_dir), table)
+    return append_results_job(_fresh_returns(spark, data_dir), F.current_timestamp(), table)
 
 
 def merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fresh results into the stored results and write the new results table."""
-    tables = session_tables(spark)
-    create_results_table(spark, tables.results, inputs.stored_returns(spark, data_dir))
-    return merge_results_job(_fresh_returns(spark, data_dir), F.current_timestamp(), tables.results)
+    table = job_table(spark, "merged_results")
+    create_results_table(spark, table, inputs.stored_returns(spark, data_dir))
+    return merge_results_job(_fresh_returns(spark, data_dir), F.current_timestamp(), table)
 
 
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
