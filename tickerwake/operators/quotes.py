@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerwake.functions.symbols import clean_ticker
 from tickerwake.functions.times import epoch_millis_to_ts
-from tickerwake.operators.ordering import latest_per_key
 from tickerwake.schemas import PRICE_COLUMNS, QUOTE_BODY
 
 OK = "ok"
@@ -67,23 +65,6 @@ def decode_bars(responses: DataFrame) -> DataFrame:
     return flatten_candles(responses).where(F.col("bar_ts").isNotNull()).join(meta, "request_id")
 
 
-def ingest_bars(decoded: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """One bar per ``(ticker, bar_ts)``: the newest response wins, then the greater request id,
-    then the later candle of the body.  Tickers are trimmed and upper-cased.
-
-    Stored ``current`` rows are kept where no decoded candle has their key.
-    """
-    rows = decoded.withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
-    order = [F.col("fetched_at").desc(), F.col("request_id").desc(), F.col("pos").desc()]
-    winners = latest_per_key(rows, ["ticker", "bar_ts"], order).select(
-        "ticker", "bar_ts", *PRICE_COLUMNS, "request_id"
-    )
-    if current is None:
-        return winners
-    kept = current.join(winners.select("ticker", "bar_ts"), ["ticker", "bar_ts"], "left_anti")
-    return kept.select(*winners.columns).unionByName(winners)
-
-
 def response_price_history(responses: DataFrame) -> DataFrame:
     """Candle rows of usable responses with a time, ticker as requested."""
     return flatten_candles(responses).where(F.col("bar_ts").isNotNull()).select("ticker", "bar_ts", *PRICE_COLUMNS)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tickerwake.functions.times import parse_post_time
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.posts import clean_posts, latest_posts
-from tickerwake.operators.quotes import decode_bars, ingest_bars, response_outcomes
+from tickerwake.functions.symbols import clean_ticker
+from tickerwake.operators.ordering import latest_per_key
+from tickerwake.operators.quotes import decode_bars, response_outcomes
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 from tickerwake.operators.queue import merge_queue_rows, new_queue_rows
 from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, with_run_time
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.functions.symbols import has_symbol_text
-from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, RESULTS, STORED_RETURNS
+from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, PRICE_COLUMNS, QUOTE_RESPONSES, RESULTS, STORED_RETURNS
 from tickerwake.session import job_database, use_utc
 from tickerwake.sources.sinks import (
     BUCKET,
@@ -169,18 +172,54 @@ def timeline_ingest_job(posts: DataFrame, table: str, quarantine: str) -> DataFr
     return overwrite_table(clean, table)
 
 
-def quote_ingest_job(responses: DataFrame, bars_table: str, quarantine: str, current: DataFrame | None = None) -> DataFrame:
-    """Decode responses into the bar table, newest response winning per ``(ticker, bar_ts)``.
+# Bar table rows keep the arrival facts of their source candle, so a later
+# response can be compared with a stored bar.
+BAR_TABLE = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("bar_ts", TimestampType()),
+        *[StructField(p, DoubleType()) for p in PRICE_COLUMNS],
+        StructField("request_id", LongType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("pos", LongType()),
+    ]
+)
+QUOTE_QUARANTINE = StructType(QUOTE_RESPONSES.fields + [StructField("outcome", StringType())])
+BAR_KEYS = ["ticker", "bar_ts"]
+
+
+def create_bar_tables(spark: SparkSession, bars: str, quarantine: str) -> None:
+    """Create the key-bucketed bar table and the response quarantine."""
+    create_keyed_table(spark, bars, BAR_TABLE)
+    create_keyed_table(spark, quarantine, QUOTE_QUARANTINE)
+
+
+def _newest_candle(rows: DataFrame) -> DataFrame:
+    order = [F.col("fetched_at").desc(), F.col("request_id").desc(), F.col("pos").desc()]
+    return latest_per_key(rows, BAR_KEYS, order)
+
 
-    ``current`` is the bar table as stored before this run; its rows take part
-    in the upsert like any earlier response.
+def upsert_responses(responses: DataFrame, bars: str, quarantine: str) -> None:
+    """Quarantine unusable responses and upsert the candles of usable ones into ``bars``.
+
+    Per ``(ticker, bar_ts)`` the candle of the newest response wins (then the
+    greater request id, then the later candle of the body), whether it arrives
+    now or was stored before.
     """
-    outcomes = response_outcomes(responses)
-    overwrite_table(
-        responses.join(outcomes.where(F.col("outcome") != "ok").select("request_id", "outcome"), "request_id"),
-        quarantine,
-    )
-    merged = ingest_bars(decode_bars(responses), current)
-    if current is not None:
-        merged = merged.checkpoint(eager=True)
-    return overwrite_table(merged, bars_table)
+    bad = response_outcomes(responses).where(F.col("outcome") != "ok").select("request_id", "outcome")
+    upsert_keyed(responses.join(bad, "request_id"), quarantine, ["request_id"], lambda rows: rows.dropDuplicates(["request_id"]))
+    candles = decode_bars(responses).withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
+    upsert_keyed(candles.withColumn("pos", F.col("pos").cast("long")), bars, BAR_KEYS, _newest_candle)
+
+
+def bar_table_rows(spark: SparkSession, bars: str) -> DataFrame:
+    """The bars of the bar table with the id of their source response."""
+    return spark.table(bars).select(*BAR_KEYS, *PRICE_COLUMNS, "request_id")
+
+
+def quote_ingest_job(spark: SparkSession, responses: DataFrame, bars: str, quarantine: str) -> DataFrame:
+    """Decode responses and upsert their bars into the bar table; return the bars."""
+    if not spark.catalog.tableExists(bars) or not spark.catalog.tableExists(quarantine):
+        create_bar_tables(spark, bars, quarantine)
+    upsert_responses(responses, bars, quarantine)
+    return bar_table_rows(spark, bars)

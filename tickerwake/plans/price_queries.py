@@ -8,7 +8,7 @@ from tickerwake.operators import bars as b
 from tickerwake.operators import quotes as q
 from tickerwake.operators.queue import quote_history
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import job_table, quote_ingest_job
+from tickerwake.plans.jobs import create_bar_tables, job_table, quote_ingest_job
 from tickerwake.plans.sql_parts import BARS, clean
 
 _ENDS = f"""{BARS},
@@ -138,9 +138,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode responses into the bar table, quarantining unusable ones; return the bars."""
-    return quote_ingest_job(
-        inputs.responses(spark, data_dir), job_table(spark, "bars"), job_table(spark, "quote_quarantine")
-    )
+    bars, quarantine = job_table(spark, "bars"), job_table(spark, "quote_quarantine")
+    create_bar_tables(spark, bars, quarantine)
+    return quote_ingest_job(spark, inputs.responses(spark, data_dir), bars, quarantine)
 
 
 def quote_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:

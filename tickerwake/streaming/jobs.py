@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickerwake.functions.symbols import clean_ticker, clean_tickers
+from tickerwake.functions.symbols import clean_tickers
 from tickerwake.functions.times import parse_post_time, utc_date
 from tickerwake.operators.mentions import post_tickers
 from tickerwake.operators.ordering import latest_per_key
-from tickerwake.operators.quotes import decode_bars, response_outcomes
+from tickerwake.plans.jobs import create_bar_tables, upsert_responses
 from tickerwake.operators.queue import pending_mentions
 from tickerwake.operators.returns import returns_since_mention
-from tickerwake.schemas import FIRST_MENTIONS, PRICE_BARS, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
+from tickerwake.schemas import FIRST_MENTIONS, PRICE_BARS, RESULTS, TIMELINE_POSTS
 from tickerwake.sources.sinks import BUCKET, create_keyed_table, overwrite_partitions, upsert_keyed
 
 
@@ -149,37 +149,12 @@ def quarantined_posts_view(landed: DataFrame) -> DataFrame:
 
 # Bars from responses ----------------------------------------------------------
 
-STREAM_BARS = StructType(
-    [
-        StructField("ticker", PRICE_BARS["ticker"].dataType),
-        StructField("bar_ts", PRICE_BARS["bar_ts"].dataType),
-        *PRICE_BARS.fields[2:],
-        StructField("request_id", LongType()),
-        StructField("fetched_at", PRICE_BARS["bar_ts"].dataType),
-        StructField("pos", LongType()),
-    ]
-)
-QUARANTINE = StructType(QUOTE_RESPONSES.fields + [StructField("outcome", QUOTE_RESPONSES["ticker"].dataType)])
-
-
-def create_bar_tables(spark: SparkSession, bars: str, quarantine: str) -> None:
-    create_keyed_table(spark, bars, STREAM_BARS)
-    create_keyed_table(spark, quarantine, QUARANTINE)
-
-
-def _newest_candle(rows: DataFrame) -> DataFrame:
-    order = [F.col("fetched_at").desc(), F.col("request_id").desc(), F.col("pos").desc()]
-    return latest_per_key(rows, ["ticker", "bar_ts"], order)
-
 
 def start_quote_bars(responses: DataFrame, bars: str, quarantine: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
     """Upsert decoded candles into ``bars``, newest response winning; quarantine unusable responses."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes = response_outcomes(batch).where(F.col("outcome") != "ok").select("request_id", "outcome")
-        upsert_keyed(batch.join(outcomes, "request_id"), quarantine, ["request_id"], lambda rows: rows.dropDuplicates(["request_id"]))
-        candles = decode_bars(batch).withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
-        upsert_keyed(candles.withColumn("pos", F.col("pos").cast("long")), bars, ["ticker", "bar_ts"], _newest_candle)
+        upsert_responses(batch, bars, quarantine)
 
     return _run(responses, handle, checkpoint, drain)
 

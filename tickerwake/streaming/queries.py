@@ -9,6 +9,7 @@ from tickerwake.plans import inputs
 from tickerwake.plans.sql_parts import MENTIONS, returns_from
 from tickerwake.schemas import MENTION_QUEUE, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
 from tickerwake.session import job_database, new_work_dir, use_utc
+from tickerwake.plans.jobs import bar_table_rows
 from tickerwake.streaming import jobs as sj
 
 
@@ -49,7 +50,7 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     sj.create_bar_tables(spark, bars, quarantine)
     responses = sj.landed_stream(spark, data_dir, "quote_responses", QUOTE_RESPONSES)
     sj.start_quote_bars(responses, bars, quarantine, new_work_dir(spark, "quote-bars-stream")).awaitTermination()
-    return spark.table(bars).select("ticker", "bar_ts", "open", "high", "low", "close", "request_id")
+    return bar_table_rows(spark, bars)
 
 
 def incremental_returns(spark: SparkSession, data_dir: str) -> DataFrame:
