@@ -120,74 +120,92 @@ def timeline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post fields the jobs use, one row per landed row, with the time and counts renamed."""
     return p.project_posts(inputs.posts(spark, data_dir))
 
 
 def filter_has_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that carry at least one cashtag entity with text, unchanged."""
     return p.filter_has_symbols(inputs.posts(spark, data_dir))
 
 
 def filter_nonempty_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose flattened cashtag string is not empty, with that string."""
     return p.filter_nonempty_symbols(inputs.posts(spark, data_dir))
 
 
 def shape_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cashtag posts as flat all-text rows marked ready, the shape of the original post table."""
     return p.shape_columns(inputs.posts(spark, data_dir))
 
 
 def symbol_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row with its cashtag entity texts in order, nulls kept."""
     return p.post_symbol_texts(inputs.posts(spark, data_dir))
 
 
 def join_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row's cashtag texts printed as one comma-and-space separated string."""
     return p.join_symbols(inputs.posts(spark, data_dir))
 
 
 def split_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-empty flattened symbol string split at every comma, spaces kept."""
     return p.split_post_symbols(inputs.posts(spark, data_dir))
 
 
 def explode_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per comma piece of each flattened symbol string, with its position."""
     return p.explode_symbols(inputs.posts(spark, data_dir))
 
 
 def normalize_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw symbol text with the ticker it cleans to."""
     return p.normalize_tickers(inputs.posts(spark, data_dir))
 
 
 def mention_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post id with its parsed UTC time and mention day, from its latest landing."""
     return m.post_mention_dates(inputs.posts(spark, data_dir))
 
 
 def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct author, raw time text and flattened symbol string among cashtag posts."""
     return p.distinct_posts(inputs.posts(spark, data_dir))
 
 
 def distinct_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct author, raw time text and cleaned ticker: case and spacing variants merge."""
     return m.distinct_mentions(inputs.posts(spark, data_dir))
 
 
 def oldest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's 200 oldest cashtag posts, ranked; the cap of the original account job."""
     return p.oldest_posts(inputs.posts(spark, data_dir))
 
 
 def first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and ticker: first time, its day, the post that made it and the post count."""
     return m.first_mention_details(inputs.posts(spark, data_dir))
 
 
 def mention_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-based position of each distinct mention within its author and ticker, by time."""
     return m.mention_ordinals(inputs.posts(spark, data_dir))
 
 
 def sort_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct mentions in author, ticker, time order with their 1-based position."""
     return m.sort_mentions(inputs.posts(spark, data_dir))
 
 
 def ticker_first_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the author or authors who named it before anyone else."""
     return m.ticker_first_callers(inputs.posts(spark, data_dir))
 
 
 def top_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty tickers first mentioned by the most authors."""
     return m.top_mentioned_tickers(inputs.posts(spark, data_dir))
 
 

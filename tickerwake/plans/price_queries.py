@@ -103,30 +103,37 @@ FROM bars b JOIN req ON b.ticker = req.ticker AND b.bar_ts >= CAST(req.d AS TIME
 
 
 def price_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's earliest and latest bar over its whole history."""
     return b.price_endpoints(inputs.bars(spark, data_dir))
 
 
 def relative_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the relative change of each price from its earliest to its latest bar."""
     return b.relative_changes(inputs.bars(spark, data_dir))
 
 
 def sort_bars_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar with its position in its ticker's history, latest first."""
     return b.sort_bars_desc(inputs.bars(spark, data_dir))
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, counts of the bar problems that affect returns."""
     return b.bar_quality(inputs.bars(spark, data_dir))
 
 
 def parse_quote_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw response body decoded to its candle list, with a parse flag."""
     return q.parse_quote_json(inputs.responses(spark, data_dir))
 
 
 def filter_valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw response labelled usable, without candles, or malformed."""
     return q.response_outcomes(inputs.responses(spark, data_dir))
 
 
 def flatten_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar row per candle of each usable response."""
     return q.flatten_candles(inputs.responses(spark, data_dir))
 
 
@@ -144,4 +151,5 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queued ticker's bars from its earliest pending first-mention day on."""
     return quote_history(inputs.queue(spark, data_dir), inputs.bars(spark, data_dir))

@@ -99,10 +99,12 @@ FROM watched_accounts w FULL JOIN l ON w.author = l.author"""
 
 
 def filter_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue rows still waiting to be priced (status exactly ready)."""
     return qu.filter_pending(inputs.queue(spark, data_dir))
 
 
 def next_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next claim: the first ten ready queue rows by ticker."""
     return qu.next_pending(inputs.queue(spark, data_dir))
 
 
@@ -113,10 +115,12 @@ def mark_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog summary: rows, pairs and tickers per queue status."""
     return qu.queue_status_counts(inputs.queue(spark, data_dir))
 
 
 def repeated_queue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue pairs appended more than once, the trace of non-idempotent reruns."""
     return qu.repeated_queue_pairs(inputs.queue(spark, data_dir))
 
 
@@ -129,6 +133,7 @@ def upsert_mention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current stored result per author and ticker: its latest written row."""
     return r.current_results(inputs.stored_returns(spark, data_dir))
 
 
@@ -139,6 +144,7 @@ def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stringify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the stored results as report text."""
     return r.stringify(inputs.stored_returns(spark, data_dir))
 
 
@@ -155,18 +161,22 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: landed rows, posts, cashtag posts, tickers and pending queue rows."""
     return a.row_counts(inputs.posts(spark, data_dir), inputs.queue(spark, data_dir))
 
 
 def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched accounts reconciled with landed timelines."""
     return a.account_coverage(inputs.accounts(spark, data_dir), inputs.posts(spark, data_dir))
 
 
 def approx_authors_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched count of distinct authors naming each ticker."""
     return a.approx_authors_per_ticker(inputs.posts(spark, data_dir))
 
 
 def ticker_comention_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of tickers linked by being named in the same posts."""
     return ticker_components(inputs.posts(spark, data_dir))
 
 

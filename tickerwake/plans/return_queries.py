@@ -129,18 +129,22 @@ def returns_since_first_mention(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def unpriced_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First mentions that get no return: their ticker has no bar on or after the mention day."""
     return ret.unpriced_mentions(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
 
 
 def bars_since_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each first mention paired with every bar of its ticker from the mention day on."""
     return ret.bars_since_mention(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
 
 
 def return_series_since_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily close-return path since each first mention, for charting."""
     return ret.return_series(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
 
 
 def max_excursion_since_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best run-up and worst drawdown since each first mention, from the base open."""
     return ret.max_excursion(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
 
 
@@ -151,14 +155,17 @@ def reference_mode_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: how their first-mentioned tickers moved (count, mean, median, share up)."""
     return a.author_scorecard(_fresh_returns(spark, data_dir))
 
 
 def monthly_cohort_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns grouped by month of first mention, plus an all-time row."""
     return a.monthly_cohort_returns(_fresh_returns(spark, data_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched quartiles of each author's close returns."""
     return a.approx_return_quantiles(_fresh_returns(spark, data_dir))
 
 
@@ -196,4 +203,5 @@ def merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of the stored results that a fresh computation adds, drops or changes."""
     return r.stale_results(inputs.stored_returns(spark, data_dir), _fresh_returns(spark, data_dir))
