@@ -40,6 +40,7 @@ CASES = [
     (rq.max_excursion_since_mention, rq.MAX_EXCURSION_SINCE_MENTION_SQL),
     (rq.reference_mode_returns, rq.REFERENCE_MODE_RETURNS_SQL),
     (rq.author_scorecard, rq.AUTHOR_SCORECARD_SQL),
+    (rq.close_returns_at_horizons, rq.CLOSE_RETURNS_AT_HORIZONS_SQL),
     (rq.monthly_cohort_returns, rq.MONTHLY_COHORT_RETURNS_SQL),
     (rq.returns_from_queue, rq.RETURNS_FROM_QUEUE_SQL),
     (rq.conform_to_schema, rq.CONFORM_TO_SCHEMA_SQL),

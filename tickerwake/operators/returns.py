@@ -128,3 +128,38 @@ def max_excursion(mentions: DataFrame, bars: DataFrame) -> DataFrame:
         relative_change(F.col("max_high"), base_open).alias("max_runup"),
         relative_change(F.col("min_low"), base_open).alias("max_drawdown"),
     )
+
+
+# Trading-bar horizons of the horizon returns.
+HORIZONS = (5, 20, 60)
+
+
+def returns_at_horizons(mentions: DataFrame, bars: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Close return from each mention's base bar to the bar ``n`` trading bars later.
+
+    Bars are folded to one per ``(ticker, bar_ts)`` (the least price tuple, as
+    for the base bar) and numbered within their ticker; that numbering is
+    bounded by the calendar.  Each ``(ticker, day)`` looks up its horizon bars
+    with one equi-join on ``(ticker, number)``.  A horizon past the last bar
+    gives null.
+    """
+    daily = daily_extremes(bars).select("ticker", "bar_ts", F.col("lo.close").alias("close"))
+    numbered = daily.withColumn("_n", F.row_number().over(Window.partitionBy("ticker").orderBy("bar_ts")))
+    lookup = bars_from_day(bars, mentions).select(
+        "ticker", "first_mention_date", F.col("base.bar_ts").alias("bar_ts"), F.col("base.prices.close").alias("_base")
+    )
+    based = lookup.join(numbered.select("ticker", "bar_ts", F.col("_n").alias("_base_n")), ["ticker", "bar_ts"])
+    wanted = based.select(
+        "ticker", "first_mention_date", "_base", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("_h"),
+        "_base_n",
+    ).withColumn("_n", F.col("_base_n") + F.col("_h"))
+    reached = wanted.join(numbered.select("ticker", "_n", "close"), ["ticker", "_n"], "left")
+    per_day = reached.groupBy("ticker", "first_mention_date").agg(
+        *[
+            F.max(F.when(F.col("_h") == h, relative_change(F.col("close"), F.col("_base")))).alias(f"close_return_{h}")
+            for h in horizons
+        ]
+    )
+    return mentions.select(*MENTION_KEYS).join(per_day, ["ticker", "first_mention_date"]).select(
+        *MENTION_KEYS, *[f"close_return_{h}" for h in horizons]
+    )

@@ -121,6 +121,24 @@ def _fresh_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.returns_since_mention(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
 
 
+CLOSE_RETURNS_AT_HORIZONS_SQL = f"""WITH {FIRST_MENTIONS}, {BARS},
+daily AS (SELECT ticker, bar_ts, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, bar_ts
+    ORDER BY open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST) AS rn FROM bars) WHERE rn = 1),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY bar_ts) AS n FROM daily),
+base AS (SELECT fm.author, fm.ticker, fm.first_mention_date, min(b.n) AS bn
+         FROM fm JOIN numbered b ON b.ticker = fm.ticker AND b.bar_ts >= CAST(fm.first_mention_date AS TIMESTAMP)
+         GROUP BY ALL)
+SELECT base.author, base.ticker, base.first_mention_date,
+  CASE WHEN b0.close <> 0 THEN (h5.close - b0.close) / b0.close END AS close_return_5,
+  CASE WHEN b0.close <> 0 THEN (h20.close - b0.close) / b0.close END AS close_return_20,
+  CASE WHEN b0.close <> 0 THEN (h60.close - b0.close) / b0.close END AS close_return_60
+FROM base JOIN numbered b0 ON b0.ticker = base.ticker AND b0.n = base.bn
+LEFT JOIN numbered h5 ON h5.ticker = base.ticker AND h5.n = base.bn + 5
+LEFT JOIN numbered h20 ON h20.ticker = base.ticker AND h20.n = base.bn + 20
+LEFT JOIN numbered h60 ON h60.ticker = base.ticker AND h60.n = base.bn + 60"""
+
+
 def returns_since_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results table from timelines and bars and return it."""
     return returns_since_first_mention_job(
@@ -154,6 +172,11 @@ def reference_mode_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.returns_since_mention(mentions, inputs.bars(spark, data_dir))
 
 
+def close_returns_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close return 5, 20 and 60 trading bars after each first mention's base bar."""
+    return ret.returns_at_horizons(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
+
+
 def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: how their first-mentioned tickers moved (count, mean, median, share up)."""
     return a.author_scorecard(_fresh_returns(spark, data_dir))
