@@ -24,45 +24,47 @@ def is_json_object(body) -> F.Column:
     return F.coalesce(starts_as_object & F.get_json_object(body, "$").isNotNull(), F.lit(False))
 
 
-def parse_quote_json(responses: DataFrame) -> DataFrame:
-    """``request_id, ticker, candles, parse_ok``: each body decoded to its candle list."""
+def with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Add ``parse_ok``, ``candles`` (null unless the body is an object) and ``outcome``; bodies are parsed once."""
     ok = is_json_object(F.col("body"))
     candles = F.from_json(F.col("body"), QUOTE_BODY).getField("candles")
-    return responses.select("request_id", "ticker", F.when(ok, candles).alias("candles"), ok.alias("parse_ok"))
+    parsed = responses.withColumn("parse_ok", ok).withColumn("candles", F.when(F.col("parse_ok"), candles))
+    n = F.coalesce(F.size("candles"), F.lit(-1))
+    outcome = F.when(~F.col("parse_ok"), F.lit(MALFORMED)).when(n > 0, F.lit(OK)).otherwise(F.lit(NO_CANDLES))
+    return parsed.withColumn("outcome", outcome)
+
+
+def parse_quote_json(responses: DataFrame) -> DataFrame:
+    """``request_id, ticker, candles, parse_ok``: each body decoded to its candle list."""
+    return with_parsed_body(responses).select("request_id", "ticker", "candles", "parse_ok")
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """``request_id, ticker, outcome, n_candles``: ``ok``, ``no_candles`` or ``malformed``."""
-    parsed = parse_quote_json(responses)
-    n = F.coalesce(F.size("candles"), F.lit(-1))
-    outcome = F.when(~F.col("parse_ok"), F.lit(MALFORMED)).when(n > 0, F.lit(OK)).otherwise(F.lit(NO_CANDLES))
-    return parsed.select(
-        "request_id",
-        "ticker",
-        outcome.alias("outcome"),
-        F.when(outcome == OK, n).otherwise(F.lit(0)).cast("int").alias("n_candles"),
-    )
+    parsed = with_parsed_body(responses)
+    n_candles = F.when(F.col("outcome") == OK, F.size("candles")).otherwise(F.lit(0)).cast("int")
+    return parsed.select("request_id", "ticker", "outcome", n_candles.alias("n_candles"))
 
 
-def flatten_candles(responses: DataFrame) -> DataFrame:
-    """One bar row per candle of each usable response, with its 1-based position ``pos``."""
-    parsed = parse_quote_json(responses.select("request_id", "ticker", "body")).where(
-        F.col("parse_ok") & (F.size("candles") > 0)
+def candle_rows(parsed: DataFrame) -> DataFrame:
+    """One bar row per candle of the usable responses of a parsed frame, with ``pos``."""
+    rows = parsed.where(F.col("outcome") == OK).select(
+        "request_id", "ticker", "fetched_at", F.posexplode("candles").alias("pos", "c")
     )
-    rows = parsed.select("request_id", "ticker", F.posexplode("candles").alias("pos", "c"))
     return rows.select(
         "request_id",
         (F.col("pos") + 1).cast("int").alias("pos"),
         "ticker",
         epoch_millis_to_ts(F.col("c.datetime")).alias("bar_ts"),
         *[F.col(f"c.{p}").alias(p) for p in PRICE_COLUMNS],
+        "fetched_at",
     )
 
 
-def decode_bars(responses: DataFrame) -> DataFrame:
-    """Candles of usable responses with a time, carrying ``fetched_at`` for the upsert."""
-    meta = responses.select("request_id", "fetched_at")
-    return flatten_candles(responses).where(F.col("bar_ts").isNotNull()).join(meta, "request_id")
+def flatten_candles(responses: DataFrame) -> DataFrame:
+    """One bar row per candle of each usable response, with its 1-based position ``pos``."""
+    parsed = with_parsed_body(responses.select("request_id", "ticker", "fetched_at", "body"))
+    return candle_rows(parsed).drop("fetched_at")
 
 
 def response_price_history(responses: DataFrame) -> DataFrame:

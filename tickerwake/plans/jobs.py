@@ -16,7 +16,8 @@ from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.posts import clean_posts, latest_posts
 from tickerwake.functions.symbols import clean_ticker
 from tickerwake.operators.ordering import latest_per_key
-from tickerwake.operators.quotes import decode_bars, response_outcomes
+from tickerwake.operators.quotes import candle_rows, with_parsed_body
+from pyspark import StorageLevel
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 from tickerwake.operators.queue import merge_queue_rows, new_queue_rows
 from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, with_run_time
@@ -206,10 +207,13 @@ def upsert_responses(responses: DataFrame, bars: str, quarantine: str) -> None:
     greater request id, then the later candle of the body), whether it arrives
     now or was stored before.
     """
-    bad = response_outcomes(responses).where(F.col("outcome") != "ok").select("request_id", "outcome")
-    upsert_keyed(responses.join(bad, "request_id"), quarantine, ["request_id"], lambda rows: rows.dropDuplicates(["request_id"]))
-    candles = decode_bars(responses).withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
+    parsed = with_parsed_body(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = parsed.where(F.col("outcome") != "ok").select(*QUOTE_RESPONSES.fieldNames(), "outcome")
+    upsert_keyed(bad, quarantine, ["request_id"], lambda rows: rows.dropDuplicates(["request_id"]))
+    candles = candle_rows(parsed).where(F.col("bar_ts").isNotNull())
+    candles = candles.withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
     upsert_keyed(candles.withColumn("pos", F.col("pos").cast("long")), bars, BAR_KEYS, _newest_candle)
+    parsed.unpersist()
 
 
 def bar_table_rows(spark: SparkSession, bars: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -146,11 +147,14 @@ def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve) -> No
     buckets = key_buckets(spark, table)
     stored = spark.table(table)
     columns = stored.columns
-    new = updates.withColumn(BUCKET, keyed_bucket(keys, buckets)).select(*columns)
+    # The updates feed both the touched-bucket list and the merge; keep them so
+    # they are computed once (their lineage stays available for recovery).
+    new = updates.withColumn(BUCKET, keyed_bucket(keys, buckets)).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     touched = new.select(BUCKET).distinct()
     old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
     merged = resolve(old.unionByName(new)).select(*columns)
     # One task per touched bucket writes that bucket's file; the checkpoint cuts
     # the read of the table being rewritten out of the plan.
     merged = merged.repartition(BUCKET).checkpoint(eager=True)
+    new.unpersist()
     overwrite_partitions(merged, table)
