@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, on a regular and on a deliberately dirty data folder."""
+"""Each query against the DuckDB statement of its result, on a regular and on a deliberately dirty data folder."""
 
 import os
 
@@ -74,7 +74,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_statement(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(spark_rows(query(spark, data_dir)), duckdb_rows(sql, data_dir))
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that states what queries return.
+"""Shared pieces of the DuckDB statements that state what the queries return.
 
 The landed tables are views named ``timeline_posts``, ``price_bars``,
 ``quote_responses``, ``mention_queue``, ``stored_returns`` and
