@@ -182,3 +182,15 @@ def test_claims_with_shared_tickers(spark):
     assert sorted(per_batch[1])[:3] == [("T00", "a"), ("T00", "b"), ("T00", "c")]
     assert len(per_batch[1]) == 10 and len(per_batch[2]) == 10 and len(per_batch[3]) == 4
     assert ("T04", "b") not in per_batch[1] + per_batch[2] + per_batch[3]
+
+
+def test_positions_split_a_hot_group_of_copies(spark):
+    from tickerwake.operators.ordering import with_position
+
+    # A third of the rows are copies of one made-up bar.
+    rows = [("HOT", 1)] * 3000 + [(f"T{i:04d}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "ticker string, n int").repartition(8)
+    placed = with_position(df, [F.col("ticker").asc(), F.col("n").asc()], "pos")
+    assert sorted(r.pos for r in placed.collect()) == list(range(1, 9001))
+    per_task = placed.where(F.col("ticker") == "HOT").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) > 1

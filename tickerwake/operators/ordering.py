@@ -24,9 +24,14 @@ def _partitions(df: DataFrame) -> int:
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add ``name``: the 1-based position of each row when all rows are sorted by ``order``."""
     checkpoint_root(df.sparkSession)
+    # Rows equal in every sort key are interchangeable; a row id as the last key
+    # lets range partitioning split even a huge group of copies across tasks.
+    full = list(order) + [F.col("_tie").asc()]
     tagged = (
-        df.repartitionByRange(_partitions(df), *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(_partitions(df), *full)
+        .sortWithinPartitions(*full)
+        .drop("_tie")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
