@@ -41,6 +41,8 @@ CASES = [
     (rq.reference_mode_returns, rq.REFERENCE_MODE_RETURNS_SQL),
     (rq.author_scorecard, rq.AUTHOR_SCORECARD_SQL),
     (rq.close_returns_at_horizons, rq.CLOSE_RETURNS_AT_HORIZONS_SQL),
+    (rq.ticker_hit_rate_by_horizon, rq.TICKER_HIT_RATE_BY_HORIZON_SQL),
+    (mq.author_lead_time, mq.AUTHOR_LEAD_TIME_SQL),
     (rq.monthly_cohort_returns, rq.MONTHLY_COHORT_RETURNS_SQL),
     (rq.returns_from_queue, rq.RETURNS_FROM_QUEUE_SQL),
     (rq.conform_to_schema, rq.CONFORM_TO_SCHEMA_SQL),

@@ -103,3 +103,31 @@ def account_coverage(accounts: DataFrame, posts: DataFrame) -> DataFrame:
         "last_fetched_at",
         issue.alias("issue"),
     )
+
+
+def author_lead_time(first_times: DataFrame) -> DataFrame:
+    """How early each author names tickers compared with everyone else.
+
+    ``first_times`` has ``author, ticker, first_ts`` (each author's first mention
+    of each ticker).  Per author: ``n_tickers``; ``n_first_calls``, tickers the
+    author named at the earliest time of anyone (ties all count); and
+    ``mean_lag_days``, the mean number of days between the ticker's first call by
+    anyone and the author's own first mention.
+    """
+    per_ticker = first_times.groupBy("ticker").agg(F.min("first_ts").alias("_called"))
+    joined = first_times.join(per_ticker, "ticker")
+    lag_days = (F.unix_micros("first_ts") - F.unix_micros("_called")) / F.lit(86400 * 1_000_000)
+    return joined.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.count_if(F.col("first_ts") == F.col("_called")).alias("n_first_calls"),
+        F.avg(lag_days).alias("mean_lag_days"),
+    )
+
+
+def ticker_hit_rate_by_horizon(horizon_returns: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
+    """Per ticker: first mentions, and for each horizon the share of known returns that are positive."""
+    aggs = [F.count(F.lit(1)).alias("n_mentions")]
+    for h in horizons:
+        c = F.col(f"close_return_{h}")
+        aggs.append(F.try_divide(F.count_if(c > 0), F.count(c)).alias(f"hit_rate_{h}"))
+    return horizon_returns.groupBy("ticker").agg(*aggs)

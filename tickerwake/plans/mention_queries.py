@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerwake.operators import analytics
 from tickerwake.operators import mentions as m
 from tickerwake.operators import posts as p
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import first_mentions_job, job_table, timeline_ingest_job
+from tickerwake.plans.jobs import deduplicated_timeline, first_mentions_job, job_table, timeline_ingest_job
 from tickerwake.plans.sql_parts import (
     FIRST_MENTIONS,
     FLAT_SYMBOLS,
@@ -101,6 +102,13 @@ SELECT CAST(row_number() OVER (ORDER BY n_authors DESC, n_posts DESC, ticker) AS
   ticker, n_authors, n_posts
 FROM t QUALIFY rank <= 20"""
 
+AUTHOR_LEAD_TIME_SQL = f"""WITH {MENTIONS},
+a AS (SELECT author, ticker, min(ts) AS first_ts FROM mentions GROUP BY ALL),
+t AS (SELECT ticker, min(first_ts) AS called FROM a GROUP BY ticker)
+SELECT a.author, count(*) AS n_tickers, count(*) FILTER (WHERE a.first_ts = t.called) AS n_first_calls,
+  avg((epoch_us(a.first_ts) - epoch_us(t.called)) / 86400000000.0) AS mean_lag_days
+FROM a JOIN t USING (ticker) GROUP BY a.author"""
+
 FIRST_MENTIONS_JOB_SQL = f"""WITH {FIRST_MENTIONS}
 SELECT author, ticker, first_mention_date, 'ready' AS status FROM fm"""
 
@@ -209,6 +217,11 @@ def top_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.top_mentioned_tickers(inputs.posts(spark, data_dir))
 
 
+def author_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: tickers named, how many they named first, and the mean lag behind the first caller."""
+    return analytics.author_lead_time(m.first_mention_times(deduplicated_timeline(inputs.posts(spark, data_dir))))
+
+
 def first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first-mention table from the landed timelines and return it."""
     return first_mentions_job(inputs.posts(spark, data_dir), job_table(spark, "first_mentions"))

@@ -139,6 +139,17 @@ LEFT JOIN numbered h20 ON h20.ticker = base.ticker AND h20.n = base.bn + 20
 LEFT JOIN numbered h60 ON h60.ticker = base.ticker AND h60.n = base.bn + 60"""
 
 
+TICKER_HIT_RATE_BY_HORIZON_SQL = f"""WITH h AS ({CLOSE_RETURNS_AT_HORIZONS_SQL})
+SELECT ticker, count(*) AS n_mentions,
+  CASE WHEN count(close_return_5) > 0 THEN count(*) FILTER (WHERE close_return_5 > 0) / count(close_return_5) END
+    AS hit_rate_5,
+  CASE WHEN count(close_return_20) > 0 THEN count(*) FILTER (WHERE close_return_20 > 0) / count(close_return_20) END
+    AS hit_rate_20,
+  CASE WHEN count(close_return_60) > 0 THEN count(*) FILTER (WHERE close_return_60 > 0) / count(close_return_60) END
+    AS hit_rate_60
+FROM h GROUP BY ticker"""
+
+
 def returns_since_first_mention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results table from timelines and bars and return it."""
     return returns_since_first_mention_job(
@@ -177,6 +188,12 @@ def close_returns_at_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.returns_at_horizons(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
 
 
+def ticker_hit_rate_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the share of first mentions whose close rose 5, 20 and 60 trading bars later."""
+    horizons = ret.returns_at_horizons(_first_mentions(spark, data_dir), inputs.bars(spark, data_dir))
+    return a.ticker_hit_rate_by_horizon(horizons, ret.HORIZONS)
+
+
 def author_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: how their first-mentioned tickers moved (count, mean, median, share up)."""
     return a.author_scorecard(_fresh_returns(spark, data_dir))
