@@ -39,6 +39,11 @@ def append_table(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append ``df`` to a table of an external database over JDBC, columns bound by name."""
+    df.write.jdbc(url, table, mode="append", properties=properties or {})
+
+
 def _staged_swap(spark: SparkSession, write, table: str) -> None:
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
     write(staging)
