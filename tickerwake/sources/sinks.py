@@ -138,7 +138,7 @@ def key_buckets(spark: SparkSession, table: str) -> int:
     return int(rows[0]["value"])
 
 
-def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve) -> None:
+def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve, bucket: F.Column | None = None) -> None:
     """Merge ``updates`` into a key-bucketed table, rewriting only the touched buckets.
 
     ``resolve`` turns the stored and new rows of the touched buckets (one
@@ -147,14 +147,19 @@ def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve) -> No
     The merged rows are checkpointed before the write because they are read
     from the table being rewritten.  The touched-bucket list has at most one
     row per bucket, a bound that makes its broadcast safe.
+
+    ``bucket`` replaces the key hash when a key part is time-like (a day), so a
+    batch of recent rows rewrites only recent partitions; it must depend on the
+    key alone, so every version of a key lands in the same partition.
     """
     spark = updates.sparkSession
-    buckets = key_buckets(spark, table)
+    if bucket is None:
+        bucket = keyed_bucket(keys, key_buckets(spark, table))
     stored = spark.table(table)
     columns = stored.columns
     # The updates feed both the touched-bucket list and the merge; keep them so
     # they are computed once (their lineage stays available for recovery).
-    new = updates.withColumn(BUCKET, keyed_bucket(keys, buckets)).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    new = updates.withColumn(BUCKET, bucket.cast("int")).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     touched = new.select(BUCKET).distinct()
     old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
     merged = resolve(old.unionByName(new)).select(*columns)

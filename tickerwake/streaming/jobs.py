@@ -89,15 +89,18 @@ def create_daily_tables(spark: SparkSession, facts: str, counts: str) -> None:
 def start_daily_mentions(posts: DataFrame, facts: str, counts: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
     """Per (ticker, UTC day of posting): distinct posts and authors, late landings included.
 
-    The facts table keeps each distinct (ticker, day, post, author) once, in the
-    bucket of its (ticker, day); counts of the touched (ticker, day) keys are
-    recomputed from it, so repeated landings and replays count once.
+    The facts table keeps each distinct (ticker, day, post, author) once; counts
+    of the touched (ticker, day) keys are recomputed from it, so repeated
+    landings and replays count once.  Both tables are partitioned by week of
+    ``day``: rows land at most weeks late, so a batch rewrites only the recent
+    weeks it touches.
     """
+    by_day = F.floor(F.unix_date(F.col("day")) / F.lit(7))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = post_tickers(batch).select("ticker", utc_date("ts").alias("day"), "id", "author").distinct()
-        upsert_keyed(new, facts, ["ticker", "day"], lambda rows: rows.distinct())
+        upsert_keyed(new, facts, ["ticker", "day"], lambda rows: rows.distinct(), bucket=by_day)
         touched = new.select("ticker", "day").distinct()
         stored = spark.table(facts).join(touched, ["ticker", "day"], "left_semi")
         recount = stored.groupBy("ticker", "day").agg(
@@ -108,6 +111,7 @@ def start_daily_mentions(posts: DataFrame, facts: str, counts: str, checkpoint:
             counts,
             ["ticker", "day"],
             lambda rows: latest_per_key(rows, ["ticker", "day"], [F.col("n_posts").desc(), F.col("n_authors").desc()]),
+            bucket=by_day,
         )
 
     return _run(posts, handle, checkpoint, drain)
