@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bar, bars_df, post, posts_df, queue_df, responses_df, stored_df

@@ -11,7 +11,7 @@ from tickerwake.functions.symbols import clean_tickers
 from tickerwake.functions.times import parse_post_time, utc_date
 from tickerwake.operators.mentions import post_tickers
 from tickerwake.operators.ordering import latest_per_key
-from tickerwake.plans.jobs import create_bar_tables, upsert_responses
+from tickerwake.plans.jobs import create_bar_tables, upsert_responses  # create_bar_tables is part of this module's API
 from tickerwake.operators.queue import pending_mentions
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.schemas import FIRST_MENTIONS, PRICE_BARS, RESULTS, TIMELINE_POSTS
@@ -188,7 +188,9 @@ def start_incremental_returns(queue: DataFrame, bars: DataFrame, table: str, che
         pending = pending_mentions(batch)
         earlier = spark.table(table).where(F.col("batch_id") < batch_id).select(*RESULT_KEYS)
         new = pending.join(earlier, RESULT_KEYS, "left_anti")
-        rows = returns_since_mention(new, bars).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        # Only the bars of this batch's tickers are folded, not the whole bar table.
+        wanted = bars.join(new.select("ticker").distinct(), "ticker", "left_semi")
+        rows = returns_since_mention(new, wanted).withColumn("batch_id", F.lit(batch_id).cast("long"))
         # Checkpointed because the rows were computed from the table they are written to.
         rows = rows.select(*spark.table(table).columns).checkpoint(eager=True)
         overwrite_partitions(rows, table)
