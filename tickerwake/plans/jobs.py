@@ -1,4 +1,4 @@
-"""Batch jobs: first mentions, returns, the report and the full refresh.
+"""Batch jobs: first mentions, returns, the report, the full refresh, merges and ingests.
 
 Each job takes DataFrames for its inputs and catalog table names for its
 outputs, writes the tables and returns them as stored.
@@ -8,21 +8,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from tickerwake.functions.symbols import clean_ticker, has_symbol_text
 from tickerwake.functions.times import parse_post_time
 from tickerwake.operators.mentions import first_mentions
-from tickerwake.operators.posts import clean_posts, latest_posts
-from tickerwake.functions.symbols import clean_ticker
 from tickerwake.operators.ordering import latest_per_key
-from tickerwake.operators.quotes import candle_rows, with_parsed_body
-from pyspark import StorageLevel
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from tickerwake.operators.posts import clean_posts, latest_posts
 from tickerwake.operators.queue import merge_queue_rows, new_queue_rows
+from tickerwake.operators.quotes import candle_rows, with_parsed_body
 from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, with_run_time
 from tickerwake.operators.returns import returns_since_mention
-from tickerwake.functions.symbols import has_symbol_text
 from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, PRICE_COLUMNS, QUOTE_RESPONSES, RESULTS, STORED_RETURNS
 from tickerwake.session import job_database, use_utc
 from tickerwake.sources.sinks import (
