@@ -6,20 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerwake.plans import inputs
+from tickerwake.plans.jobs import bar_table_rows, job_table
 from tickerwake.plans.sql_parts import MENTIONS, returns_from
 from tickerwake.schemas import MENTION_QUEUE, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
-from tickerwake.session import job_database, new_work_dir, use_utc
-from tickerwake.plans.jobs import bar_table_rows
+from tickerwake.session import new_work_dir
 from tickerwake.streaming import jobs as sj
 
 
-def _table(spark: SparkSession, name: str) -> str:
-    return f"{job_database(use_utc(spark))}.{name}"
-
-
 def streaming_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed posts into the first-mention table; return the table."""
-    table = _table(spark, "stream_first_mentions")
+    table = job_table(spark, "stream_first_mentions")
     sj.create_first_mention_table(spark, table)
     posts = sj.landed_stream(spark, data_dir, "timeline_posts", TIMELINE_POSTS)
     sj.start_first_mentions(posts, table, new_work_dir(spark, "first-mentions-stream")).awaitTermination()
@@ -28,7 +24,7 @@ def streaming_first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ticker_mentions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed posts into daily per-ticker counts; return the counts table."""
-    facts, counts = _table(spark, "daily_mention_facts"), _table(spark, "daily_ticker_mentions")
+    facts, counts = job_table(spark, "daily_mention_facts"), job_table(spark, "daily_ticker_mentions")
     sj.create_daily_tables(spark, facts, counts)
     posts = sj.landed_stream(spark, data_dir, "timeline_posts", TIMELINE_POSTS)
     sj.start_daily_mentions(posts, facts, counts, new_work_dir(spark, "daily-mentions-stream")).awaitTermination()
@@ -37,7 +33,7 @@ def daily_ticker_mentions_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_timeline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed posts into the clean posts table; return the clean posts."""
-    table = _table(spark, "stream_posts")
+    table = job_table(spark, "stream_posts")
     sj.create_posts_table(spark, table)
     posts = sj.landed_stream(spark, data_dir, "timeline_posts", TIMELINE_POSTS)
     sj.start_timeline_ingest(posts, table, new_work_dir(spark, "posts-stream")).awaitTermination()
@@ -46,7 +42,7 @@ def stream_timeline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw responses into the bar table; return the bars."""
-    bars, quarantine = _table(spark, "stream_bars"), _table(spark, "stream_quote_quarantine")
+    bars, quarantine = job_table(spark, "stream_bars"), job_table(spark, "stream_quote_quarantine")
     sj.create_bar_tables(spark, bars, quarantine)
     responses = sj.landed_stream(spark, data_dir, "quote_responses", QUOTE_RESPONSES)
     sj.start_quote_bars(responses, bars, quarantine, new_work_dir(spark, "quote-bars-stream")).awaitTermination()
@@ -55,7 +51,7 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue into the incremental results table; return its rows."""
-    table = _table(spark, "incremental_results")
+    table = job_table(spark, "incremental_results")
     sj.create_incremental_results(spark, table)
     queue = sj.landed_stream(spark, data_dir, "mention_queue", MENTION_QUEUE)
     query = sj.start_incremental_returns(queue, inputs.bars(spark, data_dir), table, new_work_dir(spark, "returns-stream"))
