@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.builders import bar, bars_df, post, posts_df, queue_df, responses_df, stored_df
@@ -193,3 +195,17 @@ def test_positions_split_a_hot_group_of_copies(spark):
     assert sorted(r.pos for r in placed.collect()) == list(range(1, 9001))
     per_task = placed.where(F.col("ticker") == "HOT").groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) > 1
+
+
+def test_failed_report_keeps_previous(spark):
+    from tickerwake.sources.sinks import publish_report
+
+    table = f"{job_database(spark)}.test_report_fail"
+    good = publish_report_job(stored_df(spark, _stored(3)), table)
+    before = sorted(tuple(r) for r in good.collect())
+    rows = numbered_report(stored_df(spark, _stored(5)))
+    # A made-up failure while the new report is being written.
+    broken = rows.withColumn("author", F.when(F.col("line") == 4, F.raise_error(F.lit("boom"))).otherwise(F.col("author")))
+    with pytest.raises(Exception):
+        publish_report(broken, table)
+    assert sorted(tuple(r) for r in read_report(spark, table).collect()) == before

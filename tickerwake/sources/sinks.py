@@ -46,7 +46,12 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
 
 def _staged_swap(spark: SparkSession, write, table: str) -> None:
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    write(staging)
+    try:
+        write(staging)
+    except Exception:
+        # The staging table is this run's own; the published one is untouched.
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
 
