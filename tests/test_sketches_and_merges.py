@@ -187,3 +187,18 @@ def test_upsert_into_bucketed_queue(spark, data_root, folder):
     new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
     merged = upsert_queue_job(new, F.lit(RUN_TIME), table)
     assert_same_rows(spark_rows(merged), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_priced_and_unpriced_cover_first_mentions_once(spark, data_root, folder):
+    from tickerwake.operators.returns import unpriced_mentions
+
+    data_dir = os.path.join(data_root, folder)
+    mentions = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
+    bars = inputs.bars(spark, data_dir)
+    keys = ["author", "ticker", "first_mention_date"]
+    priced = [tuple(r) for r in returns_since_mention(mentions, bars).select(*keys).collect()]
+    unpriced = [tuple(r) for r in unpriced_mentions(mentions, bars).select(*keys).collect()]
+    everything = [tuple(r) for r in mentions.select(*keys).collect()]
+    assert not set(priced) & set(unpriced)
+    assert sorted(priced + unpriced) == sorted(everything)
