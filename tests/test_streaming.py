@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 from tickerwake.plans import inputs
@@ -116,3 +117,16 @@ def test_incremental_returns_restart(spark, data_root, tables, folder):
     )
     got = spark.table(table).select(*RESULTS.fieldNames())
     assert_same_rows(spark_rows(got), duckdb_rows(sq.INCREMENTAL_RETURNS_SQL, data_dir))
+
+
+def test_timeline_ingest_stream_by_id_range(spark, data_root, tables):
+    data_dir = os.path.join(data_root, "sf0.01")
+    table = tables("posts_ranged")
+    sj.create_posts_table(spark, table)
+    # Ids grow with time here, so ranges of ids group recent posts together.
+    by_range = F.floor(F.col("id") / F.lit(10**16))
+    _two_runs(
+        spark, lambda s, c: sj.start_timeline_ingest(s, table, c, bucket=by_range), "timeline_posts", TIMELINE_POSTS,
+        data_dir,
+    )
+    assert_same_rows(spark_rows(sj.clean_posts_view(spark.table(table))), duckdb_rows(TIMELINE_INGEST_SQL, data_dir))

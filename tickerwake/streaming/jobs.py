@@ -128,12 +128,21 @@ def _latest_landing(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], [F.col("fetched_at").desc()])
 
 
-def start_timeline_ingest(posts: DataFrame, table: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
-    """Keep the newest landing of every post id; ``ts`` null marks a quarantined row."""
+def start_timeline_ingest(
+    posts: DataFrame, table: str, checkpoint: str, drain: bool = True, bucket: F.Column | None = None
+) -> StreamingQuery:
+    """Keep the newest landing of every post id; ``ts`` null marks a quarantined row.
+
+    By default ids are hashed into the table's buckets, so a batch may touch most
+    of them.  Where ids are known to grow with time, pass an id-range ``bucket``
+    (for example ``F.floor(F.col("id") / width)``) so a batch of recent posts
+    rewrites only recent partitions; a re-fetch still finds its post, since the
+    bucket depends on the id alone.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("ts", parse_post_time("created_at"))
-        upsert_keyed(rows, table, ["id"], _latest_landing)
+        upsert_keyed(rows, table, ["id"], _latest_landing, bucket=bucket)
 
     return _run(posts, handle, checkpoint, drain)
 
