@@ -27,7 +27,7 @@ def _fresh(spark, data_dir):
     return returns_since_mention(first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir))), inputs.bars(spark, data_dir))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
 def test_approx_authors_within_bounds(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     got = {row.ticker: row.approx_authors for row in a.approx_authors_per_ticker(inputs.posts(spark, data_dir)).collect()}
@@ -41,7 +41,7 @@ def test_approx_authors_within_bounds(spark, data_root, folder):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
 def test_approx_quantiles_within_rank_bound(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     fresh = _fresh(spark, data_dir)
