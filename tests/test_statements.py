@@ -90,3 +90,9 @@ def test_results_survive_later_jobs(spark, data_root):
         later(spark, data_dir)
     assert_same_rows(spark_rows(fresh), duckdb_rows(rq.RETURNS_SINCE_FIRST_MENTION_SQL, data_dir))
     assert_same_rows(spark_rows(report), duckdb_rows(qq.PUBLISH_REPORT_SQL, data_dir))
+
+
+def test_claim_batches_over_many_rounds(spark, data_root):
+    """The larger queue needs more pointer-doubling rounds than the small folders."""
+    data_dir = os.path.join(data_root, "sf0.1")
+    assert_same_rows(spark_rows(qq.claim_batches(spark, data_dir)), duckdb_rows(qq.CLAIM_BATCHES_SQL, data_dir))
