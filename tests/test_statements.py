@@ -57,6 +57,7 @@ CASES = [
     (pq.union_batches, pq.UNION_BATCHES_SQL),
     (pq.quote_ingest, pq.QUOTE_INGEST_SQL),
     (pq.quote_history_scan, pq.QUOTE_HISTORY_SCAN_SQL),
+    (pq.quote_feed_divergence, pq.QUOTE_FEED_DIVERGENCE_SQL),
     (qq.filter_pending, qq.FILTER_PENDING_SQL),
     (qq.next_pending, qq.NEXT_PENDING_SQL),
     (qq.mark_status, qq.MARK_STATUS_SQL),

@@ -97,3 +97,29 @@ def union_price_history(table_bars: DataFrame, response_bars: DataFrame) -> Data
     return table_bars.select(*cols, F.lit("table").alias("source")).unionByName(
         response_bars.select(*cols, F.lit("response").alias("source"))
     )
+
+
+# Relative gap between the two feeds' closes above which a day is flagged.
+FEED_TOLERANCE = 0.05
+
+
+def feed_divergence(table_bars: DataFrame, response_bars: DataFrame, tolerance: float = FEED_TOLERANCE) -> DataFrame:
+    """Days both feeds price: the table close (least tuple of the day, as a base bar would be
+    chosen), the response close, their relative gap, and whether it exceeds ``tolerance``.
+
+    A missing close on either side, or a zero table close, counts as diverging.
+    Both sides hold one row per ``(ticker, bar_ts)``, so the join never multiplies rows.
+    """
+    table = daily_extremes(table_bars).select("ticker", "bar_ts", F.col("lo.close").alias("table_close"))
+    response = response_bars.select("ticker", "bar_ts", F.col("close").alias("response_close"))
+    joined = table.join(response, ["ticker", "bar_ts"])
+    gap = F.abs(F.col("response_close") - F.col("table_close")) / F.abs(F.col("table_close"))
+    rel = F.when(F.col("table_close") != 0, gap)
+    return joined.select(
+        "ticker",
+        "bar_ts",
+        "table_close",
+        "response_close",
+        rel.alias("rel_gap"),
+        F.coalesce(rel > tolerance, F.lit(True)).alias("diverges"),
+    )

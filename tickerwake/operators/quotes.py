@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.functions.symbols import clean_ticker
 from tickerwake.functions.times import epoch_millis_to_ts
+from tickerwake.operators.ordering import latest_per_key
 from tickerwake.schemas import PRICE_COLUMNS, QUOTE_BODY
 
 OK = "ok"
@@ -70,3 +72,14 @@ def flatten_candles(responses: DataFrame) -> DataFrame:
 def response_price_history(responses: DataFrame) -> DataFrame:
     """Candle rows of usable responses with a time, ticker as requested."""
     return flatten_candles(responses).where(F.col("bar_ts").isNotNull()).select("ticker", "bar_ts", *PRICE_COLUMNS)
+
+
+def newest_response_bars(responses: DataFrame) -> DataFrame:
+    """One bar per ``(ticker, bar_ts)`` from the usable responses: the newest response wins,
+    then the greater request id, then the later candle.  Tickers are trimmed and upper-cased."""
+    candles = candle_rows(with_parsed_body(responses)).where(F.col("bar_ts").isNotNull())
+    candles = candles.withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
+    order = [F.col("fetched_at").desc(), F.col("request_id").desc(), F.col("pos").desc()]
+    return latest_per_key(candles, ["ticker", "bar_ts"], order).select(
+        "ticker", "bar_ts", *PRICE_COLUMNS, "request_id"
+    )

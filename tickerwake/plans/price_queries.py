@@ -150,6 +150,23 @@ def quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_ingest_job(spark, inputs.responses(spark, data_dir), bars, quarantine)
 
 
+QUOTE_FEED_DIVERGENCE_SQL = f"""WITH {BARS}, q AS ({QUOTE_INGEST_SQL}),
+t AS (SELECT ticker, bar_ts, close AS table_close FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, bar_ts
+    ORDER BY open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST) AS rn FROM bars) WHERE rn = 1)
+SELECT t.ticker, t.bar_ts, t.table_close, q.close AS response_close,
+  CASE WHEN t.table_close <> 0 THEN abs(q.close - t.table_close) / abs(t.table_close) END AS rel_gap,
+  coalesce(CASE WHEN t.table_close <> 0 THEN abs(q.close - t.table_close) / abs(t.table_close) END > 0.05, true)
+    AS diverges
+FROM t JOIN q ON q.ticker = t.ticker AND q.bar_ts = t.bar_ts"""
+
+
+def quote_feed_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days priced by both the bar table and the response feed, with their close gap flagged."""
+    response = q.newest_response_bars(inputs.responses(spark, data_dir))
+    return b.feed_divergence(inputs.bars(spark, data_dir), response)
+
+
 def quote_history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued ticker's bars from its earliest pending first-mention day on."""
     return quote_history(inputs.queue(spark, data_dir), inputs.bars(spark, data_dir))
