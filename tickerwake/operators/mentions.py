@@ -24,12 +24,9 @@ def post_tickers(posts: DataFrame, timed: bool = True) -> DataFrame:
 
     With ``timed`` only rows whose time parses are kept.  Landing repeats stay.
     """
-    rows = posts.select(
-        "author",
-        "id",
-        parse_post_time("created_at").alias("ts"),
-        F.explode(clean_tickers("entities")).alias("ticker"),
-    )
+    # A frame that already carries the parsed time (see ``deduplicated_timeline``) is not parsed again.
+    ts = F.col("ts") if "ts" in posts.columns else parse_post_time("created_at")
+    rows = posts.select("author", "id", ts.alias("ts"), F.explode(clean_tickers("entities")).alias("ticker"))
     return rows.where(F.col("ts").isNotNull()) if timed else rows
 
 

@@ -75,13 +75,13 @@ def job_table(spark: SparkSession, name: str) -> str:
 
 
 def deduplicated_timeline(posts: DataFrame) -> DataFrame:
-    """Timed cashtag posts, one row per id (its latest landing).
+    """Timed cashtag posts, one row per id (its latest landing), with the parsed time ``ts``.
 
     Rows without a symbol text or a parseable time cannot name a first mention,
     so they are dropped before the de-duplicating shuffle.
     """
-    useful = posts.where(has_symbol_text("entities") & parse_post_time("created_at").isNotNull())
-    return latest_posts(useful.select("id", "author", "created_at", "entities", "fetched_at"))
+    timed = posts.select("id", "author", "created_at", "entities", "fetched_at", parse_post_time("created_at").alias("ts"))
+    return latest_posts(timed.where(has_symbol_text("entities") & F.col("ts").isNotNull()))
 
 
 def first_mentions_job(posts: DataFrame, table: str) -> DataFrame:
