@@ -113,7 +113,7 @@ def _links(rows: pd.DataFrame, max_distance: int) -> pd.DataFrame:
     """Links ``a, b`` that join all rows of a tile within the distance; rows come sorted by tile."""
     if rows.empty:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    tile, prints = rows["tile"].to_numpy(), rows["fingerprint"].to_numpy()
+    tile, prints = rows["tile"].to_numpy(), rows["fingerprint"].to_numpy("int64").view(np.uint64)
     nodes, place = np.unique(rows["node"].to_numpy(), return_inverse=True)
     groups = LeastMembers(len(nodes))
     found: list[tuple[np.ndarray, np.ndarray]] = []
