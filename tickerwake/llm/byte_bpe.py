@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
 from tickerwake.llm.characters import LETTER, NUMBER, OTHER, SPACE, classes, code_points
 
 # What a character is to the automaton, given the one or two after it.
@@ -37,8 +38,8 @@ STATES = 8
 
 _END_CODE = 0x110000  # put between texts; no character has it
 _STRETCH = 256
-_GROUP = 1 << 20  # characters whose pieces are found together
-_CACHED_PIECES = 400_000
+_GROUP = 1 << 18  # characters whose pieces are found together
+_CACHED_PIECES = 300_000
 _CACHED_LENGTH = 64
 _LONG_PIECE = 256  # bytes
 
@@ -239,7 +240,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
     A null text is an empty one and has no ids.  Special tokens are ordinary text.
     """
 
-    @F.pandas_udf("ids binary, offsets binary")
+    @batched_udf("ids binary, offsets binary")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = tokenizer(rank_file)
         for texts in batches:
@@ -252,7 +253,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
 def decode(tokens: Column, rank_file: bytes) -> Column:
     """The UTF-8 bytes of what ``encode`` returned."""
 
-    @F.pandas_udf("binary")
+    @batched_udf("binary")
     def bytes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         own = tokenizer(rank_file)
         for rows in batches:

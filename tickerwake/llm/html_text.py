@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
 from tickerwake.llm.url_rules import url_host, url_path
 from tickerwake.operators.ordering import with_position
 from tickerwake.session import checkpoint_root
@@ -184,7 +185,7 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     with a marked article, and none without a key or host.  Rows with the same
     key are one page.
     """
-    hashed = F.pandas_udf(_hashed, "article boolean, lines array<long>")
+    hashed = batched_udf("article boolean, lines array<long>")(_hashed)
     place = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
     named = pages.withColumns(place).select("key", "host", "path", hashed("html").alias("page"))
     named = named.where("key is not null and host != ''").select("key", "host", "path", "page.*")
@@ -194,7 +195,7 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     near = placed.select("host", beside, F.struct("path", "lines").alias("page")).groupBy("host", "pos")
     paired = placed.select("host", "path", "pos").join(near.agg(F.array_sort(F.collect_list("page")).alias("near")), ["host", "pos"])
     own = named.where("not article").join(paired, ["host", "path"])
-    deleted = F.pandas_udf(_deleted, "array<int>")("path", "lines", "near.path", "near.lines")
+    deleted = batched_udf("array<int>")(_deleted)("path", "lines", "near.path", "near.lines")
     return own.select("key", deleted.alias("deleted")).where(F.size("deleted") > 0).dropDuplicates(["key"])
 
 
@@ -208,7 +209,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     if deleted.count() <= _BROADCAST_PAGES:
         deleted = F.broadcast(deleted)
 
-    @F.pandas_udf("string")
+    @batched_udf("string")
     def text_of(pages: pd.Series, deleted: pd.Series) -> pd.Series:
         return pd.Series([_text(*row) for row in zip(pages, deleted, strict=True)], dtype=object)
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
 from tickerwake.llm.characters import LETTER, classes, code_points
 
 DIMENSIONS = 1024
@@ -112,7 +113,7 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     names = [*sorted(prototypes), UNDETERMINED]
     matrix = np.array([prototypes[x] for x in names[:-1]], np.float32).reshape(-1, DIMENSIONS)
 
-    @F.pandas_udf("lang string, score double")
+    @batched_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             vectors = encode(list(texts))

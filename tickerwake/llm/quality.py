@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
 from tickerwake.llm.characters import LETTER, NUMBER, SPACE, classes, code_points
 
 PASSAGE = 512  # code points
@@ -150,7 +151,7 @@ def learn_quality(labelled: DataFrame, max_texts: int = 4_000) -> AttentionModel
     share = int(min(1.0, max_texts / max(known.count(), 1)) * (1 << 30))
     chosen = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share)
 
-    @F.pandas_udf("binary")
+    @batched_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: passages(text).tobytes())
 
@@ -162,7 +163,7 @@ def learn_quality(labelled: DataFrame, max_texts: int = 4_000) -> AttentionModel
 def quality(text: Column, model: AttentionModel) -> Column:
     """The probability that the whole text has label 1; a null text is an empty one."""
 
-    @F.pandas_udf("double")
+    @batched_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.predict([passages(text) for text in texts]), dtype=float)

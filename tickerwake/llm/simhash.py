@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
 from tickerwake.llm.links import LeastMembers
 from tickerwake.operators.graph import connected_components
 from tickerwake.session import checkpoint_root
@@ -49,7 +50,7 @@ def text_fingerprint(text: str | None, shingle: int = 4) -> int:
 def fingerprint(text: Column, shingle: int = 4) -> Column:
     """``text_fingerprint`` of a column."""
 
-    @F.pandas_udf("long")
+    @batched_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(text, shingle) for text in texts], dtype="int64")
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
+
 _SAMPLED_PER_TASK = 20
 _HIGHEST = chr(0x10FFFF)
 
@@ -61,7 +63,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> D
     sampled = sorted(row.place for row in keyed.select("place").sample(share, seed=1).collect())
     bounds = sampled[_SAMPLED_PER_TASK::_SAMPLED_PER_TASK]
 
-    @F.pandas_udf("int")
+    @batched_udf("int")
     def range_of(places: pd.Series) -> pd.Series:
         return pd.Series([bisect.bisect_right(bounds, place) for place in places], dtype=np.int32)
 

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerwake.llm.batches import batched_udf
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``id, dims, packed`` for the rows ``id, vector`` that a cosine or product can be taken of.
@@ -19,7 +21,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = vectors.where("id is not null and vector is not null").where(finite & F.exists(vector, lambda x: x != 0))
 
-    @F.pandas_udf("binary")
+    @batched_udf("binary")
     def pack(rows: pd.Series) -> pd.Series:
         return rows.map(lambda row: np.asarray(row, float).tobytes())
 
