@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerwake.session import checkpoint_root
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 BLOCK_WORDS = 2048
 _BUCKET_ROWS = 10_000
@@ -108,7 +110,9 @@ def mix_sources(
     there are at most ``most`` passes.  An empty document has no parts.  Repeated
     rows are documents of their own, and reruns draw the same mix.
     """
-    rows = documents.select("key", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    checkpoint_root(documents.sparkSession)
+    # Sizes come from the texts, which are read once for them.
+    rows = documents.select("key", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")).checkpoint()
     buckets = -(-rows.count() // _BUCKET_ROWS) or 1
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = rows.withColumns({"name": name, "bucket": F.pmod(F.xxhash64("key", "size"), F.lit(buckets))})
