@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-LANDED = ["timeline_posts", "price_bars", "quote_responses", "mention_queue", "stored_returns", "watched_accounts"]
+LANDED = ["timeline_posts", "price_bars", "quote_responses", "mention_queue", "stored_returns", "watched_accounts", "ticker_listings", "bar_volumes"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 from tickerwake.operators import analytics as a
-from tickerwake.operators import queue as qu
-from tickerwake.operators import results as r
 from tickerwake.operators.graph import ticker_components
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import deduplicated_timeline
+from tickerwake.plans.jobs import append_results_job
 from tickerwake.plans.sql_parts import CURRENT_STORED, FIRST_MENTIONS, POST_SYMBOLS, RETURNS_SINCE_FIRST_MENTION, returns_from
+from tickerwake.session import job_database
+from tickerwake.sources.sinks import overwrite_table
 
 RUN_TIME = dt.datetime(2030, 1, 1, 12, 0, 0)
 RUN_TIME_SQL = "TIMESTAMP '2030-01-01 12:00:00'"
@@ -24,7 +24,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 
 def _fresh(spark, data_dir):
-    return returns_since_mention(first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir))), inputs.bars(spark, data_dir))
+    return returns_since_mention(first_mentions(inputs.posts(spark, data_dir)), inputs.bars(spark, data_dir))
 
 
 @pytest.mark.parametrize("folder", FOLDERS + ["sf0.1"])
@@ -122,32 +122,18 @@ SELECT coalesce(s.author, fm.author), coalesce(s.ticker, fm.ticker),
 FROM s FULL JOIN fm ON s.author = fm.author AND s.ticker = fm.ticker"""
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_merge_results(spark, data_root, folder):
-    data_dir = os.path.join(data_root, folder)
-    merged = r.merge_results(inputs.stored_returns(spark, data_dir), _fresh(spark, data_dir), F.lit(RUN_TIME))
-    assert_same_rows(spark_rows(merged), duckdb_rows(MERGE_SQL, data_dir))
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_append_results(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
-    stored = inputs.stored_returns(spark, data_dir)
-    appended = stored.unionByName(r.with_run_time(_fresh(spark, data_dir), F.lit(RUN_TIME)))
+    table = f"{job_database(spark)}.test_appended_results"
+    overwrite_table(inputs.stored_returns(spark, data_dir), table)
+    appended = append_results_job(_fresh(spark, data_dir), F.lit(RUN_TIME), table)
     assert_same_rows(spark_rows(appended), duckdb_rows(APPEND_SQL, data_dir))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert_queue(spark, data_root, folder):
-    data_dir = os.path.join(data_root, folder)
-    new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
-    merged = qu.upsert_queue(inputs.queue(spark, data_dir), new, F.lit(RUN_TIME))
-    assert_same_rows(spark_rows(merged), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))
-
-
 def test_scaling_prices_by_two_keeps_returns(spark, sf001):
     posts, bars = inputs.posts(spark, sf001), inputs.bars(spark, sf001)
-    mentions = first_mentions(deduplicated_timeline(posts))
+    mentions = first_mentions(posts)
     doubled = bars.select("ticker", "bar_ts", *[(F.col(p) * 4).alias(p) for p in ("open", "high", "low", "close")])
     assert_same_rows(spark_rows(returns_since_mention(mentions, doubled)), spark_rows(returns_since_mention(mentions, bars)))
 
@@ -155,8 +141,8 @@ def test_scaling_prices_by_two_keeps_returns(spark, sf001):
 def test_duplicated_and_shuffled_posts_change_nothing(spark, sf001):
     posts, bars = inputs.posts(spark, sf001), inputs.bars(spark, sf001)
     noisy = posts.unionByName(posts.sample(fraction=0.3, seed=7)).repartition(13)
-    base = returns_since_mention(first_mentions(deduplicated_timeline(posts)), bars)
-    again = returns_since_mention(first_mentions(deduplicated_timeline(noisy)), bars)
+    base = returns_since_mention(first_mentions(posts), bars)
+    again = returns_since_mention(first_mentions(noisy), bars)
     assert_same_rows(spark_rows(again), duckdb_rows(RETURNS_SINCE_FIRST_MENTION, sf001))
     assert_same_rows(spark_rows(base), spark_rows(again))
 
@@ -164,7 +150,6 @@ def test_duplicated_and_shuffled_posts_change_nothing(spark, sf001):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_merge_into_bucketed_table(spark, data_root, folder):
     from tickerwake.plans.jobs import create_results_table, merge_results_job
-    from tickerwake.session import job_database
 
     data_dir = os.path.join(data_root, folder)
     table = f"{job_database(spark)}.test_merged_results"
@@ -179,12 +164,11 @@ def test_merge_into_bucketed_table(spark, data_root, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_upsert_into_bucketed_queue(spark, data_root, folder):
     from tickerwake.plans.jobs import create_queue_table, upsert_queue_job
-    from tickerwake.session import job_database
 
     data_dir = os.path.join(data_root, folder)
     table = f"{job_database(spark)}.test_queue"
     create_queue_table(spark, table, inputs.queue(spark, data_dir))
-    new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
+    new = first_mentions(inputs.posts(spark, data_dir))
     merged = upsert_queue_job(new, F.lit(RUN_TIME), table)
     assert_same_rows(spark_rows(merged), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))
 
@@ -194,7 +178,7 @@ def test_priced_and_unpriced_cover_first_mentions_once(spark, data_root, folder)
     from tickerwake.operators.returns import unpriced_mentions
 
     data_dir = os.path.join(data_root, folder)
-    mentions = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
+    mentions = first_mentions(inputs.posts(spark, data_dir))
     bars = inputs.bars(spark, data_dir)
     keys = ["author", "ticker", "first_mention_date"]
     priced = [tuple(r) for r in returns_since_mention(mentions, bars).select(*keys).collect()]

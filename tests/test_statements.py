@@ -9,6 +9,7 @@ from tickerwake.plans import mention_queries as mq
 from tickerwake.plans import price_queries as pq
 from tickerwake.plans import queue_queries as qq
 from tickerwake.plans import return_queries as rq
+from tickerwake.plans import track_record_queries as tq
 
 CASES = [
     (mq.timeline_scan, mq.TIMELINE_SCAN_SQL),
@@ -72,6 +73,10 @@ CASES = [
     (qq.claim_batches, qq.CLAIM_BATCHES_SQL),
     (qq.ticker_comention_components, qq.TICKER_COMENTION_COMPONENTS_SQL),
     (qq.account_coverage, qq.ACCOUNT_COVERAGE_SQL),
+    (tq.author_hit_rate_trend, tq.AUTHOR_HIT_RATE_TREND_SQL),
+    (tq.unpriced_reasons, tq.UNPRICED_REASONS_SQL),
+    (tq.traded_value_weighted_returns, tq.TRADED_VALUE_WEIGHTED_RETURNS_SQL),
+    (tq.recover_lost_claims, tq.RECOVER_LOST_CLAIMS_SQL),
 ]
 
 

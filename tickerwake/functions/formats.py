@@ -15,7 +15,11 @@ def delta_text(value: Column | str) -> Column:
     NaN prints ``NaN`` and infinities ``Infinity`` / ``-Infinity``; null stays null.
     """
     value = F.col(value) if isinstance(value, str) else value
-    fixed = value.try_cast(f"decimal(38,{DELTA_DECIMALS})").cast("string")
+    rounded = value.try_cast(f"decimal(38,{DELTA_DECIMALS})")
+    # As text, decimals this small have an exponent in some sessions; their digits are written out instead.
+    digits = F.lpad(F.abs(rounded * 10**DELTA_DECIMALS).cast("long").cast("string"), DELTA_DECIMALS, "0")
+    small = F.concat(F.when(rounded < 0, F.lit("-0.")).otherwise(F.lit("0.")), digits)
+    fixed = F.when(F.abs(rounded) < 1e-5, small).otherwise(rounded.cast("string"))
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(value), F.lit("NaN"))

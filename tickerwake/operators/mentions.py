@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerwake.functions.symbols import clean_ticker, clean_tickers, has_symbol_text, symbol_texts
 from tickerwake.functions.times import parse_post_time, utc_date
-from tickerwake.operators.ordering import with_position, with_position_within
+from tickerwake.operators.ordering import with_position
 from tickerwake.operators.posts import latest_posts, oldest_posts
 
 READY = "ready"
@@ -24,7 +24,7 @@ def post_tickers(posts: DataFrame, timed: bool = True) -> DataFrame:
 
     With ``timed`` only rows whose time parses are kept.  Landing repeats stay.
     """
-    # A frame that already carries the parsed time (see ``deduplicated_timeline``) is not parsed again.
+    # A frame that already carries the parsed time is not parsed again.
     ts = F.col("ts") if "ts" in posts.columns else parse_post_time("created_at")
     rows = posts.select("author", "id", ts.alias("ts"), F.explode(clean_tickers("entities")).alias("ticker"))
     return rows.where(F.col("ts").isNotNull()) if timed else rows
@@ -84,8 +84,9 @@ def first_mentions(posts: DataFrame, status: str = READY) -> DataFrame:
 
 def mention_ordinals(posts: DataFrame) -> DataFrame:
     """Zero-based position ``idx_cnt`` of each distinct mention within its author and ticker."""
-    placed = with_position_within(mention_times(posts), ["author", "ticker"], [F.col("ts").asc()], "_pos")
-    return placed.select("author", "ticker", "ts", (F.col("_pos") - 1).alias("idx_cnt"))
+    own = Window.partitionBy("author", "ticker").orderBy("ts")
+    position = F.row_number().over(own).cast("long") - 1
+    return mention_times(posts).select("author", "ticker", "ts", position.alias("idx_cnt"))
 
 
 def sort_mentions(posts: DataFrame) -> DataFrame:

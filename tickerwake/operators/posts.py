@@ -127,13 +127,13 @@ def oldest_posts(posts: DataFrame, max_posts: int = DEFAULT_MAX_POSTS) -> DataFr
     return ranked.dropDuplicates(["author", "id"]).select("author", "id", F.col("rank").cast("int"))
 
 
-def clean_posts(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed rows into the clean posts table and the quarantined rows.
+def clean_posts(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``latest_posts`` rows into the clean posts table and the quarantined rows.
 
     Clean: one row per id from its latest landing, with ``ts`` and the cleaned
     ``tickers``.  Quarantine: the raw winning rows whose time does not parse.
     """
-    latest = latest_posts(posts).withColumn("ts", parse_post_time("created_at"))
+    latest = latest.withColumn("ts", parse_post_time("created_at"))
     clean = latest.where(F.col("ts").isNotNull()).select(
         "id",
         "author",

@@ -114,30 +114,6 @@ def new_queue_rows(new: DataFrame, run_time: Column) -> DataFrame:
     )
 
 
-def upsert_queue(queue: DataFrame, new: DataFrame, run_time: Column) -> DataFrame:
-    """Merge new first mentions into the queue without resetting claimed rows.
-
-    Per ``(author, ticker)``: the earliest non-null date of stored and new rows;
-    ``busy`` if any stored row is busy, else ``ready``; the earliest stored
-    ``queued_at``, or ``run_time`` for a new key.
-    """
-    stored = queue.groupBy("author", "ticker").agg(
-        F.min("first_mention_date").alias("_stored_date"),
-        F.max((F.col("status") == BUSY).cast("int")).alias("_busy"),
-        F.min("queued_at").alias("_queued_at"),
-    )
-    fresh = new.select("author", "ticker", F.col("first_mention_date").alias("_new_date"))
-    merged = stored.join(fresh, ["author", "ticker"], "full_outer")
-    status = F.when(F.coalesce(F.col("_busy"), F.lit(0)) == 1, F.lit(BUSY)).otherwise(F.lit(READY))
-    return merged.select(
-        "author",
-        "ticker",
-        F.least(F.col("_stored_date"), F.col("_new_date")).alias("first_mention_date"),
-        status.alias("status"),
-        F.coalesce(F.col("_queued_at"), run_time.cast("timestamp")).alias("queued_at"),
-    )
-
-
 def quote_requests(queue: DataFrame) -> DataFrame:
     """Per ticker with ready rows: the earliest non-null first-mention date to fetch bars from."""
     ready = filter_pending(queue).where(F.col("first_mention_date").isNotNull())
@@ -151,7 +127,7 @@ def quote_history(queue: DataFrame, bars: DataFrame) -> DataFrame:
     return joined.select("ticker", "bar_ts", "open", "high", "low", "close")
 
 
-def claim_batches(queue: DataFrame, size: int = CLAIM_SIZE, max_rounds: int = 64) -> DataFrame:
+def claim_batches(queue: DataFrame, size: int = CLAIM_SIZE) -> DataFrame:
     """Drain the ready rows in claims of ``size``, as repeated ``next_pending`` + ``mark_status``.
 
     Each claim takes the first ``size`` ready rows in claim order and marks every
@@ -184,7 +160,7 @@ def claim_batches(queue: DataFrame, size: int = CLAIM_SIZE, max_rounds: int = 64
         nxt.select("node"), "node", "left_semi"
     ).checkpoint(eager=True)
     jumps, step, known = nxt, 1, path.count()
-    for _ in range(max_rounds):
+    while True:
         reached = path.join(jumps, "node").where(F.col("jump").isNotNull()).select(
             F.col("jump").alias("node"), (F.col("depth") + step).alias("depth")
         )

@@ -7,8 +7,9 @@ never raised on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickerwake.functions.symbols import clean_ticker
 from tickerwake.functions.times import epoch_millis_to_ts
@@ -20,17 +21,23 @@ NO_CANDLES = "no_candles"
 MALFORMED = "malformed"
 
 
-def is_json_object(body) -> F.Column:
-    """True when the text is one well-formed JSON object."""
-    starts_as_object = F.ltrim(body).startswith("{")
-    return F.coalesce(starts_as_object & F.get_json_object(body, "$").isNotNull(), F.lit(False))
+def json_objects(body: Column) -> Column:
+    """The text between brackets, read as a JSON array of response bodies; null if it is no such array.
+
+    The text is one JSON object exactly when the array has one element, that
+    element is not null, and the text's last character closes an object.
+    """
+    options = {"allowSingleQuotes": "false"}
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(QUOTE_BODY), options)
 
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Add ``parse_ok``, ``candles`` (null unless the body is an object) and ``outcome``; bodies are parsed once."""
-    ok = is_json_object(F.col("body"))
-    candles = F.from_json(F.col("body"), QUOTE_BODY).getField("candles")
-    parsed = responses.withColumn("parse_ok", ok).withColumn("candles", F.when(F.col("parse_ok"), candles))
+    read = responses.withColumn("_objects", json_objects(F.col("body")))
+    closed = F.rtrim(F.translate("body", "\t\r\n", "   ")).endswith("}")
+    ok = F.coalesce(closed & (F.size("_objects") == 1) & F.get("_objects", F.lit(0)).isNotNull(), F.lit(False))
+    candles = F.get("_objects", F.lit(0)).getField("candles")
+    parsed = read.withColumn("parse_ok", ok).withColumn("candles", F.when(F.col("parse_ok"), candles)).drop("_objects")
     n = F.coalesce(F.size("candles"), F.lit(-1))
     outcome = F.when(~F.col("parse_ok"), F.lit(MALFORMED)).when(n > 0, F.lit(OK)).otherwise(F.lit(NO_CANDLES))
     return parsed.withColumn("outcome", outcome)

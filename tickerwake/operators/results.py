@@ -32,18 +32,6 @@ def current_results(stored: DataFrame) -> DataFrame:
     return latest_results(stored).select(*RESULT_COLUMNS, "computed_at")
 
 
-def merge_results(stored: DataFrame, fresh: DataFrame, run_time: Column) -> DataFrame:
-    """Upsert ``fresh`` into the current stored rows by ``(author, ticker)``.
-
-    A fresh row replaces the stored one and takes ``run_time`` as ``computed_at``;
-    stored keys without a fresh row are kept as they are.
-    """
-    current = current_results(stored)
-    kept = current.join(fresh.select(*KEYS), KEYS, "left_anti")
-    new = fresh.select(*RESULT_COLUMNS, run_time.cast("timestamp").alias("computed_at"))
-    return kept.unionByName(new)
-
-
 def with_run_time(fresh: DataFrame, run_time: Column) -> DataFrame:
     """Fresh results stamped with ``computed_at``."""
     return fresh.select(*RESULT_COLUMNS, run_time.cast("timestamp").alias("computed_at"))
@@ -119,10 +107,10 @@ def report_order(stored: DataFrame) -> list[Column]:
 def numbered_report(stored: DataFrame) -> DataFrame:
     """Report rows with ``line``, numbered in report order across all tasks."""
     placed = with_position(stored, report_order(stored), "line")
-    return placed.select(
-        F.col("line").cast("int").alias("line"),
-        "author",
-        "ticker",
-        date_text("first_mention_date").alias("first_mention_date"),
-        *[delta_text(d).alias(d) for d in DELTA_COLUMNS],
-    )
+    return report_rows(placed, F.col("line").cast("int").alias("line"))
+
+
+def report_rows(stored: DataFrame, *before: Column) -> DataFrame:
+    """Stored results as report text, after the columns ``before``."""
+    day = date_text("first_mention_date").alias("first_mention_date")
+    return stored.select(*before, "author", "ticker", day, *[delta_text(d).alias(d) for d in DELTA_COLUMNS])

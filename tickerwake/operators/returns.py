@@ -32,7 +32,8 @@ def bars_from_day(bars: DataFrame, days: DataFrame) -> DataFrame:
     time, ties by least price tuple), ``latest`` (greatest time, ties by greatest
     tuple), ``max_high`` and ``min_low`` over those bars.
     """
-    daily = daily_extremes(bars).select(
+    mentioned = bars.join(days.select("ticker").distinct(), "ticker", "left_semi")
+    daily = daily_extremes(mentioned).select(
         "ticker",
         F.col("bar_ts").alias("_at"),
         F.lit(1).alias("_kind"),

@@ -6,6 +6,7 @@ outputs, writes the tables and returns them as stored.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -13,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from tickerwake.functions.symbols import clean_ticker, has_symbol_text
-from tickerwake.functions.times import parse_post_time
+from tickerwake.functions.symbols import clean_ticker
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.ordering import latest_per_key
 from tickerwake.operators.posts import clean_posts, latest_posts
 from tickerwake.operators.queue import merge_queue_rows, new_queue_rows
 from tickerwake.operators.quotes import candle_rows, with_parsed_body
-from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, with_run_time
+from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, report_rows, with_run_time
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, PRICE_COLUMNS, QUOTE_RESPONSES, RESULTS, STORED_RETURNS
 from tickerwake.session import job_database, use_utc
@@ -65,28 +65,22 @@ def session_tables(spark: SparkSession, prefix: str = "") -> JobTables:
 
 
 def job_table(spark: SparkSession, name: str) -> str:
-    """A named table in this session's job database.
+    """A new table name in this session's job database, starting with ``name``.
 
-    Each job writes its own tables, so running one job never changes the
-    tables another job returned in the same session.
+    Each run of a job writes its own tables, so a later run never changes the
+    tables that an earlier one returned in the same session.
     """
     use_utc(spark)
-    return f"{job_database(spark)}.{name}"
+    return f"{job_database(spark)}.{name}_{uuid.uuid4().hex[:12]}"
 
 
-def deduplicated_timeline(posts: DataFrame) -> DataFrame:
-    """Timed cashtag posts, one row per id (its latest landing), with the parsed time ``ts``.
+def first_mentions_job(posts: DataFrame, table: str) -> DataFrame:
+    """Write one ``ready`` first-mention row per author and ticker to ``table``.
 
-    Rows without a symbol text or a parseable time cannot name a first mention,
-    so they are dropped before the de-duplicating shuffle.
+    A post counts with the tickers of all its landings: the earliest time is the
+    same however often a post was landed, so landings need no de-duplication.
     """
-    timed = posts.select("id", "author", "created_at", "entities", "fetched_at", parse_post_time("created_at").alias("ts"))
-    return latest_posts(timed.where(has_symbol_text("entities") & F.col("ts").isNotNull()))
-
-
-def first_mentions_job(posts: DataFrame, table: str) -> DataFrame:
-    """Write one ``ready`` first-mention row per author and ticker to ``table``."""
-    return overwrite_table(first_mentions(deduplicated_timeline(posts)), table)
+    return overwrite_table(first_mentions(posts), table)
 
 
 def returns_job(mentions: DataFrame, bars: DataFrame, table: str) -> DataFrame:
@@ -96,10 +90,15 @@ def returns_job(mentions: DataFrame, bars: DataFrame, table: str) -> DataFrame:
 
 def returns_since_first_mention_job(posts: DataFrame, bars: DataFrame, table: str) -> DataFrame:
     """Timelines and bars to the results table in one plan."""
-    mentions = first_mentions(deduplicated_timeline(posts))
+    mentions = first_mentions(posts)
     return returns_job(mentions, bars, table)
 
 
+def export_results_job(stored: DataFrame, table: str) -> DataFrame:
+    """Write every stored result row as a text report in no particular order, replacing the old one."""
+    return publish_report(report_rows(stored), table)
+
+
 def publish_report_job(stored: DataFrame, table: str) -> DataFrame:
     """Publish every stored result row as the text report, replacing the old one."""
     return publish_report(numbered_report(stored), table)
@@ -167,9 +166,12 @@ def conform_job(results: DataFrame, table: str, rejects: str) -> DataFrame:
 
 def timeline_ingest_job(posts: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Write the clean posts table and quarantine rows whose time does not parse."""
-    clean, bad = clean_posts(posts)
+    latest = latest_posts(posts).persist(StorageLevel.MEMORY_AND_DISK)  # so that posts are shuffled once for both tables
+    clean, bad = clean_posts(latest)
     overwrite_table(bad, quarantine)
-    return overwrite_table(clean, table)
+    written = overwrite_table(clean, table)
+    latest.unpersist()
+    return written
 
 
 # Bar table rows keep the arrival facts of their source candle, so a later

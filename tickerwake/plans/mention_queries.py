@@ -12,7 +12,7 @@ from tickerwake.operators import analytics
 from tickerwake.operators import mentions as m
 from tickerwake.operators import posts as p
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import deduplicated_timeline, first_mentions_job, job_table, timeline_ingest_job
+from tickerwake.plans.jobs import first_mentions_job, job_table, timeline_ingest_job
 from tickerwake.plans.sql_parts import (
     FIRST_MENTIONS,
     FLAT_SYMBOLS,
@@ -219,7 +219,7 @@ def top_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: tickers named, how many they named first, and the mean lag behind the first caller."""
-    return analytics.author_lead_time(m.first_mention_times(deduplicated_timeline(inputs.posts(spark, data_dir))))
+    return analytics.author_lead_time(m.first_mention_times(inputs.posts(spark, data_dir)))
 
 
 def first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

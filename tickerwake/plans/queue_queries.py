@@ -13,12 +13,12 @@ from tickerwake.operators.mentions import first_mentions
 from tickerwake.plans import inputs
 from tickerwake.plans.jobs import (
     create_queue_table,
-    deduplicated_timeline,
+    export_results_job,
     publish_report_job,
     job_table,
     upsert_queue_job,
 )
-from tickerwake.sources.sinks import overwrite_table, read_report
+from tickerwake.sources.sinks import overwrite_table
 from tickerwake.plans.sql_parts import CURRENT_STORED, clean
 from tickerwake.sources.tables import read_sql
 
@@ -128,7 +128,7 @@ def upsert_mention_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh first mentions into the stored queue and write the new queue table."""
     table = job_table(spark, "queue")
     create_queue_table(spark, table, inputs.queue(spark, data_dir))
-    new = first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
+    new = first_mentions(inputs.posts(spark, data_dir))
     return upsert_queue_job(new, F.current_timestamp(), table)
 
 
@@ -156,8 +156,7 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored results as the text report; return its rows as read back."""
     table = job_table(spark, "report")
-    publish_report_job(inputs.stored_returns(spark, data_dir), table)
-    return read_report(spark, table).drop("line")
+    return export_results_job(inputs.stored_returns(spark, data_dir), table)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from tickerwake.plans.jobs import (
     append_results_job,
     conform_job,
     create_results_table,
-    deduplicated_timeline,
     full_refresh_job,
     merge_results_job,
     returns_job,
@@ -114,7 +113,7 @@ SELECT author, ticker, change FROM j WHERE change IS NOT NULL"""
 
 
 def _first_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.first_mentions(deduplicated_timeline(inputs.posts(spark, data_dir)))
+    return m.first_mentions(inputs.posts(spark, data_dir))
 
 
 def _fresh_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,19 @@ PRICE_COLUMNS = ["open", "high", "low", "close"]
 # The width of the ticker column of the published results table.
 RESULTS_TICKER_WIDTH = 5
 
+TICKER_LISTINGS = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("sector", StringType()),
+        StructField("listed_on", DateType()),
+        StructField("delisted_on", DateType()),
+    ]
+)
+
+BAR_VOLUMES = StructType(
+    [StructField("ticker", StringType()), StructField("bar_ts", TimestampType()), StructField("volume", LongType())]
+)
+
 TABLE_SCHEMAS = {
     "timeline_posts": TIMELINE_POSTS,
     "price_bars": PRICE_BARS,
@@ -125,4 +138,6 @@ TABLE_SCHEMAS = {
     "mention_queue": MENTION_QUEUE,
     "stored_returns": STORED_RETURNS,
     "watched_accounts": WATCHED_ACCOUNTS,
+    "ticker_listings": TICKER_LISTINGS,
+    "bar_volumes": BAR_VOLUMES,
 }

@@ -1,23 +1,22 @@
 """Writers of the job tables and of the published text report.
 
 Tables live in the session catalog, so Spark owns their files: an overwrite
-replaces only what Spark itself wrote for that table.  The report is staged as
-its own table and swapped in only after it has been written completely, so a
-failed run leaves the previous report in place.
+replaces only what Spark itself wrote for that table.  A report is a view of the
+table that holds its last complete version.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-
 def overwrite_table(df: DataFrame, table: str) -> DataFrame:
     """Replace a catalog table with ``df`` and return the table as stored."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
@@ -44,52 +43,46 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
-def _staged_swap(spark: SparkSession, write, table: str) -> None:
-    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-    try:
-        write(staging)
-    except Exception:
-        # The staging table is this run's own; the published one is untouched.
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        raise
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-
-
-REPORT_OPTIONS = {"header": "false", "multiLine": "true", "encoding": "UTF-8"}
+# Spaces, quotes and empty texts survive a round trip; a null is written as \\N to tell it from an empty text.
+REPORT_OPTIONS = {
+    "header": "false",
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
-def publish_report(rows: DataFrame, table: str) -> DataFrame:
-    """Write all-text ``rows`` as a CSV report with one header row, replacing the old report.
+def publish_report(rows: DataFrame, view: str) -> DataFrame:
+    """Write ``rows`` as a CSV report with one header row and point ``view`` at it.
 
-    ``rows`` carries a numeric ``line``, the 1-based report position.  The header
-    is the first line of the first file, so the files read in name order form
-    one report; rows are written in parallel, never gathered into one task.
+    Every report is a table of its own, and the view changes only when it has
+    been written completely: a failure at any step leaves the previous report in
+    place, and frames that read an earlier one stay readable.  The header is the
+    first line of the first file, and the rows follow in their own order, so the
+    files read in name order form one report.
     """
     spark = rows.sparkSession
-    columns = [c for c in rows.columns if c != "line"]
-    body = rows.select(
-        F.col("line").cast("long").alias("_order"),
-        F.col("line").cast("string").alias("line"),
-        *[F.col(c).cast("string") for c in columns],
-    )
-    header = spark.range(1).select(
-        F.lit(0).cast("long").alias("_order"), F.lit("line").alias("line"), *[F.lit(c).alias(c) for c in columns]
-    )
-    report = header.unionByName(body).orderBy("_order").drop("_order")
-
-    def write(name: str) -> None:
-        report.write.format("csv").options(**REPORT_OPTIONS).saveAsTable(name)
-
-    _staged_swap(spark, write, table)
-    return read_report(spark, table)
-
-
-def read_report(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of a published report, header line excluded, ``line`` as a number."""
-    report = spark.table(table)
-    rows = report.where(F.col("line") != "line")
-    return rows.withColumn("line", F.col("line").cast("int"))
+    header = spark.range(1).select(*[F.lit(c).alias(c) for c in rows.columns])
+    report = header.unionByName(rows.select(*[F.col(c).cast("string") for c in rows.columns]))
+    written = f"{view}_{uuid.uuid4().hex[:12]}"
+    try:
+        report.write.format("csv").options(**REPORT_OPTIONS).saveAsTable(written)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {written}")  # this run's own table
+        raise
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {written}")
+    return read_report(spark, view)
+
+
+def read_report(spark: SparkSession, view: str) -> DataFrame:
+    """The rows of a published report, header line excluded; ``line``, if it has one, as a number."""
+    report = spark.table(view)
+    is_header = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(c)) for c in report.columns])
+    rows = report.where(~is_header)
+    return rows.withColumn("line", F.col("line").cast("int")) if "line" in report.columns else rows
 
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"

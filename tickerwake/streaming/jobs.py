@@ -19,11 +19,11 @@ from tickerwake.sources.sinks import BUCKET, create_keyed_table, overwrite_parti
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A landed table read as a file stream: files named ``<name>.parquet*`` in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    """A landed table read as a file stream: what is named ``<name>.parquet*`` in ``folder``, files or folders of files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, drain: bool = True) -> StreamingQuery:
