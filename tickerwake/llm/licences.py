@@ -33,6 +33,9 @@ NOTICES = [
 ]
 
 
+_BROADCAST_ROWS = 50_000  # of templates, one for every size; with their bigrams some ten megabytes
+
+
 def notice_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "licence string, notice string")
 
@@ -60,11 +63,12 @@ def find_licences(documents: DataFrame, templates: DataFrame, threshold: float =
     known = templates.dropna().distinct().where(F.size(words) > 1).select("licence", _bigrams(words).alias("template"))
     size = F.size("template")
     sizes = F.sequence(F.ceil(size * threshold / (2 - threshold)).cast("int"), F.floor(size * (2 - threshold) / threshold).cast("int"))
-    by_size = known.withColumn("size", F.explode(sizes))
+    by_size = known.withColumn("size", F.explode(sizes)).persist()
+    if by_size.count() <= _BROADCAST_ROWS:
+        by_size = F.broadcast(by_size)  # then passages meet the templates where they are read
 
     passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
     split = documents.select("key", F.explode(passages).alias("passage"))
-    # Counting spaces is cheap, and tells for most passages that they are too long.
     sized = split.withColumn("words", normalised_words(F.col("passage"))).withColumn("size", F.size("words") - 1)
     met = sized.join(by_size, "size").withColumn("bigrams", _bigrams(F.col("words")))
     common = F.size(F.array_intersect("bigrams", "template"))
