@@ -57,8 +57,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     parts = mixing.mix_sources(sized.dropna(subset=["key"])).select("key", "size", F.explode("parts").alias("part"))
     passes = parts.groupBy("key", "size", "part.pass").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     taken = docs.join(passes, docs["doc_id"] == passes["key"])
-    text = mixing.take_words(F.col("text"), F.col("size"), F.col("parts"))
-    return taken.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    text = mixing.take_words(docs["text"], passes["size"], passes["parts"])
+    changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
+    return taken.select([changed.get(name, docs[name]) for name in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
