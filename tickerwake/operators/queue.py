@@ -6,6 +6,8 @@ and null all count as something else.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,33 @@ def mark_status(queue: DataFrame, batch: DataFrame, status: str = BUSY) -> DataF
     return joined.select("author", "ticker", "first_mention_date", new_status.alias("status"), "queued_at")
 
 
+def claim(queue: DataFrame, size: int = CLAIM_SIZE) -> DataFrame:
+    """Every queue row after one claim, with ``claimed`` true for the rows it handed out.
+
+    The claim takes the next ``size`` ready rows, and all rows of their tickers
+    become busy.  Of fully equal rows as many are claimed as the batch holds.
+    Only copies of batch rows are compared with each other, not the whole queue.
+    """
+    batch = filter_pending(queue).orderBy(*claim_order()).limit(size)
+    taken = batch.groupBy(*QUEUE_COLUMNS).agg(F.count(F.lit(1)).alias("_taken")).select(
+        *[F.col(c).alias(f"_{c}") for c in QUEUE_COLUMNS], "_taken"
+    )
+    same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in QUEUE_COLUMNS])
+    matched = queue.select(*QUEUE_COLUMNS).join(F.broadcast(taken), same, "left")
+    copies = Window.partitionBy(*QUEUE_COLUMNS).orderBy("_taken")
+    claimed = matched.where("_taken is not null").withColumn("claimed", F.row_number().over(copies) <= F.col("_taken"))
+    others = matched.where("_taken is null").withColumn("claimed", F.lit(False))
+    rows = claimed.unionByName(others).select(*QUEUE_COLUMNS, "claimed")
+    tickers = batch.select(F.col("ticker").alias("_ticker")).distinct()
+    busy = F.when(F.col("_ticker").isNotNull(), BUSY).otherwise(F.col("status"))
+    return rows.join(F.broadcast(tickers), F.col("ticker") == F.col("_ticker"), "left").withColumn("status", busy).drop("_ticker")
+
+
+def claimed_batch(live: DataFrame) -> DataFrame:
+    """The rows that the latest claim handed out, as the claimer gets them."""
+    return live.where("claimed").withColumn("status", F.lit(READY)).select(*QUEUE_COLUMNS)
+
+
 def queue_status_counts(queue: DataFrame) -> DataFrame:
     """Per status (null its own group): rows, distinct pairs, distinct tickers, oldest date."""
     return queue.groupBy("status").agg(

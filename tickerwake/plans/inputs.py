@@ -30,3 +30,7 @@ def stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(use_utc(spark), data_dir, "watched_accounts")
+
+
+def pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(use_utc(spark), data_dir, "timeline_pages")

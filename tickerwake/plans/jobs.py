@@ -17,8 +17,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tickerwake.functions.symbols import clean_ticker
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.ordering import latest_per_key
+from tickerwake.operators.pages import newest_page_posts, with_page_posts
 from tickerwake.operators.posts import clean_posts, latest_posts
-from tickerwake.operators.queue import merge_queue_rows, new_queue_rows
+from tickerwake.operators.queue import claim, merge_queue_rows, new_queue_rows
 from tickerwake.operators.quotes import candle_rows, with_parsed_body
 from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, report_rows, with_run_time
 from tickerwake.operators.returns import returns_since_mention
@@ -30,6 +31,7 @@ from tickerwake.sources.sinks import (
     create_keyed_table,
     overwrite_table,
     publish_report,
+    publish_version,
     reset_table,
     upsert_keyed,
 )
@@ -64,6 +66,11 @@ def session_tables(spark: SparkSession, prefix: str = "") -> JobTables:
     return JobTables.in_database(job_database(spark), prefix)
 
 
+def new_tables(spark: SparkSession) -> JobTables:
+    """Job tables under new names, which no later run changes."""
+    return session_tables(spark, f"run_{uuid.uuid4().hex[:12]}_")
+
+
 def job_table(spark: SparkSession, name: str) -> str:
     """A new table name in this session's job database, starting with ``name``.
 
@@ -156,6 +163,31 @@ def upsert_queue_job(new: DataFrame, run_time, table: str) -> DataFrame:
     return new.sparkSession.table(table).drop(BUCKET)
 
 
+def claim_job(spark: SparkSession, live: str, size: int) -> DataFrame:
+    """Claim the next batch of the live queue, a view, and store the new statuses; return the queue with ``claimed``.
+
+    Claims must not overlap: run them from one scheduler, which also decides when a claim is retried.
+    """
+    return publish_version(claim(spark.table(live), size), live)
+
+
+def timeline_pages_job(pages: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write the posts of usable raw pages to ``table`` and unusable pages, raw, to ``quarantine``."""
+    parsed = with_page_posts(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    overwrite_table(parsed.where("posts is null").drop("posts"), quarantine)
+    written = overwrite_table(newest_page_posts(parsed), table)
+    parsed.unpersist()
+    return written
+
+
+def raw_feeds_job(spark: SparkSession, pages: DataFrame, responses: DataFrame, tables: JobTables) -> DataFrame:
+    """The whole run from raw pages and price responses to results and report."""
+    posts = timeline_pages_job(pages, tables.posts, tables.posts_quarantine)
+    create_bar_tables(spark, tables.bars, tables.quote_quarantine)
+    bars = quote_ingest_job(spark, responses, tables.bars, tables.quote_quarantine)
+    return full_refresh_job(spark, posts, bars, tables)
+
+
 def conform_job(results: DataFrame, table: str, rejects: str) -> DataFrame:
     """Write rows whose ticker fits the results width to ``table`` and the rest to ``rejects``."""
     flagged = conform_to_width(results).checkpoint(eager=True)

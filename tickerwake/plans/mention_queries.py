@@ -12,7 +12,7 @@ from tickerwake.operators import analytics
 from tickerwake.operators import mentions as m
 from tickerwake.operators import posts as p
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import first_mentions_job, job_table, timeline_ingest_job
+from tickerwake.plans.jobs import first_mentions_job, job_table, timeline_ingest_job, timeline_pages_job
 from tickerwake.plans.sql_parts import (
     FIRST_MENTIONS,
     FLAT_SYMBOLS,
@@ -232,3 +232,9 @@ def timeline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline_ingest_job(
         inputs.posts(spark, data_dir), job_table(spark, "posts"), job_table(spark, "posts_quarantine")
     )
+
+
+def timeline_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the posts of raw timeline pages."""
+    pages = inputs.pages(spark, data_dir)
+    return timeline_pages_job(pages, job_table(spark, "page_posts"), job_table(spark, "page_quarantine"))

@@ -13,12 +13,13 @@ from tickerwake.operators.mentions import first_mentions
 from tickerwake.plans import inputs
 from tickerwake.plans.jobs import (
     create_queue_table,
+    claim_job,
     export_results_job,
     publish_report_job,
     job_table,
     upsert_queue_job,
 )
-from tickerwake.sources.sinks import overwrite_table
+from tickerwake.sources.sinks import overwrite_table, publish_version
 from tickerwake.plans.sql_parts import CURRENT_STORED, clean
 from tickerwake.sources.tables import read_sql
 
@@ -114,6 +115,13 @@ def mark_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(qu.mark_status(queue, qu.next_pending(queue)), job_table(spark, "queue_snapshot"))
 
 
+def claim_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the live queue and claim its next batch; the queue as the claim left it."""
+    live = job_table(spark, "live_queue")
+    publish_version(inputs.queue(spark, data_dir), live)
+    return claim_job(spark, live, qu.CLAIM_SIZE)
+
+
 def queue_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog summary: rows, pairs and tickers per queue status."""
     return qu.queue_status_counts(inputs.queue(spark, data_dir))

@@ -17,10 +17,11 @@ from tickerwake.plans.jobs import (
     create_results_table,
     full_refresh_job,
     merge_results_job,
+    raw_feeds_job,
     returns_job,
     returns_since_first_mention_job,
     job_table,
-    session_tables,
+    new_tables,
 )
 from tickerwake.plans.sql_parts import (
     BARS,
@@ -216,7 +217,7 @@ def returns_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild first mentions, results and the report; return the results table."""
-    tables = session_tables(spark, prefix="refresh_")
+    tables = new_tables(spark)
     return full_refresh_job(spark, inputs.posts(spark, data_dir), inputs.bars(spark, data_dir), tables)
 
 
@@ -244,3 +245,8 @@ def merge_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the stored results that a fresh computation adds, drops or changes."""
     return r.stale_results(inputs.stored_returns(spark, data_dir), _fresh_returns(spark, data_dir))
+
+
+def refresh_from_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results and report from raw timeline pages and price responses alone."""
+    return raw_feeds_job(spark, inputs.pages(spark, data_dir), inputs.responses(spark, data_dir), new_tables(spark))

@@ -118,6 +118,28 @@ PRICE_COLUMNS = ["open", "high", "low", "close"]
 # The width of the ticker column of the published results table.
 RESULTS_TICKER_WIDTH = 5
 
+# One post of a raw timeline page, under the feed's own names.
+FEED_POST = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("created_at", StringType()),
+        StructField("text", StringType()),
+        StructField("retweet_count", LongType()),
+        StructField("favorite_count", LongType()),
+        StructField("entities", StructType([StructField("symbols", ArrayType(SYMBOL))])),
+    ]
+)
+
+TIMELINE_PAGES = StructType(
+    [
+        StructField("page_id", LongType()),
+        StructField("author", StringType()),
+        StructField("max_id", LongType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("body", StringType()),
+    ]
+)
+
 TICKER_LISTINGS = StructType(
     [
         StructField("ticker", StringType()),
@@ -138,6 +160,7 @@ TABLE_SCHEMAS = {
     "mention_queue": MENTION_QUEUE,
     "stored_returns": STORED_RETURNS,
     "watched_accounts": WATCHED_ACCOUNTS,
+    "timeline_pages": TIMELINE_PAGES,
     "ticker_listings": TICKER_LISTINGS,
     "bar_volumes": BAR_VOLUMES,
 }

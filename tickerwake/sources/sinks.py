@@ -55,25 +55,34 @@ REPORT_OPTIONS = {
 }
 
 
-def publish_report(rows: DataFrame, view: str) -> DataFrame:
-    """Write ``rows`` as a CSV report with one header row and point ``view`` at it.
+def publish_version(rows: DataFrame, view: str, source: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Write ``rows`` to a table of their own, then point ``view`` at it; return the view's rows.
 
-    Every report is a table of its own, and the view changes only when it has
-    been written completely: a failure at any step leaves the previous report in
-    place, and frames that read an earlier one stay readable.  The header is the
-    first line of the first file, and the rows follow in their own order, so the
-    files read in name order form one report.
+    The view changes only when the table is complete, so a failure at any step
+    leaves the previous version in place, ``rows`` may be read from the view
+    itself, and frames that read an earlier version stay readable.
     """
     spark = rows.sparkSession
-    header = spark.range(1).select(*[F.lit(c).alias(c) for c in rows.columns])
-    report = header.unionByName(rows.select(*[F.col(c).cast("string") for c in rows.columns]))
     written = f"{view}_{uuid.uuid4().hex[:12]}"
     try:
-        report.write.format("csv").options(**REPORT_OPTIONS).saveAsTable(written)
+        rows.write.format(source).options(**(options or {})).saveAsTable(written)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {written}")  # this run's own table
         raise
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {written}")
+    return spark.table(view)
+
+
+def publish_report(rows: DataFrame, view: str) -> DataFrame:
+    """Write ``rows`` as a CSV report with one header row and point ``view`` at it.
+
+    The header is the first line of the first file, and the rows follow in their
+    own order, so the files read in name order form one report.
+    """
+    spark = rows.sparkSession
+    header = spark.range(1).select(*[F.lit(c).alias(c) for c in rows.columns])
+    report = header.unionByName(rows.select(*[F.col(c).cast("string") for c in rows.columns]))
+    publish_version(report, view, "csv", REPORT_OPTIONS)
     return read_report(spark, view)
 
 
@@ -155,14 +164,18 @@ def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve, bucke
         bucket = keyed_bucket(keys, key_buckets(spark, table))
     stored = spark.table(table)
     columns = stored.columns
+    if stored.isEmpty():
+        first = updates.withColumn(BUCKET, bucket.cast("int")).select(*columns)
+        overwrite_partitions(resolve(first).select(*columns).hint("rebalance", BUCKET), table)
+        return
     # The updates feed both the touched-bucket list and the merge; keep them so
     # they are computed once (their lineage stays available for recovery).
     new = updates.withColumn(BUCKET, bucket.cast("int")).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     touched = new.select(BUCKET).distinct()
     old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
     merged = resolve(old.unionByName(new)).select(*columns)
-    # One task per touched bucket writes that bucket's file; the checkpoint cuts
-    # the read of the table being rewritten out of the plan.
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
+    # Small buckets share a writing task and large ones are split over several; the
+    # checkpoint cuts the read of the table being rewritten out of the plan.
+    merged = merged.hint("rebalance", BUCKET).checkpoint(eager=True)
     new.unpersist()
     overwrite_partitions(merged, table)
