@@ -25,7 +25,6 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tickerwake.llm.batches import batched_udf
 from tickerwake.llm.characters import LETTER, NUMBER, OTHER, SPACE, classes, code_points
