@@ -7,7 +7,6 @@ from tickerwake.plans import price_queries as pq
 from tickerwake.plans import queue_queries as qq
 from tickerwake.plans import return_queries as rq
 from tickerwake.plans import inputs
-from tickerwake.plans.jobs import deduplicated_timeline
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.returns import returns_since_mention
 
@@ -22,12 +21,13 @@ def executed_plan(df) -> str:
 
 def test_flagship_plan(spark, sf001):
     posts, bars = inputs.posts(spark, sf001), inputs.bars(spark, sf001)
-    df = returns_since_mention(first_mentions(deduplicated_timeline(posts)), bars)
+    df = returns_since_mention(first_mentions(posts), bars)
     plan = executed_plan(df)
     for word in FORBIDDEN + ["SinglePartition"]:
         assert word not in plan
-    # Posts are de-duplicated once: the second use of the first mentions reuses the exchange.
+    # The first mentions are computed once, and posts are never shuffled by their id.
     assert "ReusedExchange" in plan
+    assert "hashpartitioning(id" not in plan
     # Only the symbol text is read from the nested entities.
     assert "indices" not in plan
 

@@ -8,7 +8,6 @@ from hypothesis import strategies as st
 from tests.builders import bars_df, posts_df
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.returns import returns_since_mention
-from tickerwake.plans.jobs import deduplicated_timeline
 
 DAY0 = dt.date(2021, 1, 4)
 TICKERS = ["AAA", "BBB", "CCC"]
@@ -93,7 +92,7 @@ def test_returns_match_plain_rule(spark, posts, bars):
     bar_rows = [
         (t, dt.datetime.combine(DAY0 + dt.timedelta(days=d), dt.time()), o, h, lo, c) for t, d, o, h, lo, c in bars
     ]
-    got_df = returns_since_mention(first_mentions(deduplicated_timeline(posts_df(spark, rows))), bars_df(spark, bar_rows))
+    got_df = returns_since_mention(first_mentions(posts_df(spark, rows)), bars_df(spark, bar_rows))
     got = {(r.author, r.ticker): (r.first_mention_date, r.high_delta, r.low_delta, r.close_delta, r.open_delta) for r in got_df.collect()}
     want = expected_returns([canonical[p[0]] for p in posts], bars)
     assert set(got) == set(want)
