@@ -22,9 +22,6 @@ from tickerwake.llm.queries import (
 )
 from tickerwake.session import new_work_dir
 
-# Of any text in a learned language the cosine is far above this.
-LEAST_LANGUAGE_COSINE = 0.1
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score at least as high as ``LEAST_QUALITY``."""
@@ -33,9 +30,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have letters and resemble one of the languages."""
+    """Documents with a language, which are those that have letters.
+
+    The score decides nothing: a short text in a known language may resemble its
+    prototype as little as a long one in an unknown language does.
+    """
     found = language_id.language(F.col("text"), language_prototypes(docs))
-    return docs.where(found["score"] >= LEAST_LANGUAGE_COSINE)
+    return docs.where(found["lang"] != language_id.UNDETERMINED)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,13 @@ def test_taken_words_keep_their_white_space(spark):
     assert got == ["b\nc ", " a  b\nc d ", "a c"]
 
 
+def test_short_texts_keep_their_language(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
+    short = [(10**6 + i, text, "fr", "src0", None) for i, text in enumerate(["Êai ierenê, pas é.", "A.", "?!", "12", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, documents.unionByName(spark.createDataFrame(short, documents.schema)), sf001)
+    assert {row.doc_id for row in kept.where("doc_id >= 1000000").collect()} == {10**6, 10**6 + 1}
+
+
 def test_stages_work_on_what_is_left(spark, sf001, tmp_path):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").limit(300)
     text = "some odd words that stay as they are in this text"
