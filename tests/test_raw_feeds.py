@@ -24,7 +24,7 @@ def test_posts_of_usable_pages_only(spark):
         (1, EARLY, json.dumps([post, {"text": "no id"}, {"id": 2}])), (2, LATE, json.dumps([post, newer])), (3, EARLY, "[]"),
         (4, LATE, json.dumps(post)), (5, LATE, json.dumps([{"id": 9}, post])[:-3]), (6, LATE, "<html>"), (7, LATE, ""), (8, LATE, None),
         (9, LATE, json.dumps([{"id": 9}]) + " x"), (10, LATE, "null"),
-    ]
+    ]
     pages = spark.createDataFrame([(i, "ann", None, at, body) for i, at, body in bodies], TIMELINE_PAGES)
     quarantine = job_table(spark, "page_quarantine")
     got = timeline_pages_job(pages, job_table(spark, "page_posts"), quarantine)

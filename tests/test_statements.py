@@ -77,6 +77,8 @@ CASES = [
     (tq.unpriced_reasons, tq.UNPRICED_REASONS_SQL),
     (tq.traded_value_weighted_returns, tq.TRADED_VALUE_WEIGHTED_RETURNS_SQL),
     (tq.recover_lost_claims, tq.RECOVER_LOST_CLAIMS_SQL),
+    (tq.author_sector_returns, tq.AUTHOR_SECTOR_RETURNS_SQL),
+    (tq.author_paper_portfolio, tq.AUTHOR_PAPER_PORTFOLIO_SQL),
 ]
 
 

@@ -25,5 +25,5 @@ def newest_page_posts(parsed: DataFrame) -> DataFrame:
     rows = posts.where("post.id is not null").select(
         F.col("post.id").alias("id"), "author", "post.created_at", "post.text", F.col("post.retweet_count").alias("repost_count"),
         "post.favorite_count", "post.entities", "fetched_at", "page_id", "pos",
-    )
+    )
     return latest_per_key(rows, ["id"], [F.desc("fetched_at"), F.desc("page_id"), F.desc("pos")]).drop("page_id", "pos")

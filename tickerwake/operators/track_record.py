@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerwake.functions.prices import relative_change
 from tickerwake.functions.times import utc_date, utc_midnight
+from tickerwake.operators.bars import daily_extremes
 from tickerwake.operators.queue import BUSY, READY
 from tickerwake.operators.returns import MENTION_KEYS, bars_from_day
 
@@ -59,6 +61,61 @@ def traded_value_weighted_returns(mentions: DataFrame, returns: DataFrame, bars:
     )
 
 
+def sector_returns(returns: DataFrame, bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per author and sector, the mean close return beside that of the whole sector from the same days.
+
+    A sector's return from a day is the mean over all its listed tickers, mentioned
+    or not.  It is looked up once per ticker and distinct mention day of the sector,
+    so the work is bounded by tickers times calendar days, however many authors
+    there are.  Tickers without a sector form a group without peers.
+    """
+    sectors = listings.select("ticker", "sector")
+    scored = returns.where("close_delta is not null").join(sectors, "ticker", "left")
+    days = scored.select("sector", "first_mention_date").dropna().distinct()
+    lookups = bars_from_day(bars, days.join(sectors, "sector"))
+    change = relative_change(F.col("latest.prices.close"), F.col("base.prices.close"))
+    moves = lookups.select("ticker", "first_mention_date", change.alias("move")).join(sectors, "ticker")
+    peers = moves.groupBy("sector", "first_mention_date").agg(F.avg("move").alias("peer_delta"))
+    return scored.join(peers, ["sector", "first_mention_date"], "left").groupBy("author", "sector").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg("close_delta").alias("mean_close_delta"),
+        F.avg("peer_delta").alias("mean_peer_delta"),
+    )
+
+
+def closes_on_all_days(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """``ticker, bar_ts, close``: each ticker's last known close at every time of ``days`` since its first one.
+
+    ``days`` holds the distinct ``bar_ts`` of all tickers.  Each close is repeated
+    up to the day before the ticker's next one, found by numbering the days.
+    """
+    in_order = F.row_number().over(Window.orderBy("bar_ts"))  # a row per trading day
+    numbered = days.select("bar_ts", in_order.alias("n"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last"))
+    closes = daily_extremes(bars.where("close is not null")).select("ticker", "bar_ts", F.col("hi.close").alias("close"))
+    following = F.lead("n").over(Window.partitionBy("ticker").orderBy("n"))
+    until = closes.join(numbered, "bar_ts").withColumn("until", F.coalesce(following - 1, "last"))
+    held = until.select("ticker", "close", F.explode(F.sequence("n", F.col("until").cast("int"))).alias("n"))
+    return held.join(numbered, "n").select("ticker", "bar_ts", "close")
+
+
+def paper_portfolio(mentions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per author and trading day, the worth of equal stakes bought at the close of each mention's base bar.
+
+    ``value`` is the mean worth of the stakes held by then, 1 being the price
+    paid.  Mentions without a base bar, or whose base close is null or 0, buy
+    nothing, and stakes are never sold.
+    """
+    bought = bars_from_day(bars, mentions).select(
+        "ticker", "first_mention_date", F.col("base.bar_ts").alias("since"), F.col("base.prices.close").alias("paid")
+    )
+    stakes = mentions.join(bought.where("paid <> 0"), ["ticker", "first_mention_date"]).select("author", "ticker", "since", "paid")
+    traded = bars.join(mentions.select("ticker").distinct(), "ticker", "left_semi")
+    closes = closes_on_all_days(traded, bars.select("bar_ts").distinct())
+    held = stakes.join(closes, (stakes["ticker"] == closes["ticker"]) & (closes["bar_ts"] >= stakes["since"]))
+    worth = F.col("close") / F.col("paid")
+    return held.groupBy("author", "bar_ts").agg(F.count(F.lit(1)).alias("n_positions"), F.avg(worth).alias("value"))
+
+
 def recover_lost_claims(queue: DataFrame, stored: DataFrame, bars: DataFrame) -> DataFrame:
     """The queue with claimed rows that could have been priced but never were put back to ready.
 

@@ -39,6 +39,27 @@ SELECT r.author, count(*) AS n_scored, count(weight) AS n_weighted,
   sum(weight * close_delta) / sum(weight) AS weighted_close_delta
 FROM returns r LEFT JOIN w ON w.author = r.author AND w.ticker = r.ticker WHERE close_delta IS NOT NULL GROUP BY r.author"""
 
+AUTHOR_SECTOR_RETURNS_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')},
+scored AS (SELECT r.*, l.sector FROM returns r LEFT JOIN ticker_listings l ON l.ticker = r.ticker WHERE close_delta IS NOT NULL),
+peers AS (
+  WITH peer_days AS (
+    SELECT DISTINCT l.sector AS author, l.ticker, s.first_mention_date FROM scored s JOIN ticker_listings l ON l.sector = s.sector),
+  {returns_from('peer_days')}
+  SELECT author AS sector, first_mention_date, avg(close_delta) AS peer_delta FROM returns GROUP BY ALL)
+SELECT author, s.sector, count(*) AS n_scored, avg(close_delta) AS mean_close_delta, avg(peer_delta) AS mean_peer_delta
+FROM scored s LEFT JOIN peers p ON p.sector = s.sector AND p.first_mention_date = s.first_mention_date GROUP BY author, s.sector"""
+
+AUTHOR_PAPER_PORTFOLIO_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')},
+stakes AS (SELECT author, ticker, bar_ts AS since, close AS paid FROM ranked WHERE rf = 1 AND close <> 0),
+closes AS (
+  SELECT ticker, bar_ts, close FROM bars WHERE close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, bar_ts
+    ORDER BY open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC) = 1),
+held AS (
+  SELECT author, ticker, paid, t.bar_ts FROM stakes JOIN (SELECT DISTINCT bar_ts FROM bars) t ON t.bar_ts >= since)
+SELECT author, h.bar_ts, count(*) AS n_positions, avg(close / paid) AS value
+FROM held h ASOF JOIN closes c ON c.ticker = h.ticker AND h.bar_ts >= c.bar_ts GROUP BY author, h.bar_ts"""
+
 RECOVER_LOST_CLAIMS_SQL = """WITH judged AS (
   SELECT *, CASE WHEN status = 'busy' THEN
     CASE WHEN EXISTS (SELECT 1 FROM stored_returns s WHERE s.author = q.author AND s.ticker = q.ticker) THEN 'done'
@@ -69,6 +90,18 @@ def traded_value_weighted_returns(spark: SparkSession, data_dir: str) -> DataFra
     return tr.traded_value_weighted_returns(mentions, returns, bars, read_landed(spark, data_dir, "bar_volumes"))
 
 
+def author_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an account picks well within a sector, or only picks sectors that rise."""
+    bars = inputs.bars(spark, data_dir)
+    returns = returns_since_mention(first_mentions(inputs.posts(spark, data_dir)), bars)
+    return tr.sector_returns(returns, bars, read_landed(spark, data_dir, "ticker_listings"))
+
+
+def author_paper_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following an account's first mentions with equal stakes would have been worth on every trading day."""
+    return tr.paper_portfolio(first_mentions(inputs.posts(spark, data_dir)), inputs.bars(spark, data_dir))
+
+
 def recover_lost_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the queue with lost claims ready again."""
     queue, stored = inputs.queue(spark, data_dir), inputs.stored_returns(spark, data_dir)
