@@ -73,7 +73,7 @@ def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     assert got == [
         (0, whole("No key")), (1, "First story"), (2, "Second story"), (2, "Second story"), (3, "Second story"),
         (4, whole("Alone on its host")), (5, "copy"), (6, "copy"), (7, "quoted"), (8, "quoted"), (9, whole("No address")), (10, ""),
-    ]
+    ]
 
 
 def test_no_pages_give_no_texts(spark):

@@ -49,7 +49,7 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
     opened = {
         LETTERS: MORE_LETTERS, NUMBERS: MORE_NUMBERS, SYMBOLS: MORE_SYMBOLS, SHORT: ONE_CHARACTER, LONG: TWO_CHARACTERS,
         GLUE: ANY_RUN, ALONE: NOTHING, BLANKS: MORE_BLANKS, END: NOTHING,
-    }
+    }
     runs = {LETTERS: MORE_LETTERS, NUMBERS: MORE_NUMBERS, SYMBOLS: MORE_SYMBOLS, SHORT: MORE_SYMBOLS, LONG: MORE_SYMBOLS}
     goes_on = {(run, character): run for character, run in runs.items()}
     goes_on |= {(ANY_RUN, character): run for character, run in runs.items()}

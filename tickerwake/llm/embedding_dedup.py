@@ -59,7 +59,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         .join(counts, "id", "left")
         .join(joined.withColumnRenamed("node", "id"), "id", "left")
         .select("id", F.coalesce("partners", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    )
+    )
 
 
 def _linked(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:

@@ -77,4 +77,4 @@ def find_licences(documents: DataFrame, templates: DataFrame, threshold: float =
     return (
         scored.groupBy("key", "passage").agg(F.min(best).alias("best"))
         .select("key", F.col("best.licence").alias("licence"), (-F.col("best.less")).alias("similarity"), "passage")
-    )
+    )
