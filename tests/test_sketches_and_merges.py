@@ -148,7 +148,7 @@ def test_duplicated_and_shuffled_posts_change_nothing(spark, sf001):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_merge_into_bucketed_table(spark, data_root, folder):
+def test_merge_into_results_table(spark, data_root, folder):
     from tickerwake.plans.jobs import create_results_table, merge_results_job
 
     data_dir = os.path.join(data_root, folder)
@@ -162,8 +162,9 @@ def test_merge_into_bucketed_table(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert_into_bucketed_queue(spark, data_root, folder):
+def test_upsert_into_queue_table(spark, data_root, folder):
     from tickerwake.plans.jobs import create_queue_table, upsert_queue_job
+    from tickerwake.sources.sinks import compact
 
     data_dir = os.path.join(data_root, folder)
     table = f"{job_database(spark)}.test_queue"
@@ -171,6 +172,9 @@ def test_upsert_into_bucketed_queue(spark, data_root, folder):
     new = first_mentions(inputs.posts(spark, data_dir))
     merged = upsert_queue_job(new, F.lit(RUN_TIME), table)
     assert_same_rows(spark_rows(merged), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))
+    compact(spark, table)
+    assert_same_rows(spark_rows(spark.table(table)), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))
+    assert_same_rows(spark_rows(merged), duckdb_rows(UPSERT_QUEUE_SQL, data_dir))  # the earlier frame stays readable
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

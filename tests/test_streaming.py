@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 from tickerwake.plans import inputs
@@ -119,14 +118,12 @@ def test_incremental_returns_restart(spark, data_root, tables, folder):
     assert_same_rows(spark_rows(got), duckdb_rows(sq.INCREMENTAL_RETURNS_SQL, data_dir))
 
 
-def test_timeline_ingest_stream_by_id_range(spark, data_root, tables):
-    data_dir = os.path.join(data_root, "sf0.01")
-    table = tables("posts_ranged")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tables_compacted_after_every_batch(spark, data_root, tables, folder, monkeypatch):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", 1)
+    data_dir = os.path.join(data_root, folder)
+    table = tables("posts_compacted")
     sj.create_posts_table(spark, table)
-    # Ids grow with time here, so ranges of ids group recent posts together.
-    by_range = F.floor(F.col("id") / F.lit(10**16))
-    _two_runs(
-        spark, lambda s, c: sj.start_timeline_ingest(s, table, c, bucket=by_range), "timeline_posts", TIMELINE_POSTS,
-        data_dir,
-    )
+    _two_runs(spark, lambda s, c: sj.start_timeline_ingest(s, table, c), "timeline_posts", TIMELINE_POSTS, data_dir)
     assert_same_rows(spark_rows(sj.clean_posts_view(spark.table(table))), duckdb_rows(TIMELINE_INGEST_SQL, data_dir))
+    assert spark.table(f"{table}_changes").count() == spark.table(table).count()

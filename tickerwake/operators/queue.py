@@ -121,19 +121,10 @@ def pending_mentions(queue: DataFrame) -> DataFrame:
     return ready.select("author", "ticker", "first_mention_date").distinct()
 
 
-def merge_queue_rows(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """One row per ``(author, ticker)``: earliest non-null date, ``busy`` if any row is busy,
-    else ``ready``, earliest ``queued_at``.  Idempotent, so it can re-merge merged rows."""
-    keys = ["author", "ticker"] + (extra_keys or [])
-    merged = rows.groupBy(*keys).agg(
-        F.min("first_mention_date").alias("first_mention_date"),
-        F.max((F.col("status") == BUSY).cast("int")).alias("_busy"),
-        F.min("queued_at").alias("queued_at"),
-    )
-    status = F.when(F.coalesce(F.col("_busy"), F.lit(0)) == 1, F.lit(BUSY)).otherwise(F.lit(READY))
-    return merged.select(*keys, "first_mention_date", status.alias("status"), "queued_at").select(
-        *QUEUE_COLUMNS, *(extra_keys or [])
-    )
+# The current row of a queued mention: earliest date and queueing time, busy once any of its rows is.
+CURRENT_QUEUE = f"""SELECT author, ticker, min(first_mention_date) AS first_mention_date,
+  CASE WHEN bool_or(status = '{BUSY}') THEN '{BUSY}' ELSE '{READY}' END AS status, min(queued_at) AS queued_at
+FROM {{changes}} GROUP BY author, ticker"""
 
 
 def new_queue_rows(new: DataFrame, run_time: Column) -> DataFrame:

@@ -19,12 +19,13 @@ def _greatest_first(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
+# Of several results of a key, the one with the greatest of these is current.
+NEWEST_RESULT = ["computed_at", "first_mention_date", *DELTA_COLUMNS]
+
+
 def latest_results(rows: DataFrame) -> DataFrame:
     """One row per ``(author, ticker)``, all columns kept: the latest written, ties by greatest values."""
-    order = [_greatest_first("computed_at"), _greatest_first("first_mention_date")] + [
-        _greatest_first(d) for d in DELTA_COLUMNS
-    ]
-    return latest_per_key(rows, KEYS, order)
+    return latest_per_key(rows, KEYS, [_greatest_first(name) for name in NEWEST_RESULT])
 
 
 def current_results(stored: DataFrame) -> DataFrame:

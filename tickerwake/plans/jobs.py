@@ -16,28 +16,26 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tickerwake.functions.symbols import clean_ticker
 from tickerwake.operators.mentions import first_mentions
-from tickerwake.operators.ordering import latest_per_key
 from tickerwake.operators.pages import newest_page_posts, with_page_posts
 from tickerwake.operators.posts import clean_posts, latest_posts
-from tickerwake.operators.queue import claim, merge_queue_rows, new_queue_rows
+from tickerwake.operators.queue import CURRENT_QUEUE, claim, new_queue_rows
 from tickerwake.operators.quotes import candle_rows, with_parsed_body
-from tickerwake.operators.results import conform_to_width, latest_results, numbered_report, report_rows, with_run_time
+from tickerwake.operators.results import NEWEST_RESULT, conform_to_width, numbered_report, report_rows, with_run_time
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, PRICE_COLUMNS, QUOTE_RESPONSES, RESULTS, STORED_RETURNS
 from tickerwake.session import job_database, use_utc
 from tickerwake.sources.sinks import (
-    BUCKET,
     append_table,
     create_keyed_table,
+    newest_rows,
     overwrite_table,
     publish_report,
     publish_version,
     reset_table,
-    upsert_keyed,
+    upsert,
 )
 
 RESULT_KEYS = ["author", "ticker"]
-QUEUE_KEYS = ["author", "ticker"]
 
 
 @dataclass(frozen=True)
@@ -131,36 +129,29 @@ def append_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
 
 
 def create_results_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
-    """Create the key-bucketed results table, loaded with the current row of each stored key."""
-    create_keyed_table(spark, table, STORED_RETURNS)
-    if stored is not None:
-        upsert_keyed(stored, table, RESULT_KEYS, latest_results)
-    return spark.table(table)
+    """Create the results table keyed by ``(author, ticker)``, holding the current row of each stored key."""
+    created = create_keyed_table(spark, table, STORED_RETURNS, newest_rows(STORED_RETURNS, RESULT_KEYS, NEWEST_RESULT))
+    return created if stored is None else upsert(stored, table)
 
 
 def merge_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
-    """Upsert fresh results into the key-bucketed results table by ``(author, ticker)``.
+    """Upsert fresh results into the results table by ``(author, ticker)``.
 
-    Fresh rows carry ``run_time`` as ``computed_at``, later than any stored row, so
-    keeping the latest row per key lets them replace stored ones; only the key
-    buckets the fresh rows touch are rewritten.
+    Fresh rows carry ``run_time`` as ``computed_at``, later than any stored row, and
+    the latest row of a key is its current one.
     """
-    upsert_keyed(with_run_time(fresh, run_time), table, RESULT_KEYS, latest_results)
-    return fresh.sparkSession.table(table).drop(BUCKET)
+    return upsert(with_run_time(fresh, run_time), table)
 
 
 def create_queue_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
-    """Create the key-bucketed queue table, loaded with one merged row per stored key."""
-    create_keyed_table(spark, table, MENTION_QUEUE)
-    if stored is not None:
-        upsert_keyed(stored, table, QUEUE_KEYS, lambda rows: merge_queue_rows(rows, [BUCKET]))
-    return spark.table(table)
+    """Create the queue table keyed by ``(author, ticker)``, holding one merged row per stored key."""
+    created = create_keyed_table(spark, table, MENTION_QUEUE, CURRENT_QUEUE)
+    return created if stored is None else upsert(stored, table)
 
 
 def upsert_queue_job(new: DataFrame, run_time, table: str) -> DataFrame:
     """Merge fresh first mentions into the queue table without resetting claimed rows."""
-    upsert_keyed(new_queue_rows(new, run_time), table, QUEUE_KEYS, lambda rows: merge_queue_rows(rows, [BUCKET]))
-    return new.sparkSession.table(table).drop(BUCKET)
+    return upsert(new_queue_rows(new, run_time), table)
 
 
 def claim_job(spark: SparkSession, live: str, size: int) -> DataFrame:
@@ -223,14 +214,9 @@ BAR_KEYS = ["ticker", "bar_ts"]
 
 
 def create_bar_tables(spark: SparkSession, bars: str, quarantine: str) -> None:
-    """Create the key-bucketed bar table and the response quarantine."""
-    create_keyed_table(spark, bars, BAR_TABLE)
-    create_keyed_table(spark, quarantine, QUOTE_QUARANTINE)
-
-
-def _newest_candle(rows: DataFrame) -> DataFrame:
-    order = [F.col("fetched_at").desc(), F.col("request_id").desc(), F.col("pos").desc()]
-    return latest_per_key(rows, BAR_KEYS, order)
+    """Create the bar table, keyed by ticker and time, and the response quarantine."""
+    create_keyed_table(spark, bars, BAR_TABLE, newest_rows(BAR_TABLE, BAR_KEYS, ["fetched_at", "request_id", "pos"]))
+    create_keyed_table(spark, quarantine, QUOTE_QUARANTINE, newest_rows(QUOTE_QUARANTINE, ["request_id"], ["fetched_at"]))
 
 
 def upsert_responses(responses: DataFrame, bars: str, quarantine: str) -> None:
@@ -242,10 +228,10 @@ def upsert_responses(responses: DataFrame, bars: str, quarantine: str) -> None:
     """
     parsed = with_parsed_body(responses).persist(StorageLevel.MEMORY_AND_DISK)
     bad = parsed.where(F.col("outcome") != "ok").select(*QUOTE_RESPONSES.fieldNames(), "outcome")
-    upsert_keyed(bad, quarantine, ["request_id"], lambda rows: rows.dropDuplicates(["request_id"]))
+    upsert(bad, quarantine)
     candles = candle_rows(parsed).where(F.col("bar_ts").isNotNull())
     candles = candles.withColumn("ticker", clean_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
-    upsert_keyed(candles.withColumn("pos", F.col("pos").cast("long")), bars, BAR_KEYS, _newest_candle)
+    upsert(candles.withColumn("pos", F.col("pos").cast("long")), bars)
     parsed.unpersist()
 
 

@@ -11,7 +11,6 @@ import functools
 import uuid
 from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,6 +54,10 @@ REPORT_OPTIONS = {
 }
 
 
+# Property of a view that names the table it shows.
+VERSION_PROPERTY = "tickerwake.version"
+
+
 def publish_version(rows: DataFrame, view: str, source: str = "parquet", options: dict | None = None) -> DataFrame:
     """Write ``rows`` to a table of their own, then point ``view`` at it; return the view's rows.
 
@@ -69,10 +72,15 @@ def publish_version(rows: DataFrame, view: str, source: str = "parquet", options
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {written}")  # this run's own table
         raise
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {written}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{written}') AS SELECT * FROM {written}")
     return spark.table(view)
 
 
+def latest_version(spark: SparkSession, view: str) -> str:
+    """The name of the table that a view of ``publish_version`` shows."""
+    return spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION_PROPERTY}')").first()["value"]
+
+
 def publish_report(rows: DataFrame, view: str) -> DataFrame:
     """Write ``rows`` as a CSV report with one header row and point ``view`` at it.
 
@@ -114,68 +122,43 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.write.insertInto(table, overwrite=True)
 
 
-BUCKET = "_bucket"
-# Table property recording a keyed table's bucket count, fixed when the table is created.
-BUCKETS_PROPERTY = "tickerwake.key_buckets"
+def newest_rows(schema: StructType, keys: list[str], order: list[str]) -> str:
+    """SQL for the current state of a keyed table: of each key, the row with the greatest ``order`` columns, nulls lowest."""
+    columns, by_key = ", ".join(schema.fieldNames()), ", ".join(keys)
+    greatest = ", ".join(f"{name} DESC NULLS LAST" for name in order)
+    placed = f"SELECT *, row_number() OVER (PARTITION BY {by_key} ORDER BY {greatest}) AS place FROM {{changes}}"
+    return f"SELECT {columns} FROM ({placed}) WHERE place = 1"
 
 
-def keyed_bucket(keys: list[str], buckets: int) -> F.Column:
-    """The bucket of a key: a stable hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def create_keyed_table(spark: SparkSession, table: str, schema: StructType, current: str) -> DataFrame:
+    """Create an empty keyed table: a log of changes, and ``table``, a view of what they amount to.
 
-
-def create_keyed_table(spark: SparkSession, table: str, schema: StructType, buckets: int | None = None) -> DataFrame:
-    """Create an empty table partitioned by key bucket, replacing any table of that name.
-
-    The bucket count defaults to the session's shuffle partition count and is
-    stored with the table, so later writers hash keys the same way whatever
-    their own settings.
+    ``current`` is a query over ``{changes}`` that folds all rows of a key into
+    one.  Folding twice must give the same as folding once, so that a change may
+    be appended again after a failure and the log may be compacted at any time.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    empty = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0).cast("int"))
-    empty.write.format("parquet").partitionBy(BUCKET).saveAsTable(table)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+    publish_version(spark.createDataFrame([], schema), _changes(table))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {current.format(changes=_changes(table))}")
     return spark.table(table)
 
 
-def key_buckets(spark: SparkSession, table: str) -> int:
-    """The bucket count a keyed table was created with."""
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").collect()
-    return int(rows[0]["value"])
+def upsert(updates: DataFrame, table: str) -> DataFrame:
+    """Merge ``updates`` into a keyed table by appending them to its changes; return the table's current rows.
 
+    Stored rows are neither read nor rewritten, so the cost is that of the updates.
+    """
+    spark = updates.sparkSession
+    append_table(updates, latest_version(spark, _changes(table)))
+    return spark.table(table)
 
-def upsert_keyed(updates: DataFrame, table: str, keys: list[str], resolve, bucket: F.Column | None = None) -> None:
-    """Merge ``updates`` into a key-bucketed table, rewriting only the touched buckets.
 
-    ``resolve`` turns the stored and new rows of the touched buckets (one
-    DataFrame, ``_bucket`` included) into the rows to keep; it must be
-    idempotent, so replaying a micro-batch after a failure changes nothing.
-    The merged rows are checkpointed before the write because they are read
-    from the table being rewritten.  The touched-bucket list has at most one
-    row per bucket, a bound that makes its broadcast safe.
+def compact(spark: SparkSession, table: str) -> None:
+    """Replace the changes of a keyed table by its current rows, so that reading it folds less.
 
-    ``bucket`` replaces the key hash when a key part is time-like (a day), so a
-    batch of recent rows rewrites only recent partitions; it must depend on the
-    key alone, so every version of a key lands in the same partition.
+    Nothing else may write to the table meanwhile.
     """
-    spark = updates.sparkSession
-    if bucket is None:
-        bucket = keyed_bucket(keys, key_buckets(spark, table))
-    stored = spark.table(table)
-    columns = stored.columns
-    if stored.isEmpty():
-        first = updates.withColumn(BUCKET, bucket.cast("int")).select(*columns)
-        overwrite_partitions(resolve(first).select(*columns).hint("rebalance", BUCKET), table)
-        return
-    # The updates feed both the touched-bucket list and the merge; keep them so
-    # they are computed once (their lineage stays available for recovery).
-    new = updates.withColumn(BUCKET, bucket.cast("int")).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    touched = new.select(BUCKET).distinct()
-    old = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*columns)
-    merged = resolve(old.unionByName(new)).select(*columns)
-    # Small buckets share a writing task and large ones are split over several; the
-    # checkpoint cuts the read of the table being rewritten out of the plan.
-    merged = merged.hint("rebalance", BUCKET).checkpoint(eager=True)
-    new.unpersist()
-    overwrite_partitions(merged, table)
+    publish_version(spark.table(table), _changes(table))
+
+
+def _changes(table: str) -> str:
+    return f"{table}_changes"

@@ -10,12 +10,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tickerwake.functions.symbols import clean_tickers
 from tickerwake.functions.times import parse_post_time, utc_date
 from tickerwake.operators.mentions import post_tickers
-from tickerwake.operators.ordering import latest_per_key
 from tickerwake.plans.jobs import create_bar_tables, upsert_responses  # create_bar_tables is part of this module's API
 from tickerwake.operators.queue import pending_mentions
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.schemas import FIRST_MENTIONS, PRICE_BARS, RESULTS, TIMELINE_POSTS
-from tickerwake.sources.sinks import BUCKET, create_keyed_table, overwrite_partitions, upsert_keyed
+from tickerwake.sources.sinks import compact, create_keyed_table, newest_rows, overwrite_partitions, upsert
+
+# Keyed tables are compacted after so many batches.
+COMPACT_EVERY = 100
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -26,25 +28,33 @@ def landed_stream(spark: SparkSession, folder: str, name: str, schema: StructTyp
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, drain: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handle, checkpoint: str, drain: bool = True, keyed: tuple[str, ...] = ()) -> StreamingQuery:
+    """Start the stream; the ``keyed`` tables that it alone writes are compacted now and then.
+
+    Batches run in a session of their own, so the starting one is told of new files.
+    """
+
+    def handle_and_compact(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            for table in keyed:
+                compact(batch.sparkSession, table)
+        for table in keyed:
+            stream.sparkSession.catalog.refreshTable(table)
+
+    writer = stream.writeStream.foreachBatch(handle_and_compact).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 # First mentions -------------------------------------------------------------
 
-FIRST_MENTION_KEYS = ["author", "ticker"]
-
-
-def _earliest_mention(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("author", "ticker", BUCKET).agg(
-        F.min("first_mention_date").alias("first_mention_date"), F.lit("ready").alias("status")
-    )
+EARLIEST_MENTIONS = """SELECT author, ticker, min(first_mention_date) AS first_mention_date, min(status) AS status
+FROM {changes} GROUP BY author, ticker"""
 
 
 def create_first_mention_table(spark: SparkSession, table: str) -> DataFrame:
-    return create_keyed_table(spark, table, FIRST_MENTIONS)
+    return create_keyed_table(spark, table, FIRST_MENTIONS, EARLIEST_MENTIONS)
 
 
 def start_first_mentions(posts: DataFrame, table: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
@@ -56,9 +66,9 @@ def start_first_mentions(posts: DataFrame, table: str, checkpoint: str, drain: b
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = post_tickers(batch).groupBy("author", "ticker").agg(F.min("ts").alias("ts"))
         updates = rows.select("author", "ticker", utc_date("ts").alias("first_mention_date"), F.lit("ready").alias("status"))
-        upsert_keyed(updates, table, FIRST_MENTION_KEYS, _earliest_mention)
+        upsert(updates, table)
 
-    return _run(posts, handle, checkpoint, drain)
+    return _run(posts, handle, checkpoint, drain, (table,))
 
 
 # Daily ticker mention counts -----------------------------------------------
@@ -82,8 +92,8 @@ DAILY_COUNTS = StructType(
 
 
 def create_daily_tables(spark: SparkSession, facts: str, counts: str) -> None:
-    create_keyed_table(spark, facts, DAILY_FACTS)
-    create_keyed_table(spark, counts, DAILY_COUNTS)
+    create_keyed_table(spark, facts, DAILY_FACTS, "SELECT DISTINCT ticker, day, id, author FROM {changes}")
+    create_keyed_table(spark, counts, DAILY_COUNTS, newest_rows(DAILY_COUNTS, ["ticker", "day"], ["n_posts", "n_authors"]))
 
 
 def start_daily_mentions(posts: DataFrame, facts: str, counts: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
@@ -91,60 +101,34 @@ def start_daily_mentions(posts: DataFrame, facts: str, counts: str, checkpoint:
 
     The facts table keeps each distinct (ticker, day, post, author) once; counts
     of the touched (ticker, day) keys are recomputed from it, so repeated
-    landings and replays count once.  Both tables are partitioned by week of
-    ``day``: rows land at most weeks late, so a batch rewrites only the recent
-    weeks it touches.
+    landings and replays count once.  Counts only grow, so the greatest is current.
     """
-    by_day = F.floor(F.unix_date(F.col("day")) / F.lit(7))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = post_tickers(batch).select("ticker", utc_date("ts").alias("day"), "id", "author").distinct()
-        upsert_keyed(new, facts, ["ticker", "day"], lambda rows: rows.distinct(), bucket=by_day)
-        touched = new.select("ticker", "day").distinct()
-        stored = spark.table(facts).join(touched, ["ticker", "day"], "left_semi")
+        stored = upsert(new, facts).join(new.select("ticker", "day").distinct(), ["ticker", "day"], "left_semi")
         recount = stored.groupBy("ticker", "day").agg(
             F.countDistinct("id").alias("n_posts"), F.countDistinct("author").alias("n_authors")
         )
-        upsert_keyed(
-            recount,
-            counts,
-            ["ticker", "day"],
-            lambda rows: latest_per_key(rows, ["ticker", "day"], [F.col("n_posts").desc(), F.col("n_authors").desc()]),
-            bucket=by_day,
-        )
+        upsert(recount, counts)
 
-    return _run(posts, handle, checkpoint, drain)
+    return _run(posts, handle, checkpoint, drain, (facts, counts))
 
 
 # Clean posts ------------------------------------------------------------------
 
 def create_posts_table(spark: SparkSession, table: str) -> DataFrame:
     schema = StructType(TIMELINE_POSTS.fields + [StructField("ts", PRICE_BARS["bar_ts"].dataType)])
-    return create_keyed_table(spark, table, schema)
-
+    return create_keyed_table(spark, table, schema, newest_rows(schema, ["id"], ["fetched_at"]))
 
-def _latest_landing(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["id"], [F.col("fetched_at").desc()])
 
-
-def start_timeline_ingest(
-    posts: DataFrame, table: str, checkpoint: str, drain: bool = True, bucket: F.Column | None = None
-) -> StreamingQuery:
-    """Keep the newest landing of every post id; ``ts`` null marks a quarantined row.
-
-    By default ids are hashed into the table's buckets, so a batch may touch most
-    of them.  Where ids are known to grow with time, pass an id-range ``bucket``
-    (for example ``F.floor(F.col("id") / width)``) so a batch of recent posts
-    rewrites only recent partitions; a re-fetch still finds its post, since the
-    bucket depends on the id alone.
-    """
+def start_timeline_ingest(posts: DataFrame, table: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
+    """Keep the newest landing of every post id; ``ts`` null marks a quarantined row."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("ts", parse_post_time("created_at"))
-        upsert_keyed(rows, table, ["id"], _latest_landing, bucket=bucket)
+        upsert(batch.withColumn("ts", parse_post_time("created_at")), table)
 
-    return _run(posts, handle, checkpoint, drain)
+    return _run(posts, handle, checkpoint, drain, (table,))
 
 
 def clean_posts_view(landed: DataFrame) -> DataFrame:
@@ -169,7 +153,7 @@ def start_quote_bars(responses: DataFrame, bars: str, quarantine: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_responses(batch, bars, quarantine)
 
-    return _run(responses, handle, checkpoint, drain)
+    return _run(responses, handle, checkpoint, drain, (bars, quarantine))
 
 
 # Incremental returns ------------------------------------------------------------
