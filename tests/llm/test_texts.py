@@ -154,7 +154,26 @@ def test_licence_notices_by_line_and_paragraph(spark):
     ]
     found = licences.find_licences(spark.createDataFrame(texts, "key long, text string"), licences.notice_templates(spark))
     got = sorted((row.key, row.licence, round(row.similarity, 2)) for row in found.collect())
-    assert got == [(1, "MIT", 1.0), (2, "GPL-3.0", 1.0)]
+    assert got == [(1, "MIT", 1.0), (2, "GPL-3.0", 1.0), (3, "MIT", 1.0)]
+
+
+def test_licence_notices_inside_longer_passages(spark):
+    # Made-up notices.
+    texts = [
+        (1, "Copyright 2021 Jane Doe. All rights reserved. Released under the MIT License."),
+        (2, "Released under the MIT License. Released under the MIT License."),
+        (3, "Before. One two three\n\nfour five İ six.\n\nSeven eight after"),
+        (4, "Some code, under the MIT\nLicense or not, " + "and so on " * 50 + "\nUnder the MIT License.\nMore"),
+        (5, "The MIT released a license under the sun"),
+    ]
+    templates = licences.notice_templates(spark).union(spark.createDataFrame([("L", "one two three\n\nfour five i\u0307 six\n\nseven eight")]))
+    found = licences.find_licences(spark.createDataFrame(texts, "key long, text string"), templates).collect()
+    assert sorted((row.key, row.licence, round(row.similarity, 2), row.passage) for row in found) == [
+        (1, "MIT", 1.0, "Released under the MIT License."),
+        (2, "MIT", 1.0, "Released under the MIT License."),
+        (3, "L", 1.0, "One two three\n\nfour five İ six.\n\nSeven eight"),
+        (4, "MIT", 0.86, "Under the MIT License."),
+    ]
 
 
 def test_size_bounds_lose_no_licence(spark):

@@ -1,13 +1,17 @@
-"""Licence notices in texts, by the Dice coefficient over word bigrams.
-
-Lines and paragraphs of a text are compared with notice templates.  Two sets of
-a and b bigrams have a coefficient of at most 2 * min(a, b) / (a + b), so each
-template only meets passages of about its own size: it is listed once for every
-admissible size, and passages are joined to that list by theirs.
+"""Licence notices in texts, by the Dice coefficient over distinct word bigrams.
+
+A text is one sequence of words.  Each template is compared with windows of its
+own length, wherever one of its bigrams occurs, and with whole lines and
+paragraphs, which may be shorter or longer.  Two sets of a and b bigrams have a
+coefficient of at most 2 * a / (a + b) if a is the smaller, so a similar passage
+has a certain share of a template's bigrams.  Texts that lack it are passed over,
+most of them because they have none of the few bigrams one of which must occur.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +36,7 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work."),
 ]
 
-
-_BROADCAST_ROWS = 50_000  # of templates, one for every size; with their bigrams some ten megabytes
+_WORD = r"[\p{L}\p{M}\p{N}]"
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -41,40 +44,117 @@ def notice_templates(spark: SparkSession) -> DataFrame:
 
 
 def normalised_words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Lower-case runs of letters, their marks and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_WORD}+"), F.lit(0))
 
 
-def _bigrams(words: Column) -> Column:
-    pairs = F.arrays_zip(F.slice(words, 1, F.size(words) - 1).alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
-    return F.array_distinct(F.transform(pairs, lambda pair: F.concat_ws(" ", pair["a"], pair["b"])))
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), then)[0]
 
 
-def find_licences(documents: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``key, licence, similarity, passage`` for rows ``key, text`` that hold a licence notice.
+def _bigrams(words: Column, pair: Callable[[Column, Column], Column] = lambda a, b: F.xxhash64(a, b)) -> Column:
+    """A number for each word and the next."""
+    return _let(words, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), pair))
+
 
-    A passage is a line, or a paragraph between blank lines.  Each passage gets
-    the most similar template at or above ``threshold``, the first by name of
-    equals; a passage that a text repeats is reported once.  A passage's size
-    counts repeated bigrams, and passages or templates of fewer than two words
-    match nothing.  A null or empty text has no passages.
+def _known(templates: DataFrame, threshold: float) -> DataFrame:
+    """One row: all ``templates``, and ``signs``, of which every text with a similar passage has one.
+
+    A passage lacks at most ``size - least`` bigrams of its template, so one more
+    than that are enough as signs.  The longest are taken, as they are rarest.
     """
     words = normalised_words(F.col("notice"))
-    known = templates.dropna().distinct().where(F.size(words) > 1).select("licence", _bigrams(words).alias("template"))
-    size = F.size("template")
-    sizes = F.sequence(F.ceil(size * threshold / (2 - threshold)).cast("int"), F.floor(size * (2 - threshold) / threshold).cast("int"))
-    by_size = known.withColumn("size", F.explode(sizes)).persist()
-    if by_size.count() <= _BROADCAST_ROWS:
-        by_size = F.broadcast(by_size)  # then passages meet the templates where they are read
-
-    passages = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
-    split = documents.select("key", F.explode(passages).alias("passage"))
-    sized = split.withColumn("words", normalised_words(F.col("passage"))).withColumn("size", F.size("words") - 1)
-    met = sized.join(by_size, "size").withColumn("bigrams", _bigrams(F.col("words")))
-    common = F.size(F.array_intersect("bigrams", "template"))
-    scored = met.withColumn("similarity", 2 * common / (F.col("size") + F.size("template"))).where(F.col("similarity") >= threshold)
-    best = F.struct((-F.col("similarity")).alias("less"), "licence")
-    return (
-        scored.groupBy("key", "passage").agg(F.min(best).alias("best"))
-        .select("key", F.col("best.licence").alias("licence"), (-F.col("best.less")).alias("similarity"), "passage")
+    pairs = F.array_distinct(_bigrams(words, lambda a, b: F.struct((-F.length(a) - F.length(b)).alias("less"), F.xxhash64(a, b).alias("pair"))))
+    sized = templates.dropna().distinct().where(F.size(words) > 1).select("licence", (F.size(words) - 1).alias("length"), F.array_sort(pairs).alias("pairs"))
+    least = F.ceil(F.size("pairs") * threshold / (2 - threshold)).cast("int")
+    each = sized.select("licence", "length", F.col("pairs.pair").alias("bigrams"), least.alias("least"))
+    signs = F.slice("bigrams", 1, F.size("bigrams") - F.col("least") + 1)
+    return each.agg(
+        F.array_sort(F.collect_list(F.struct("licence", "length", "bigrams", "least"))).alias("templates"),
+        F.array_distinct(F.flatten(F.collect_list(signs))).alias("signs"),
     )
+
+
+def _parts(tokens: Column, end: str) -> Column:
+    """``start, length`` in bigrams of the parts of a text whose last words are followed by ``end``."""
+    last = F.size(tokens) - 1
+    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | F.get(tokens, i).rlike(end))
+    return _let(ends, lambda e: F.transform(e, lambda at, i: _let(
+        F.when(i > 0, F.get(e, i - 1) + 1).otherwise(0), lambda start: F.struct(start.alias("start"), (at - start).alias("length"))
+    )))
+
+
+def _windows(bigrams: Column, template: Column) -> Column:
+    """``start, length`` of windows as long as the template that begin with a bigram of it, and of the last window.
+
+    Windows with too few bigrams of the template, counting repeated ones, are left out.
+    """
+    last = F.greatest(F.size(bigrams) - template["length"], F.lit(0))
+    met = F.filter(F.sequence(F.lit(0), F.size(bigrams) - 1), lambda i: F.array_contains(template["bigrams"], F.get(bigrams, i)))
+    dense = _let(met, lambda m: F.filter(m, lambda at, i: (at < last) & (F.get(m, i + template["least"] - 1) < at + template["length"])))
+    return F.transform(F.concat(dense, F.array(last)), lambda at: F.struct(at.alias("start"), template["length"].alias("length")))
+
+
+def _similar(bigrams: Column, passages: Column, template: Column, threshold: float) -> Column:
+    """The passages at or above ``threshold``, by how much they are, which counts more the larger they are."""
+
+    def scored(passage: Column) -> Column:
+        own = F.array_distinct(F.slice(bigrams, passage["start"] + 1, passage["length"]))
+        return _let(own, lambda o: _let(F.size(o) + F.size(template["bigrams"]), lambda both: _let(
+            2 * F.size(F.array_intersect(o, template["bigrams"])) / both,
+            lambda similarity: F.struct(
+                (both * (threshold - similarity)).alias("less"), (-similarity).alias("dissimilar"), template["licence"].alias("licence"),
+                passage["start"].alias("start"), F.least(passage["start"] + passage["length"], F.size(bigrams)).alias("end"),
+            ),
+        )))
+
+    return F.filter(F.transform(passages, scored), lambda found: -found["dissimilar"] >= threshold)
+
+
+def _apart(found: Column) -> Column:
+    """The best passages that have no word in common."""
+    none = F.filter(found, lambda _: F.lit(False))
+    meets = lambda one, other: (one["start"] <= other["end"]) & (other["start"] <= one["end"])
+    add = lambda kept, one: F.when(F.exists(kept, lambda other: meets(one, other)), kept).otherwise(F.concat(kept, F.array(one)))
+    return F.aggregate(F.array_sort(found), none, add)
+
+
+def _notices(text: Column, templates: Column, threshold: float) -> Column:
+    """``licence, similarity, passage`` of each notice in a text."""
+    tokens = F.regexp_extract_all(text, F.lit(f"{_WORD}+[^{_WORD[1:-1]}]*"), F.lit(0))
+
+    def passage(tokens: Column, one: Column) -> Column:
+        words = F.array_join(F.slice(tokens, one["start"] + 1, one["end"] - one["start"] + 1), "")
+        return F.regexp_extract(words, rf"(?s)^.*{_WORD}\S*", 0)
+
+    def among(bigrams: Column, near: Column) -> Column:
+        def found(tokens: Column) -> Column:
+            parts = F.filter(F.concat(_parts(tokens, r"\R"), _parts(tokens, r"\R\s*\R")), lambda part: part["length"] > 0)
+            similar = _let(F.array_distinct(parts), lambda p: F.flatten(F.transform(
+                near, lambda t: _similar(bigrams, F.array_union(_windows(bigrams, t), F.filter(p, lambda part: part["length"] >= t["least"])), t, threshold)
+            )))
+            return F.transform(_let(similar, _apart), lambda one: F.struct(
+                one["licence"].alias("licence"), (-one["dissimilar"]).alias("similarity"), passage(tokens, one).alias("passage")
+            ))
+
+        return F.when(F.size(near) > 0, _let(tokens, found))
+
+    enough = lambda bigrams: F.filter(templates, lambda t: F.size(F.array_intersect(t["bigrams"], bigrams)) >= t["least"])
+    return _let(_bigrams(normalised_words(text)), lambda bigrams: _let(enough(bigrams), lambda near: among(bigrams, near)))
+
+
+def find_licences(documents: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``key, licence, similarity, passage`` for rows ``key, text`` that hold a licence notice.
+
+    A passage is a run of as many words as the template has, wherever it begins,
+    or a line, or a paragraph between blank lines.  Of passages that overlap, the
+    one that exceeds ``threshold`` the most stays, weighted by size, so that a long
+    text goes before a notice it quotes; the first by name of equals.  A passage
+    that a text repeats is reported once.  Passages or templates of fewer than two
+    words match nothing.  A null or empty text has no passages.
+    """
+    known = F.broadcast(_known(templates, threshold))
+    signs = F.array_intersect(_bigrams(normalised_words(F.col("text"))), F.col("signs"))
+    met = documents.select("key", "text").join(known, F.size(signs) > 0)
+    return met.select("key", F.inline(_notices(F.col("text"), F.col("templates"), threshold))).distinct()
