@@ -185,3 +185,16 @@ def test_size_bounds_lose_no_licence(spark):
     pairs = lambda text: set(zip(text.split(), text.split()[1:], strict=False))
     own = pairs(" ".join(words[2:9]))
     assert got == {i for i, p in enumerate(passages) if pairs(p) and 2 * len(own & pairs(p)) / (len(own) + len(pairs(p))) >= 0.7}
+
+
+def test_passages_exactly_on_the_threshold_are_found(spark):
+    word = lambda size, i: f"t{size}w{i}"
+    notice = lambda size: [word(size, i) for i in range(size + 1)]
+    # Two thirds of a template's bigrams alone have a coefficient of 0.8.
+    cut = {size: " ".join(notice(size)[: size * 2 // 3 + 1]) for size in (3, 6, 9, 12, 15, 18)}
+    templates = spark.createDataFrame([(f"L{size}", " ".join(notice(size))) for size in cut], "licence string, notice string")
+    frame = spark.createDataFrame(list(cut.items()), "key long, text string")
+    found = licences.find_licences(frame, templates, 0.8).collect()
+    assert sorted((row.key, row.licence, row.similarity) for row in found) == [(size, f"L{size}", 0.8) for size in cut]
+    longer = spark.createDataFrame([(1, "It is released under the MIT License.")], "key long, text string")
+    assert [row.licence for row in licences.find_licences(longer, licences.notice_templates(spark), 0.8).collect()] == ["MIT"]

@@ -67,7 +67,8 @@ def _known(templates: DataFrame, threshold: float) -> DataFrame:
     words = normalised_words(F.col("notice"))
     pairs = F.array_distinct(_bigrams(words, lambda a, b: F.struct((-F.length(a) - F.length(b)).alias("less"), F.xxhash64(a, b).alias("pair"))))
     sized = templates.dropna().distinct().where(F.size(words) > 1).select("licence", (F.size(words) - 1).alias("length"), F.array_sort(pairs).alias("pairs"))
-    least = F.ceil(F.size("pairs") * threshold / (2 - threshold)).cast("int")
+    # The margin keeps rounding from excluding passages exactly on the threshold.
+    least = F.ceil(F.size("pairs") * threshold / (2 - threshold) - 1e-6).cast("int")
     each = sized.select("licence", "length", F.col("pairs.pair").alias("bigrams"), least.alias("least"))
     signs = F.slice("bigrams", 1, F.size("bigrams") - F.col("least") + 1)
     return each.agg(
