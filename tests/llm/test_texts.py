@@ -2,6 +2,7 @@
 
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -198,3 +199,15 @@ def test_passages_exactly_on_the_threshold_are_found(spark):
     assert sorted((row.key, row.licence, row.similarity) for row in found) == [(size, f"L{size}", 0.8) for size in cut]
     longer = spark.createDataFrame([(1, "It is released under the MIT License.")], "key long, text string")
     assert [row.licence for row in licences.find_licences(longer, licences.notice_templates(spark), 0.8).collect()] == ["MIT"]
+
+
+def test_whole_licences_and_file_headers_are_found(spark):
+    folder = Path(licences.__file__).with_name("licence_texts")
+    whole = {path.stem: path.read_text("utf-8") for path in folder.glob("*.txt")}
+    # Made-up files around the licences.
+    texts = [(name, f"Notes\n\nCopyright (c) 2020 Jane Doe\n\n{text}\n\nThe end of the file") for name, text in whole.items()]
+    short = "MIT License\n\nPermission is hereby granted, free of charge, " + whole["MIT"].split("free of charge,")[1]
+    headers = [(f"header {i} {name}", "# " + text.replace(". ", ".\n# ") + "\nimport os") for i, (name, text) in enumerate(licences.FILE_HEADERS)]
+    frame = spark.createDataFrame([*texts, ("plain MIT", short), *headers], "key string, text string")
+    found = licences.find_licences(frame, licences.notice_templates(spark)).collect()
+    assert sorted((row.key, row.licence) for row in found) == sorted((key, key.split()[-1]) for key, _ in [*texts, ("plain MIT", ""), *headers])

@@ -11,6 +11,8 @@ most of them because they have none of the few bigrams one of which must occur.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +38,53 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work."),
 ]
 
+# Notices that stand at the top of source files.
+FILE_HEADERS = [
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        'in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
+        "KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+]
+# The GNU licences share one header, in which the version, later versions and the address differ.
+_GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+_GNU_VERSIONS = ["either version {} of the License, or (at your option) any later version", "version {} of the License"]
+_GNU_ADDRESSES = [
+    "If not, see <https://www.gnu.org/licenses/>.",
+    "if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+]
+FILE_HEADERS += [
+    (
+        licence,
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free "
+        f"Software Foundation, {versions.format(version)}. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+        f"{name} for more details. You should have received a copy of the {name} along with this program. {address}",
+    )
+    for (licence, name, version), versions, address in product(_GNU, _GNU_VERSIONS, _GNU_ADDRESSES)
+]
+_TEXTS = Path(__file__).with_name("licence_texts")  # whole licences, each named by its SPDX name
+
 _WORD = r"[\p{L}\p{M}\p{N}]"
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "licence string, notice string")
+    """``licence, notice``: one-sentence notices, file headers and whole licences."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(_TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(NOTICES + FILE_HEADERS + texts, "licence string, notice string")
 
 
 def normalised_words(text: Column) -> Column:
