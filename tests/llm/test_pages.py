@@ -26,6 +26,11 @@ def lines(page: str | None) -> list[str]:
         ("<p>3 < 4 and 5 > 2</p><img alt='>'><a title=\"a > b\">link</a>", ["3 < 4 and 5 > 2", "link"]),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", ["one", "two", "a", "b"]),
         ("<p>unclosed <b>bold<p>next</div></p>", ["unclosed bold", "next"]),
+        ("<main class='has-sidebar'><p>x</p><div class='sidebar left'>y</div></main>", ["x"]),
+        ("<div id='page-with-header'><div class='site-header'>menu</div><p>x</p></div>", ["x"]),
+        ("<div class=widget>a<div class=ad>b</div><article class=notice>x<div class=comments><article>y</article></div></article></div>", ["a", "x"]),
+        ("<main><h1>T</h1><div class=widget><article>x</article></div><div class=ad>y</div></main>", ["T", "x"]),
+        ("<article>x</article><div class='related-posts'><article>teaser</article></div><nav><article>y</article></nav>", ["x"]),
         ("<p>" + "word " * 100_000, [("word " * 100_000).strip()]),
     ],
 )

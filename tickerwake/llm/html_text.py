@@ -31,13 +31,19 @@ LEFT_OUT = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title",
 }
-# Words in class, id or role that say the same of any other element.
+# Words in class, id or role that say the same of any other element, if the whole name consists of them and of words of place or shape.
 LEFT_OUT_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "search", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget",
 }
+PLACE_WORDS = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "column", "container", "desktop", "first", "form", "global",
+    "icon", "icons", "inline", "inner", "item", "items", "left", "links", "list", "main", "mobile", "outer", "overlay", "page", "panel", "posts",
+    "primary", "right", "second", "secondary", "section", "signup", "site", "slot", "sticky", "stories", "thread", "toggle", "top",
+    "unit", "wrap", "wrapper",
+}
 # Elements that start a new block of text; the rest runs on within one.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -46,7 +52,7 @@ BLOCKS = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title"}  # markup inside them is text
-ARTICLE = {"article", "main"}
+ARTICLE = {"main": 1, "article": 2}
 ENDS_PARAGRAPH = BLOCKS - {"body", "caption", "html", "tbody", "td", "tfoot", "th", "thead", "tr"}
 
 _MARKUP = re.compile(
@@ -61,21 +67,39 @@ def page_lines(page: str | None) -> list[tuple[bool, str]]:
     """The text blocks of a page in order, and whether each is part of a marked article.
 
     Character references are decoded and white space inside a block is one space.
+    Names leave out neither an article nor, if the page has no other, what it stands in.
     """
-    page = page or ""
-    lines: list[tuple[bool, str]] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, left out, in an article
+    lines, around = _parsed(page or "", set())
+    if around:
+        lines, _ = _parsed(page or "", around)
+    return [(marked > 0, text) for marked, text in lines]
+
+
+def _named_noise(attributes: str) -> bool:
+    names = " ".join(name.strip("\"'") for name in _NAMES.findall(attributes)).lower().split()
+    words = [set(re.findall(r"[^\W_]*[^\W\d_][^\W_]*", name)) for name in names]
+    return any(own <= LEFT_OUT_WORDS | PLACE_WORDS and not own.isdisjoint(LEFT_OUT_WORDS) for own in words)
+
+
+def _parsed(page: str, kept: set[int]) -> tuple[list[tuple[int, str]], set[int]]:
+    """The text blocks, and where the elements begin whose names hide the page's only article.
+
+    Blocks are marked 1 in ``main`` and 2 in ``article``.  Names of elements that begin at ``kept`` say nothing.
+    """
+    lines: list[tuple[int, str]] = []
+    open_tags: list[tuple[str, int, int, int]] = []  # name; left out by name 1, as such 2; marked; where it begins
+    hidden, around = 0, set()
     block: list[str] = []
     at = 0
 
-    def end_block(marked: bool) -> None:
+    def end_block(marked: int) -> None:
         if text := " ".join("".join(block).split()):
             lines.append((marked, text))
         block.clear()
 
     while at < len(page):
         found = _MARKUP.search(page, at)
-        left_out, marked = open_tags[-1][1:] if open_tags else (False, False)
+        left_out, marked = open_tags[-1][1:3] if open_tags else (0, 0)
         if not left_out:
             block.append(html.unescape(page[at : found.start() if found else len(page)]))
         if not found:
@@ -93,19 +117,24 @@ def page_lines(page: str | None) -> list[tuple[bool, str]]:
             continue
         if name in ENDS_PARAGRAPH:
             _close(open_tags, "p", ENDS_PARAGRAPH)
-            left_out, marked = open_tags[-1][1:] if open_tags else (False, False)
+            left_out, marked = open_tags[-1][1:3] if open_tags else (0, 0)
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not found[3].endswith("/"):
-            names = " ".join(_NAMES.findall(found[3])).lower() if found[3] else ""
-            noise = name in LEFT_OUT or (name not in ("html", "body") and not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", names)))
-            open_tags.append((name, left_out or noise, marked or name in ARTICLE))
-    end_block(open_tags[-1][2] if open_tags else False)
-    return lines
-
-
-def _close(open_tags: list[tuple[str, bool, bool]], name: str, within: set[str] = frozenset()) -> None:
+            mark = ARTICLE.get(name, 0)
+            if mark and left_out == 1 and marked < 2:
+                hidden = max(hidden, mark)
+                around.update(tag[3] for tag in open_tags)
+            # Within an article, another one may be a comment or a teaser.
+            nameless = name in ("html", "body", "main") or (mark and marked < 2) or found.start() in kept
+            noise = 2 if name in LEFT_OUT else int(not nameless and bool(found[3]) and _named_noise(found[3]))
+            open_tags.append((name, max(left_out, noise), max(marked, mark), found.start()))
+    end_block(open_tags[-1][2] if open_tags else 0)
+    return lines, around if hidden > max((marked for marked, _ in lines), default=0) else set()
+
+
+def _close(open_tags: list[tuple[str, int, int, int]], name: str, within: set[str] = frozenset()) -> None:
     """Close the innermost open ``name`` and what it holds, unless an element of ``within`` stands between."""
     for i in range(len(open_tags) - 1, -1, -1):
         if open_tags[i][0] == name:
