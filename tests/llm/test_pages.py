@@ -56,6 +56,19 @@ def test_common_lines_are_a_longest_common_subsequence():
         assert all(a[i] in rest for i in places)
 
 
+def test_long_pages_are_aligned_as_a_whole():
+    menu, footer = [1, 2, 3], [7, 8, 9]
+    long, short = [*menu, *range(100, 20_100), 5, *range(30_000, 31_000), *footer], [*menu, 50, 5, 51, *footer]
+    assert [long[i] for i in html_text._shared(long, short)] == [1, 2, 3, 5, 7, 8, 9]
+    assert [short[i] for i in html_text._shared(short, long)] == [1, 2, 3, 5, 7, 8, 9]
+    draw = random.Random(2)
+    for _ in range(300):
+        a, b = (draw.choices(range(4), k=draw.randrange(12)) for _ in range(2))
+        places = html_text._shared(a, b)
+        rest = iter(b)
+        assert places == sorted(set(places)) and len(places) == len(html_text.common_lines(a, b)) and all(a[i] in rest for i in places)
+
+
 def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     wrap = lambda text: f"<div>Home</div><div>{text}</div><div>All rights reserved</div>"
     pages = [

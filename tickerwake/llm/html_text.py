@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -59,7 +59,6 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>?""", re.DOTALL
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_LINES = 4096  # of a page that are aligned at once
 _BROADCAST_PAGES = 50_000  # with their line numbers a few megabytes
 
 
@@ -163,25 +162,42 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
 
 def _common_lengths(a: list[int], b: list[int]) -> np.ndarray:
     """The length of the longest common subsequence of ``a`` and each beginning of ``b``."""
-    places: Counter[int] = Counter()
+    places: dict[int, list[int]] = {line: [] for line in a}
     for i, line in enumerate(b):
-        places[line] |= 1 << i
+        if line in places:
+            places[line].append(i)
+    # Bits of all lines would take memory by the square of a page; fewer than 256 lines can be this frequent.
+    frequent = {line: _bits(own, len(b)) for line, own in places.items() if len(own) > max(1, len(b) // 256)}
     every = (1 << len(b)) - 1
     row = every
     for line in a:
-        both = row & places[line]
-        row = ((row + both) | (row - both)) & every
+        if places[line]:
+            both = row & (frequent.get(line) or _bits(places[line], len(b)))
+            row = ((row + both) | (row - both)) & every
     octets = np.frombuffer((every & ~row).to_bytes(len(b) // 8 + 1, "little"), np.uint8)
     return np.concatenate([[0], np.cumsum(np.unpackbits(octets, bitorder="little")[: len(b)], dtype=np.int64)])
 
 
+def _bits(places: list[int], size: int) -> int:
+    """A number with the bits at these places set."""
+    if len(places) == 1:
+        return 1 << places[0]
+    flags = np.zeros(size, np.uint8)
+    flags[places] = 1
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
 def _shared(own: list[int], other: list[int]) -> list[int]:
-    """Places of the lines of ``own`` that ``other`` has too; very long pages are aligned part by part."""
-    parts = range(0, len(own), _LINES)
-    return [at + i for at in parts for i in common_lines(own[at : at + _LINES], other[at : at + _LINES])]
+    """Places of the lines of ``own`` that ``other`` has too: the common beginning and end, and what aligns between them."""
+    start = _common_start(own, other)
+    end = _common_start(own[: start - 1 if start else None : -1], other[: start - 1 if start else None : -1])
+    theirs, mine = set(other[start : len(other) - end]), set(own[start : len(own) - end])
+    between = [i for i in range(start, len(own) - end) if own[i] in theirs]
+    common = common_lines([own[i] for i in between], [line for line in other[start : len(other) - end] if line in mine])
+    return [*range(start), *(between[i] for i in common), *range(len(own) - end, len(own))]
 
 
-def _common_start(a: str, b: str) -> int:
+def _common_start(a: Sequence, b: Sequence) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
@@ -199,7 +215,7 @@ def _deleted(path: pd.Series, lines: pd.Series, paths: pd.Series, neighbours: pd
         nearest = max(range(len(paths)), key=lambda i: _common_start(path, paths[i]), default=None)
         if nearest is None:
             return []
-        shared = _shared(list(lines), list(neighbours[nearest]))
+        shared = _shared(lines.tolist(), neighbours[nearest].tolist())
         return shared if len(shared) < len(lines) else []
 
     return pd.Series([deleted(*row) for row in zip(path, lines, paths, neighbours, strict=True)], dtype=object)
