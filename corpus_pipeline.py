@@ -7,7 +7,7 @@ target weights, and the mix is encoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerwake.llm import language_id, mixing, quality, simhash
@@ -39,25 +39,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(found["lang"] != language_id.UNDETERMINED)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key that documents share only if both id and text are equal; the id alone may be missing or repeated."""
+    return F.xxhash64(docs["doc_id"], docs["doc_id"].isNull(), docs["text"])
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of every group of near-duplicates, and documents without an id."""
-    prints = docs.select(F.col("doc_id").alias("key"), simhash.fingerprint(F.col("text"), SHINGLE).alias("fingerprint"))
+    """The document with the least id of every group of near-duplicates; one without an id only if none has one."""
+    prints = docs.select(row_key(docs).alias("key"), simhash.fingerprint(F.col("text"), SHINGLE).alias("fingerprint"))
     grouped = simhash.near_duplicates(prints, MOST_BITS)
-    kept = grouped.where("key = component").select(F.col("key").alias("doc_id")).distinct()
-    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    ids = docs.select(row_key(docs).alias("key"), "doc_id").join(grouped.select("key", "component").distinct(), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key"))
+    kept = ids.groupBy("component").agg(first.alias("first")).select("first.key")
+    return docs.join(kept, row_key(docs) == kept["key"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """What the mix takes of each document: one row for every pass that takes words of it.
 
-    A pass that takes all words has the whole text.  Documents without an id or
-    without words are not mixed.
+    A pass that takes all words has the whole text.  Documents without words are
+    not mixed.
     """
-    sized = docs.select(F.col("doc_id").alias("key"), "source", mixing.count_words(F.col("text")).alias("size"))
-    parts = mixing.mix_sources(sized.dropna(subset=["key"])).select("key", "size", F.explode("parts").alias("part"))
+    sized = docs.select(row_key(docs).alias("key"), "source", mixing.count_words(F.col("text")).alias("size"))
+    parts = mixing.mix_sources(sized).select("key", "size", F.explode("parts").alias("part"))
     passes = parts.groupBy("key", "size", "part.pass").agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    taken = docs.join(passes, docs["doc_id"] == passes["key"])
+    taken = docs.join(passes, row_key(docs) == passes["key"])
     text = mixing.take_words(docs["text"], passes["size"], passes["parts"])
     changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
     return taken.select([changed.get(name, docs[name]) for name in docs.columns])

@@ -86,3 +86,15 @@ def test_stages_work_on_what_is_left(spark, sf001, tmp_path):
     assert documents.count() > 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, before.limit(0), sf001).count() == 0
+
+
+def test_documents_with_missing_or_repeated_ids_are_mixed(spark, tmp_path):
+    # Made-up documents.
+    texts = {None: ["alpha beta gamma delta epsilon zeta", "one two three four five six"], 7: ["red green blue black white", "north south east west up"]}
+    rows = [(key, text, "en", "s", len(text)) for key, own in texts.items() for text in own]
+    frame = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, source string, n_chars long")
+    frame.write.parquet(f"{tmp_path}/all")
+    corpus_pipeline.keep_one_of_each(spark, spark.read.parquet(f"{tmp_path}/all"), "").write.parquet(f"{tmp_path}/kept")
+    kept = spark.read.parquet(f"{tmp_path}/kept")
+    assert sorted(row.text for row in kept.collect()) == sorted(row[1] for row in rows)
+    assert sorted(row.text for row in corpus_pipeline.mix(spark, kept, "").collect()) == sorted(row[1] for row in rows)
