@@ -38,7 +38,7 @@ STATES = 8
 _END_CODE = 0x110000  # put between texts; no character has it
 _STRETCH = 256
 _GROUP = 1 << 18  # characters whose pieces are found together
-_CACHED_PIECES = 300_000
+_CACHED_BYTES = 48 << 20  # of pieces and ids, with what Python needs for them
 _CACHED_LENGTH = 64
 _LONG_PIECE = 256  # bytes
 
@@ -140,6 +140,7 @@ class Tokenizer:
             at += len(token)
         self.octets = np.frombuffer(b"".join(self.ranks), np.uint8)
         self.cache: dict[str, bytes] = {}
+        self.cached = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -159,9 +160,11 @@ class Tokenizer:
         if ids is None:
             ids = np.array(self._merge(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
             if len(piece) <= _CACHED_LENGTH:
-                if len(self.cache) >= _CACHED_PIECES:
+                if self.cached > _CACHED_BYTES:
                     self.cache.clear()
+                    self.cached = 0
                 self.cache[piece] = ids
+                self.cached += 170 + len(piece) + len(ids)
         return ids
 
     def _merge(self, octets: bytes) -> list[int]:
@@ -259,3 +262,16 @@ def decode(tokens: Column, rank_file: bytes) -> Column:
             yield pd.Series([own.decode(*row) for row in zip(rows["ids"], rows["offsets"], strict=True)], dtype=object)
 
     return bytes_of(tokens)
+
+
+def encode_and_decode(text: Column, rank_file: bytes) -> Column:
+    """``struct<ids, octets>``: what ``encode`` and then ``decode`` return, by one Python worker for both."""
+
+    @batched_udf("ids binary, octets binary")
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = tokenizer(rank_file)
+        for texts in batches:
+            ids = own.encode(list(texts))
+            yield pd.DataFrame({"ids": ids, "octets": [own.decode(x, own.offsets(x)) for x in ids]}, dtype=object)
+
+    return round_trip(text)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +12,11 @@ from tickerwake.llm import byte_bpe, language_id, licences, quality, simhash
 from tickerwake.llm.embedding_dedup import similar_vectors
 from tickerwake.llm.html_text import main_text
 from tickerwake.llm.mixing import count_words, mix_sources
+from tickerwake.llm.packing import cut_texts, pack
+from tickerwake.llm.token_alignment import align_texts, count_links
 from tickerwake.llm.url_rules import judge_urls
 from tickerwake.llm.vector_search import nearest_vectors
+from tickerwake.llm.whitening import whiten
 from tickerwake.sources.tables import table_path
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
@@ -18,6 +24,8 @@ QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 LEAST_QUALITY = 0.3
 SHINGLE, MOST_BITS = 4, 4
 LEAST_COSINE = 0.9
+SEQUENCE = 2048
+COMPONENTS = 16
 NEIGHBOURS, EVERY_QUERY = 20, 20
 URL_RULES = [
     ("org", "/", "allow"),
@@ -118,11 +126,10 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for each row ``doc_id, text``."""
-    ranks = byte_bpe.read_ranks()
-    encoded = documents.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("tokens"))
-    decoded = encoded.select("doc_id", "tokens.ids", byte_bpe.decode(F.col("tokens"), ranks).alias("octets"))
-    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("octets", 256).alias("decoded_sha256"))
+    coded = documents.select("doc_id", byte_bpe.encode_and_decode(F.col("text"), byte_bpe.read_ranks()).alias("coded"))
+    n_tokens = (F.length("coded.ids") / 4).cast("long").alias("n_tokens")
+    digests = [F.sha2(f"coded.{name}", 256).alias(alias) for name, alias in (("ids", "ids_sha256"), ("octets", "decoded_sha256"))]
+    return coded.select("doc_id", n_tokens, *digests)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +137,32 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = nearest_vectors(vectors.where(F.col("id") % EVERY_QUERY == 0), vectors, NEIGHBOURS)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> bytes:
+    """The content of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokens of every document line up, with a digest of the groups."""
+    documents = read(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    aligned = align_texts(documents, read_tokenizer("byte_bpe_50k.json"), read_tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counted = count_links(aligned.select("key", "n_a", "n_b", "n_groups", "links", digest))
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return counted.select(F.col("key").alias("doc_id"), *names)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in as few sequences as possible, with a checksum of their ids."""
+    documents = read(spark, data_dir, "documents").select(F.col("doc_id").alias("key"), "text")
+    pieces = cut_texts(documents, read_tokenizer("word_bpe_49k.json"), SEQUENCE)
+    summed = pieces.select(F.col("key").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(summed, SEQUENCE)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of every embedding, whitened."""
+    vectors = read(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whiten(vectors, COMPONENTS).withColumnRenamed("id", "vec_id")

@@ -52,14 +52,25 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, factor:
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    """The length of each row, also where squares of its components are too large or small for a double."""
+    largest = np.abs(rows).max(axis=1)
+    return largest * np.linalg.norm(rows / largest[:, None], axis=1)
+
+
 class VantageTree:
-    """A tree over the rows of a matrix, searched for many queries at once."""
+    """A tree over the rows of a matrix, searched for many queries at once.
+
+    Rows are taken as parts of the longest and queries as unit vectors, so that
+    rounding does not depend on how long vectors are; scores are of the originals.
+    """
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray) -> None:
-        self.ids, self.rows = ids, rows
+        self.ids, self.originals = ids, rows
+        self.rows = rows = rows / _lengths(rows).max()
         squares = (rows**2).sum(axis=1)
         self.longest = squares.max()
-        self.points = np.column_stack([rows, np.sqrt(self.longest - squares)])
+        self.points = np.column_stack([rows, np.sqrt(np.maximum(self.longest - squares, 0))])
         self.root = self._grow(np.arange(len(rows)))
 
     def _grow(self, members: np.ndarray) -> tuple:
@@ -77,14 +88,14 @@ class VantageTree:
         return point, radius, self._grow(members[inner]), self._grow(members[~inner])
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> pd.DataFrame:
-        self.query_ids, self.queries, self.factor = query_ids, queries, factor
-        self.query_squares = (queries**2).sum(axis=1)
+        self.query_ids, self.queries, self.factor = query_ids, queries / _lengths(queries)[:, None], factor
+        self.query_squares = (self.queries**2).sum(axis=1)
         self.best = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), -1)
         self._visit(self.root, np.arange(len(queries)))
         row, column = np.nonzero(self.found >= 0)
         found = self.found[row, column]
-        score = np.einsum("ij,ij->i", queries[row], self.rows[found])
+        score = np.einsum("ij,ij->i", queries[row], self.originals[found])
         return pd.DataFrame({"query_id": query_ids[row], "id": self.ids[found], "score": score})
 
     def _visit(self, node: tuple, asking: np.ndarray) -> None:
