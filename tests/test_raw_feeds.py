@@ -9,9 +9,8 @@ from tickerwake.plans import inputs
 from tickerwake.plans import mention_queries as mq
 from tickerwake.plans import queue_queries as qq
 from tickerwake.plans import return_queries as rq
-from tickerwake.plans.jobs import claim_job, job_table, timeline_pages_job
+from tickerwake.plans.jobs import add_to_live_queue, claim_job, create_live_queue, job_table, live_queue, timeline_pages_job
 from tickerwake.schemas import MENTION_QUEUE, TIMELINE_PAGES, TIMELINE_POSTS
-from tickerwake.sources.sinks import publish_version
 
 EARLY, LATE = dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 2)
 
@@ -23,30 +22,36 @@ def test_posts_of_usable_pages_only(spark):
     bodies = [
         (1, EARLY, json.dumps([post, {"text": "no id"}, {"id": 2}])), (2, LATE, json.dumps([post, newer])), (3, EARLY, "[]"),
         (4, LATE, json.dumps(post)), (5, LATE, json.dumps([{"id": 9}, post])[:-3]), (6, LATE, "<html>"), (7, LATE, ""), (8, LATE, None),
-        (9, LATE, json.dumps([{"id": 9}]) + " x"), (10, LATE, "null"),
+        (9, LATE, json.dumps([{"id": 9}]) + " x"), (10, LATE, "null"), (11, LATE, '[{"id":1}], "x":[2]'), (12, LATE, '[{"id":1}]} x]'),
+        (13, EARLY, '[1, {"id":3}, null, [4]]'),
     ]
     pages = spark.createDataFrame([(i, "ann", None, at, body) for i, at, body in bodies], TIMELINE_PAGES)
     quarantine = job_table(spark, "page_quarantine")
     got = timeline_pages_job(pages, job_table(spark, "page_posts"), quarantine)
     assert got.columns == TIMELINE_POSTS.fieldNames()
     rows = {row.id: row for row in got.collect()}
-    assert set(rows) == {1, 2}
+    assert set(rows) == {1, 2, 3}
     assert (rows[1].text, rows[1].repost_count, rows[1].favorite_count, rows[1].entities, rows[1].fetched_at) == ("newer", 2, 5, None, LATE)
     assert (rows[2].author, rows[2].text, rows[2].fetched_at) == ("ann", None, EARLY)
-    assert sorted(row.page_id for row in spark.table(quarantine).collect()) == [4, 5, 6, 7, 8, 9, 10]
+    assert sorted(row.page_id for row in spark.table(quarantine).collect()) == [4, 5, 6, 7, 8, 9, 10, 11, 12]
 
 
 def test_claims_go_on_from_the_stored_queue(spark):
     day = dt.date(2023, 1, 1)
     rows = [("a", "T1", day, "ready", EARLY)] * 3 + [("b", "T1", None, "busy", EARLY), ("c", "T2", None, "ready", EARLY), ("d", "T3", day, None, LATE)]
     live = job_table(spark, "live_queue")
-    publish_version(spark.createDataFrame(rows, MENTION_QUEUE), live)
+    create_live_queue(spark.createDataFrame(rows, MENTION_QUEUE), live)
     first = claim_job(spark, live, 2)
     assert claimed_batch(first).collect() == [rows[0], rows[0]]
     after = sorted((row.author, row.status or "", row.claimed) for row in first.collect())
     assert after == [("a", "busy", False), ("a", "busy", True), ("a", "busy", True), ("b", "busy", False), ("c", "ready", False), ("d", "", False)]
     assert claimed_batch(claim_job(spark, live, 2)).collect() == [rows[4]]
     assert claimed_batch(claim_job(spark, live, 2)).collect() == []
+    assert spark.table(f"{live}_claims").count() == 2  # one row for the equal rows of the first claim, one for the second
+    add_to_live_queue(spark.createDataFrame([("e", "T1", day, "ready", LATE)], MENTION_QUEUE), live)
+    assert [row.author for row in live_queue(spark, live).where("status = 'ready'").collect()] == ["e"]
+    assert [row.author for row in claimed_batch(claim_job(spark, live, 2)).collect()] == ["e"]
+    assert sorted((row.author, row.status or "", row.claimed) for row in first.collect()) == after  # as that claim left it
 
 
 def test_claims_equal_the_batches_of_draining_the_queue(spark, sf001):

@@ -13,6 +13,7 @@ from tickerwake.plans import track_record_queries as tq
 
 CASES = [
     (mq.timeline_scan, mq.TIMELINE_SCAN_SQL),
+    (qq.expire_result_versions, qq.EXPIRE_RESULT_VERSIONS_SQL),
     (mq.project_posts, mq.PROJECT_POSTS_SQL),
     (mq.filter_has_symbols, mq.FILTER_HAS_SYMBOLS_SQL),
     (mq.filter_nonempty_symbols, mq.FILTER_NONEMPTY_SYMBOLS_SQL),

@@ -11,6 +11,7 @@ from tickerwake.plans import inputs
 from tickerwake.plans.mention_queries import TIMELINE_INGEST_SQL
 from tickerwake.plans.price_queries import QUOTE_INGEST_SQL
 from tickerwake.schemas import MENTION_QUEUE, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
+from tickerwake.sources.ticker_store import create_ticker_table
 from tickerwake.streaming import jobs as sj
 from tickerwake.streaming import queries as sq
 
@@ -110,7 +111,8 @@ def test_incremental_returns_restart(spark, data_root, tables, folder):
     data_dir = os.path.join(data_root, folder)
     table = tables("incremental")
     sj.create_incremental_results(spark, table)
-    bars = inputs.bars(spark, data_dir)
+    bars = tables("ticker_bars")
+    create_ticker_table(inputs.bars(spark, data_dir), bars)
     _two_runs(
         spark, lambda s, c: sj.start_incremental_returns(s, bars, table, c), "mention_queue", MENTION_QUEUE, data_dir
     )

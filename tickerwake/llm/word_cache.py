@@ -15,7 +15,7 @@ import pyarrow as pa
 
 _MORE_SPACE = re.compile(r" \s|\s ")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-_HELD_BYTES = 96 << 20  # of remembered words and ids
+_HELD_BYTES = 160 << 20  # of remembered words and ids
 _GROUP = 1 << 20  # characters of texts that are worked on together
 
 

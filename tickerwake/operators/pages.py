@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tickerwake.functions.json_text import OPTIONS, is_one_value, read_elements
 from tickerwake.operators.ordering import latest_per_key
 from tickerwake.schemas import FEED_POST
 
 
 def with_page_posts(pages: DataFrame) -> DataFrame:
-    """Add ``posts``, the page's posts in body order; null unless the body is one whole JSON array."""
-    page = StructType([StructField("posts", ArrayType(FEED_POST))])
+    """Add ``posts``, the page's elements in body order; null unless the body is one whole JSON array.
+
+    Elements are read one by one, so that one that is no post has nulls and costs no other.
+    """
     # Inside an object, a body that is itself an object or a bare value is no array.
-    read = F.from_json(F.concat(F.lit('{"posts":'), "body", F.lit("}")), page, {"allowSingleQuotes": "false"})
-    whole = F.translate("body", " \t\r\n", "").endswith("]")
-    return pages.withColumn("posts", F.when(whole, read["posts"]))
+    read = F.from_json(F.concat(F.lit('{"posts":'), "body", F.lit("}")), "posts array<string>", OPTIONS)
+    return pages.withColumn("posts", F.when(is_one_value(F.col("body")), read_elements(read["posts"], FEED_POST)))
 
 
 def newest_page_posts(parsed: DataFrame) -> DataFrame:

@@ -60,28 +60,42 @@ def mark_status(queue: DataFrame, batch: DataFrame, status: str = BUSY) -> DataF
     return joined.select("author", "ticker", "first_mention_date", new_status.alias("status"), "queued_at")
 
 
-def claim(queue: DataFrame, size: int = CLAIM_SIZE) -> DataFrame:
-    """Every queue row after one claim, with ``claimed`` true for the rows it handed out.
+def next_claim(queue: DataFrame, size: int = CLAIM_SIZE) -> DataFrame:
+    """The distinct rows of the next claim, with ``taken``: how many of several equal rows it takes."""
+    batch = filter_pending(queue).orderBy(*claim_order()).limit(size)
+    return batch.groupBy(*QUEUE_COLUMNS).agg(F.count(F.lit(1)).alias("taken"))
+
+
+def with_claim(queue: DataFrame, taken: DataFrame) -> DataFrame:
+    """Every queue row after the claim ``taken``, with ``claimed`` true for the rows it handed out.
 
-    The claim takes the next ``size`` ready rows, and all rows of their tickers
-    become busy.  Of fully equal rows as many are claimed as the batch holds.
-    Only copies of batch rows are compared with each other, not the whole queue.
+    All rows of claimed tickers are busy.  Only copies of claimed rows are compared
+    with each other, not the whole queue; a claim is small, so it is broadcast.
     """
-    batch = filter_pending(queue).orderBy(*claim_order()).limit(size)
-    taken = batch.groupBy(*QUEUE_COLUMNS).agg(F.count(F.lit(1)).alias("_taken")).select(
-        *[F.col(c).alias(f"_{c}") for c in QUEUE_COLUMNS], "_taken"
-    )
+    mine = taken.select(*[F.col(c).alias(f"_{c}") for c in QUEUE_COLUMNS], F.col("taken").alias("_taken"))
     same = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in QUEUE_COLUMNS])
-    matched = queue.select(*QUEUE_COLUMNS).join(F.broadcast(taken), same, "left")
+    matched = queue.select(*QUEUE_COLUMNS).join(F.broadcast(mine), same, "left")
     copies = Window.partitionBy(*QUEUE_COLUMNS).orderBy("_taken")
     claimed = matched.where("_taken is not null").withColumn("claimed", F.row_number().over(copies) <= F.col("_taken"))
     others = matched.where("_taken is null").withColumn("claimed", F.lit(False))
     rows = claimed.unionByName(others).select(*QUEUE_COLUMNS, "claimed")
-    tickers = batch.select(F.col("ticker").alias("_ticker")).distinct()
+    tickers = taken.select(F.col("ticker").alias("_ticker")).distinct()
     busy = F.when(F.col("_ticker").isNotNull(), BUSY).otherwise(F.col("status"))
     return rows.join(F.broadcast(tickers), F.col("ticker") == F.col("_ticker"), "left").withColumn("status", busy).drop("_ticker")
 
 
+def after_claims(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """Queue rows with the status that a log of claims gives them.
+
+    A claim makes all rows of its tickers busy that were queued before it; ``since``
+    is the number of the last claim made before a row was queued.
+    """
+    latest = claims.groupBy(F.col("ticker").alias("_ticker")).agg(F.max("claim").alias("_claim"))
+    busy = F.when(F.col("_claim") > F.col("since"), BUSY).otherwise(F.col("status"))
+    known = rows.join(latest, F.col("ticker") == F.col("_ticker"), "left").withColumn("status", busy)
+    return known.select(*QUEUE_COLUMNS)
+
+
 def claimed_batch(live: DataFrame) -> DataFrame:
     """The rows that the latest claim handed out, as the claimer gets them."""
     return live.where("claimed").withColumn("status", F.lit(READY)).select(*QUEUE_COLUMNS)
@@ -121,9 +135,10 @@ def pending_mentions(queue: DataFrame) -> DataFrame:
     return ready.select("author", "ticker", "first_mention_date").distinct()
 
 
-# The current row of a queued mention: earliest date and queueing time, busy once any of its rows is.
+# The current row of a queued mention: earliest date, busy once any of its rows is, and queued when it was first written.
 CURRENT_QUEUE = f"""SELECT author, ticker, min(first_mention_date) AS first_mention_date,
-  CASE WHEN bool_or(status = '{BUSY}') THEN '{BUSY}' ELSE '{READY}' END AS status, min(queued_at) AS queued_at
+  CASE WHEN bool_or(status = '{BUSY}') THEN '{BUSY}' ELSE '{READY}' END AS status,
+  min(struct(written, queued_at)).queued_at AS queued_at, min(written) AS written
 FROM {{changes}} GROUP BY author, ticker"""
 
 

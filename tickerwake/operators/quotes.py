@@ -7,37 +7,31 @@ never raised on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tickerwake.functions.json_text import OPTIONS, is_one_value, read_elements
 from tickerwake.functions.symbols import clean_ticker
 from tickerwake.functions.times import epoch_millis_to_ts
 from tickerwake.operators.ordering import latest_per_key
-from tickerwake.schemas import PRICE_COLUMNS, QUOTE_BODY
+from tickerwake.schemas import CANDLE, PRICE_COLUMNS
 
 OK = "ok"
 NO_CANDLES = "no_candles"
 MALFORMED = "malformed"
 
 
-def json_objects(body: Column) -> Column:
-    """The text between brackets, read as a JSON array of response bodies; null if it is no such array.
+def with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Add ``parse_ok``, ``candles`` (null unless the body is an object) and ``outcome``; bodies are parsed once.
 
-    The text is one JSON object exactly when the array has one element, that
-    element is not null, and the text's last character closes an object.
+    Candles are read one by one, so that a broken one has nulls and costs no other.
     """
-    options = {"allowSingleQuotes": "false"}
-    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(QUOTE_BODY), options)
-
-
-def with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Add ``parse_ok``, ``candles`` (null unless the body is an object) and ``outcome``; bodies are parsed once."""
-    read = responses.withColumn("_objects", json_objects(F.col("body")))
-    closed = F.rtrim(F.translate("body", "\t\r\n", "   ")).endswith("}")
-    ok = F.coalesce(closed & (F.size("_objects") == 1) & F.get("_objects", F.lit(0)).isNotNull(), F.lit(False))
-    candles = F.get("_objects", F.lit(0)).getField("candles")
-    parsed = read.withColumn("parse_ok", ok).withColumn("candles", F.when(F.col("parse_ok"), candles)).drop("_objects")
+    # In brackets, a body in single quotes or without a value gives no object.
+    objects = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<candles:array<string>>>", OPTIONS)
+    read = responses.withColumn("_object", F.get(objects, F.lit(0)))
+    ok = F.coalesce(F.col("_object").isNotNull() & is_one_value(F.col("body")), F.lit(False))
+    candles = F.when(F.col("parse_ok"), read_elements(F.col("_object.candles"), CANDLE))
+    parsed = read.withColumn("parse_ok", ok).withColumn("candles", candles).drop("_object")
     n = F.coalesce(F.size("candles"), F.lit(-1))
     outcome = F.when(~F.col("parse_ok"), F.lit(MALFORMED)).when(n > 0, F.lit(OK)).otherwise(F.lit(NO_CANDLES))
     return parsed.withColumn("outcome", outcome)

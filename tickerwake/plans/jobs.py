@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tickerwake.functions.symbols import clean_ticker
+from tickerwake.functions.times import utc_date
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.operators.pages import newest_page_posts, with_page_posts
 from tickerwake.operators.posts import clean_posts, latest_posts
-from tickerwake.operators.queue import CURRENT_QUEUE, claim, new_queue_rows
+from tickerwake.operators.queue import CURRENT_QUEUE, QUEUE_COLUMNS, after_claims, new_queue_rows, next_claim, with_claim
 from tickerwake.operators.quotes import candle_rows, with_parsed_body
 from tickerwake.operators.results import NEWEST_RESULT, conform_to_width, numbered_report, report_rows, with_run_time
 from tickerwake.operators.returns import returns_since_mention
@@ -28,6 +29,7 @@ from tickerwake.sources.sinks import (
     append_table,
     create_keyed_table,
     newest_rows,
+    next_write,
     overwrite_table,
     publish_report,
     publish_version,
@@ -128,38 +130,85 @@ def append_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
     return append_table(with_run_time(fresh, run_time), table)
 
 
+# Rows of a later write win over those of an earlier one, whatever their times say.
+WRITTEN = StructField("written", LongType())
+
+
 def create_results_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
     """Create the results table keyed by ``(author, ticker)``, holding the current row of each stored key."""
-    created = create_keyed_table(spark, table, STORED_RETURNS, newest_rows(STORED_RETURNS, RESULT_KEYS, NEWEST_RESULT))
-    return created if stored is None else upsert(stored, table)
+    schema = StructType([*STORED_RETURNS.fields, WRITTEN])
+    created = create_keyed_table(spark, table, schema, newest_rows(schema, RESULT_KEYS, ["written", *NEWEST_RESULT]))
+    return created if stored is None else upsert(stored.withColumn("written", F.lit(0)), table)
 
 
 def merge_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
-    """Upsert fresh results into the results table by ``(author, ticker)``.
-
-    Fresh rows carry ``run_time`` as ``computed_at``, later than any stored row, and
-    the latest row of a key is its current one.
-    """
-    return upsert(with_run_time(fresh, run_time), table)
+    """Upsert fresh results into the results table by ``(author, ticker)``; they carry ``run_time`` as ``computed_at``."""
+    number = next_write(fresh.sparkSession, table)
+    return upsert(with_run_time(fresh, run_time).withColumn("written", F.lit(number)), table).drop("written")
 
 
 def create_queue_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
     """Create the queue table keyed by ``(author, ticker)``, holding one merged row per stored key."""
-    created = create_keyed_table(spark, table, MENTION_QUEUE, CURRENT_QUEUE)
-    return created if stored is None else upsert(stored, table)
+    created = create_keyed_table(spark, table, StructType([*MENTION_QUEUE.fields, WRITTEN]), CURRENT_QUEUE)
+    return created if stored is None else upsert(stored.withColumn("written", F.lit(0)), table)
 
 
 def upsert_queue_job(new: DataFrame, run_time, table: str) -> DataFrame:
     """Merge fresh first mentions into the queue table without resetting claimed rows."""
-    return upsert(new_queue_rows(new, run_time), table)
+    number = next_write(new.sparkSession, table)
+    return upsert(new_queue_rows(new, run_time).withColumn("written", F.lit(number)), table).drop("written")
+
+
+CLAIMS = StructType([StructField("claim", LongType()), *MENTION_QUEUE.fields, StructField("taken", LongType())])
+
+
+def create_live_queue(queue: DataFrame, live: str) -> None:
+    """Start a live queue with the rows of ``queue``: a table of queued rows and a log of claims."""
+    overwrite_table(queue.select(*QUEUE_COLUMNS).withColumn("since", F.lit(0).cast("long")), f"{live}_rows")
+    reset_table(queue.sparkSession, f"{live}_claims", CLAIMS)
+
+
+def add_to_live_queue(new: DataFrame, live: str) -> None:
+    """Queue more rows; claims made before do not touch them."""
+    append_table(new.withColumn("since", F.lit(_last_claim(new.sparkSession, live))), f"{live}_rows")
+
+
+def live_queue(spark: SparkSession, live: str, before: int | None = None) -> DataFrame:
+    """The live queue with current statuses, or with those it had before a claim."""
+    claims = spark.table(f"{live}_claims")
+    return after_claims(spark.table(f"{live}_rows"), claims if before is None else claims.where(F.col("claim") < before))
 
 
 def claim_job(spark: SparkSession, live: str, size: int) -> DataFrame:
-    """Claim the next batch of the live queue, a view, and store the new statuses; return the queue with ``claimed``.
+    """Claim the next batch of the live queue; return the queue as this claim left it, with ``claimed``.
 
+    Only the batch is written, to the log of claims, in one file and so in one step.
     Claims must not overlap: run them from one scheduler, which also decides when a claim is retried.
     """
-    return publish_version(claim(spark.table(live), size), live)
+    number = _last_claim(spark, live) + 1
+    before = live_queue(spark, live, number)
+    append_table(next_claim(before, size).withColumn("claim", F.lit(number)).coalesce(1), f"{live}_claims")
+    return with_claim(before, spark.table(f"{live}_claims").where(F.col("claim") == number))
+
+
+def _last_claim(spark: SparkSession, live: str) -> int:
+    return spark.table(f"{live}_claims").agg(F.coalesce(F.max("claim"), F.lit(0))).first()[0]
+
+
+def store_daily_results(stored: DataFrame, table: str, keep: int) -> DataFrame:
+    """Store the results of each UTC day as a version of a new ``table``, and keep the newest ``keep`` versions.
+
+    A version is a partition.  Old ones are dropped with their files; the newest
+    always stays, and nothing rewrites it.  Returns the rows left, with ``version``.
+    """
+    spark = stored.sparkSession
+    by_day = stored.select(utc_date("computed_at").alias("version"), *STORED_RETURNS.fieldNames())
+    by_day.repartition("version").write.partitionBy("version").saveAsTable(table)
+    days = sorted(row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect())  # like version=2024-01-31
+    old = [f"PARTITION (version = DATE '{day.split('=')[1]}')" for day in days[: -max(keep, 1)]]
+    if old:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(old)}")
+    return spark.table(table).select("version", *STORED_RETURNS.fieldNames())
 
 
 def timeline_pages_job(pages: DataFrame, table: str, quarantine: str) -> DataFrame:

@@ -12,14 +12,16 @@ from tickerwake.operators.graph import ticker_components
 from tickerwake.operators.mentions import first_mentions
 from tickerwake.plans import inputs
 from tickerwake.plans.jobs import (
+    create_live_queue,
     create_queue_table,
     claim_job,
     export_results_job,
     publish_report_job,
     job_table,
+    store_daily_results,
     upsert_queue_job,
 )
-from tickerwake.sources.sinks import overwrite_table, publish_version
+from tickerwake.sources.sinks import overwrite_table
 from tickerwake.plans.sql_parts import CURRENT_STORED, clean
 from tickerwake.sources.tables import read_sql
 
@@ -118,7 +120,7 @@ def mark_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_from_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the live queue and claim its next batch; the queue as the claim left it."""
     live = job_table(spark, "live_queue")
-    publish_version(inputs.queue(spark, data_dir), live)
+    create_live_queue(inputs.queue(spark, data_dir), live)
     return claim_job(spark, live, qu.CLAIM_SIZE)
 
 
@@ -145,6 +147,21 @@ def dedup_stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.current_results(inputs.stored_returns(spark, data_dir))
 
 
+# Versions of the results table that stay after a run, the current one included.
+KEPT_VERSIONS = 3
+
+
+def expire_result_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's results as a version of the results table; the rows of the versions that are kept."""
+    return store_daily_results(inputs.stored_returns(spark, data_dir), job_table(spark, "daily_results"), KEPT_VERSIONS)
+
+
+EXPIRE_RESULT_VERSIONS_SQL = f"""WITH days AS (
+  SELECT DISTINCT CAST(computed_at AS DATE) AS version FROM stored_returns ORDER BY version DESC LIMIT {KEPT_VERSIONS})
+SELECT version, author, ticker, first_mention_date, high_delta, low_delta, close_delta, open_delta, computed_at
+FROM stored_returns JOIN days ON CAST(computed_at AS DATE) = version"""
+
+
 def sql_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full scan of the stored results through SQL."""
     inputs.stored_returns(spark, data_dir).createOrReplaceTempView("stored_returns")

@@ -99,8 +99,6 @@ CANDLE = StructType(
     ]
 )
 
-QUOTE_BODY = StructType([StructField("candles", ArrayType(CANDLE))])
-
 FIRST_MENTIONS = StructType(
     [
         StructField("author", StringType()),

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +41,33 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
-# Spaces, quotes and empty texts survive a round trip; a null is written as \\N to tell it from an empty text.
+# Every text survives a round trip, line ends included.  A null is an empty cell.
 REPORT_OPTIONS = {
     "header": "false",
     "multiLine": "true",
+    "lineSep": "\n",
     "encoding": "UTF-8",
     "escape": '"',
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-# Property of a view that names the table it shows.
+def report_cell(text: Column) -> Column:
+    """A text as it stands in a report: an empty one as ``\\e``, to tell it from a null, and what looks like that with one more backslash."""
+    return F.when(text == "", "\\e").when(text.rlike(r"^\\+e$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def cell_text(cell: Column) -> Column:
+    """The text that ``report_cell`` wrote."""
+    return F.when(cell == "\\e", "").when(cell.rlike(r"^\\+e$"), cell.substr(F.lit(2), F.length(cell))).otherwise(cell)
+
+
+# Properties of a view: the table it shows, and the number of its last numbered write.
 VERSION_PROPERTY = "tickerwake.version"
+WRITE_PROPERTY = "tickerwake.write"
+# Property of a table: the version before it.
+BEFORE_PROPERTY = "tickerwake.before"
 
 
 def publish_version(rows: DataFrame, view: str, source: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -72,13 +84,53 @@ def publish_version(rows: DataFrame, view: str, source: str = "parquet", options
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {written}")  # this run's own table
         raise
-    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{written}') AS SELECT * FROM {written}")
+    known = _properties(spark, view)
+    if VERSION_PROPERTY in known:
+        spark.sql(f"ALTER TABLE {written} SET TBLPROPERTIES ('{BEFORE_PROPERTY}' = '{known[VERSION_PROPERTY]}')")
+    _made_here.add(written)
+    properties = {VERSION_PROPERTY: written, WRITE_PROPERTY: known.get(WRITE_PROPERTY, "0")}
+    listed = ", ".join(f"'{name}' = '{value}'" for name, value in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({listed}) AS SELECT * FROM {written}")
     return spark.table(view)
 
 
+_made_here: set[str] = set()  # versions that this process wrote
+
+
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()} if spark.catalog.tableExists(table) else {}
+
+
 def latest_version(spark: SparkSession, view: str) -> str:
     """The name of the table that a view of ``publish_version`` shows."""
-    return spark.sql(f"SHOW TBLPROPERTIES {view} ('{VERSION_PROPERTY}')").first()["value"]
+    return _properties(spark, view)[VERSION_PROPERTY]
+
+
+def versions(spark: SparkSession, view: str) -> list[str]:
+    """The tables of all versions of a view that still exist, newest first."""
+    found, name = [], latest_version(spark, view)
+    while name and spark.catalog.tableExists(name):
+        found.append(name)
+        name = _properties(spark, name).get(BEFORE_PROPERTY)
+    return found
+
+
+def expire_versions(spark: SparkSession, view: str, keep: int) -> list[str]:
+    """Drop all but the newest ``keep`` versions of a view, with their files; return the old ones that are left.
+
+    The version that the view shows always stays.  Only tables that this process
+    wrote are dropped; those of earlier runs are the caller's to drop, by name.
+    """
+    found = versions(spark, view)
+    kept, old = found[: max(keep, 1)], found[max(keep, 1) :]
+    left = [name for name in old if name not in _made_here]
+    for newer, older in zip([kept[-1], *left], [*left, ""]):
+        spark.sql(f"ALTER TABLE {newer} SET TBLPROPERTIES ('{BEFORE_PROPERTY}' = '{older}')")
+    for name in old:
+        if name in _made_here:
+            spark.sql(f"DROP TABLE {name}")
+            _made_here.remove(name)
+    return left
 
 
 def publish_report(rows: DataFrame, view: str) -> DataFrame:
@@ -89,7 +141,7 @@ def publish_report(rows: DataFrame, view: str) -> DataFrame:
     """
     spark = rows.sparkSession
     header = spark.range(1).select(*[F.lit(c).alias(c) for c in rows.columns])
-    report = header.unionByName(rows.select(*[F.col(c).cast("string") for c in rows.columns]))
+    report = header.unionByName(rows.select(*[report_cell(F.col(c).cast("string")).alias(c) for c in rows.columns]))
     publish_version(report, view, "csv", REPORT_OPTIONS)
     return read_report(spark, view)
 
@@ -98,30 +150,10 @@ def read_report(spark: SparkSession, view: str) -> DataFrame:
     """The rows of a published report, header line excluded; ``line``, if it has one, as a number."""
     report = spark.table(view)
     is_header = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(c)) for c in report.columns])
-    rows = report.where(~is_header)
+    rows = report.where(~is_header).select(*[cell_text(F.col(c)).alias(c) for c in report.columns])
     return rows.withColumn("line", F.col("line").cast("int")) if "line" in report.columns else rows
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-
-
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwrite replaces only the partitions it writes."""
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
-
-
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace the partitions of ``table`` that ``df`` has rows for; others stay."""
-    with dynamic_partition_overwrite(df.sparkSession):
-        df.write.insertInto(table, overwrite=True)
-
-
 def newest_rows(schema: StructType, keys: list[str], order: list[str]) -> str:
     """SQL for the current state of a keyed table: of each key, the row with the greatest ``order`` columns, nulls lowest."""
     columns, by_key = ", ".join(schema.fieldNames()), ", ".join(keys)
@@ -152,6 +184,13 @@ def upsert(updates: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def next_write(spark: SparkSession, table: str) -> int:
+    """The number of the next write to a keyed table, greater than that of any before, whatever the clock says."""
+    number = int(_properties(spark, _changes(table)).get(WRITE_PROPERTY, "0")) + 1
+    spark.sql(f"ALTER VIEW {_changes(table)} SET TBLPROPERTIES ('{WRITE_PROPERTY}' = '{number}')")
+    return number
+
+
 def compact(spark: SparkSession, table: str) -> None:
     """Replace the changes of a keyed table by its current rows, so that reading it folds less.
 

@@ -14,7 +14,8 @@ from tickerwake.plans.jobs import create_bar_tables, upsert_responses  # create_
 from tickerwake.operators.queue import pending_mentions
 from tickerwake.operators.returns import returns_since_mention
 from tickerwake.schemas import FIRST_MENTIONS, PRICE_BARS, RESULTS, TIMELINE_POSTS
-from tickerwake.sources.sinks import compact, create_keyed_table, newest_rows, overwrite_partitions, upsert
+from tickerwake.sources.sinks import compact, create_keyed_table, newest_rows, upsert
+from tickerwake.sources.ticker_store import append_by_ticker, create_ticker_table, rows_of_tickers
 
 # Keyed tables are compacted after so many batches.
 COMPACT_EVERY = 100
@@ -161,31 +162,27 @@ def start_quote_bars(responses: DataFrame, bars: str, quarantine: str, checkpoin
 RESULT_KEYS = ["author", "ticker", "first_mention_date"]
 
 
-def create_incremental_results(spark: SparkSession, table: str) -> DataFrame:
-    """Results partitioned by micro-batch id, so a replayed batch overwrites only itself."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    empty = spark.createDataFrame([], RESULTS).withColumn("batch_id", F.lit(0).cast("long"))
-    empty.write.format("parquet").partitionBy("batch_id").saveAsTable(table)
-    return spark.table(table)
+def create_incremental_results(spark: SparkSession, table: str) -> None:
+    """Create the empty results table, laid out by ticker."""
+    create_ticker_table(spark.createDataFrame([], RESULTS), table)
 
 
-def start_incremental_returns(queue: DataFrame, bars: DataFrame, table: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
-    """Price pending first mentions batch by batch and append each batch's returns.
+def start_incremental_returns(queue: DataFrame, bars: str, table: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
+    """Price pending first mentions batch by batch and append each batch's returns to ``table``.
 
-    A key already priced by an earlier batch is skipped; the batch's rows land
-    in their own ``batch_id`` partition, which a replay overwrites.
+    ``bars`` and ``table`` are tables laid out by ticker; only the buckets of a
+    batch's tickers are read.  A key that has a result is skipped, so neither a
+    repeated key nor a replayed batch writes it twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pending = pending_mentions(batch)
-        earlier = spark.table(table).where(F.col("batch_id") < batch_id).select(*RESULT_KEYS)
-        new = pending.join(earlier, RESULT_KEYS, "left_anti")
-        # Only the bars of this batch's tickers are folded, not the whole bar table.
-        wanted = bars.join(new.select("ticker").distinct(), "ticker", "left_semi")
-        rows = returns_since_mention(new, wanted).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        pending = pending_mentions(batch).persist()
+        priced = rows_of_tickers(spark, table, pending).select(*RESULT_KEYS)
+        new = pending.join(priced, RESULT_KEYS, "left_anti")
+        rows = returns_since_mention(new, rows_of_tickers(spark, bars, pending))
         # Checkpointed because the rows were computed from the table they are written to.
-        rows = rows.select(*spark.table(table).columns).checkpoint(eager=True)
-        overwrite_partitions(rows, table)
+        append_by_ticker(rows.checkpoint(eager=True), table)
+        pending.unpersist()
 
     return _run(queue, handle, checkpoint, drain)

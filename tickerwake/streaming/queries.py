@@ -10,6 +10,7 @@ from tickerwake.plans.jobs import bar_table_rows, job_table
 from tickerwake.plans.sql_parts import MENTIONS, returns_from
 from tickerwake.schemas import MENTION_QUEUE, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
 from tickerwake.session import new_work_dir
+from tickerwake.sources.ticker_store import create_ticker_table
 from tickerwake.streaming import jobs as sj
 
 
@@ -50,11 +51,12 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the queue into the incremental results table; return its rows."""
-    table = job_table(spark, "incremental_results")
+    """Lay the bars out by ticker, then stream the queue into the incremental results table; return its rows."""
+    table, bars = job_table(spark, "incremental_results"), job_table(spark, "ticker_bars")
+    create_ticker_table(inputs.bars(spark, data_dir), bars)
     sj.create_incremental_results(spark, table)
     queue = sj.landed_stream(spark, data_dir, "mention_queue", MENTION_QUEUE)
-    query = sj.start_incremental_returns(queue, inputs.bars(spark, data_dir), table, new_work_dir(spark, "returns-stream"))
+    query = sj.start_incremental_returns(queue, bars, table, new_work_dir(spark, "returns-stream"))
     query.awaitTermination()
     return spark.table(table).select(*RESULTS.fieldNames())
 
