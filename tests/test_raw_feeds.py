@@ -4,6 +4,8 @@ import datetime as dt
 import json
 
 from tests.oracle import assert_same_rows, spark_rows
+from tickerwake.operators.coverage import crawl_coverage
+from tickerwake.operators.pages import with_page_posts
 from tickerwake.operators.queue import QUEUE_COLUMNS, claimed_batch
 from tickerwake.plans import inputs
 from tickerwake.plans import mention_queries as mq
@@ -72,3 +74,19 @@ def test_raw_feeds_give_the_returns_of_their_posts_and_bars(spark, sf001):
     assert_same_rows(spark_rows(got), spark_rows(expected))
     again = rq.refresh_from_raw_feeds(spark, sf001)
     assert_same_rows(spark_rows(got), spark_rows(again))  # the first run's frame is still readable
+
+
+def test_crawl_coverage_joins_what_pages_cover(spark):
+    # Page bodies made up for this test.
+    body = lambda *ids: json.dumps([{"id": i} for i in ids])
+    pages = [
+        ("gap", None, body(100, 90)), ("gap", 89, body(85, 80)), ("gap", 89, body(85, 80)), ("gap", 70, body(60)), ("gap", 50, "<html>"),
+        ("whole", None, body(9, 7)), ("whole", 6, body(5)), ("whole", 4, "[]"), ("none", None, "[]"), ("broken", 5, "[{"),
+        ("ids", 9, '[{"text":"no id"}]'), ("nested", None, body(50, 1)), ("nested", 30, body(20, 10)), ("nested", 60, body(52, 51)),
+    ]
+    frame = spark.createDataFrame([(i, author, max_id, EARLY, text) for i, (author, max_id, text) in enumerate(pages)], TIMELINE_PAGES)
+    got = {tuple(row) for row in crawl_coverage(with_page_posts(frame)).collect()}
+    assert got == {
+        ("gap", 100, 80, 79, True), ("gap", 70, 60, 59, False), ("whole", 9, None, None, True), ("none", None, None, None, True),
+        ("broken", None, None, None, False), ("ids", None, None, None, False), ("nested", 60, 1, 0, True),
+    }

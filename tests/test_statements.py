@@ -5,14 +5,19 @@ import os
 import pytest
 
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
+from tickerwake.plans import coverage_queries as cq
 from tickerwake.plans import mention_queries as mq
 from tickerwake.plans import price_queries as pq
 from tickerwake.plans import queue_queries as qq
 from tickerwake.plans import return_queries as rq
 from tickerwake.plans import track_record_queries as tq
+from tickerwake.streaming import queries as sq
 
 CASES = [
     (mq.timeline_scan, mq.TIMELINE_SCAN_SQL),
+    (cq.missing_price_history, cq.MISSING_PRICE_HISTORY_SQL),
+    (cq.account_reports, cq.ACCOUNT_REPORTS_SQL),
+    (sq.live_returns, rq.RETURNS_SINCE_FIRST_MENTION_SQL),
     (qq.expire_result_versions, qq.EXPIRE_RESULT_VERSIONS_SQL),
     (mq.project_posts, mq.PROJECT_POSTS_SQL),
     (mq.filter_has_symbols, mq.FILTER_HAS_SYMBOLS_SQL),

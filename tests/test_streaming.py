@@ -1,16 +1,18 @@
 """Streaming jobs: equal to their batch statement under any batch split, stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.builders import bar, bars_df, post, posts_df
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 from tickerwake.plans import inputs
 from tickerwake.plans.mention_queries import TIMELINE_INGEST_SQL
 from tickerwake.plans.price_queries import QUOTE_INGEST_SQL
-from tickerwake.schemas import MENTION_QUEUE, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
+from tickerwake.schemas import MENTION_QUEUE, PRICE_BARS, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
 from tickerwake.sources.ticker_store import create_ticker_table
 from tickerwake.streaming import jobs as sj
 from tickerwake.streaming import queries as sq
@@ -129,3 +131,24 @@ def test_tables_compacted_after_every_batch(spark, data_root, tables, folder, mo
     _two_runs(spark, lambda s, c: sj.start_timeline_ingest(s, table, c), "timeline_posts", TIMELINE_POSTS, data_dir)
     assert_same_rows(spark_rows(sj.clean_posts_view(spark.table(table))), duckdb_rows(TIMELINE_INGEST_SQL, data_dir))
     assert spark.table(f"{table}_changes").count() == spark.table(table).count()
+
+
+def test_live_returns_follow_late_posts_and_bars(spark, tables, tmp_path):
+    """Each batch brings one file of either feed, and the whole input is read in two runs."""
+    posts, bars, results = tables("live_mentions"), tables("live_bars"), tables("live_results")
+    sj.create_live_tables(spark, posts, bars, results)
+    day = dt.date(2021, 1, 4)
+    landed = [
+        posts_df(spark, [post(2, "Wed Jan 06 15:00:00 +0000 2021", ["UP", "LATE"])]),
+        bars_df(spark, [bar("UP", day + dt.timedelta(2), 4.0, 4.0, 4.0, 4.0), bar("UP", day + dt.timedelta(3), 6.0, 6.0, 6.0, 6.0)]),
+        posts_df(spark, [post(1, "Mon Jan 04 15:00:00 +0000 2021", ["up"]), post(2, "Wed Jan 06 15:00:00 +0000 2021", ["UP", "LATE"])]),
+        bars_df(spark, [bar("UP", day, 2.0, 2.0, 2.0, 2.0), bar("LATE", day + dt.timedelta(9), 5.0, 5.0, 5.0, 5.0)]),
+    ]
+    expected = [{}, {"UP": (day + dt.timedelta(2), 0.5)}, {"UP": (day, 0.5)}, {"UP": (day, 2.0), "LATE": (day + dt.timedelta(2), 0.0)}]
+    for folder in ("timeline_posts.parquet", "price_bars.parquet"):
+        (tmp_path / folder).mkdir()
+    for i, (rows, result) in enumerate(zip(landed, expected, strict=True)):
+        rows.write.mode("append").parquet(str(tmp_path / ("price_bars.parquet" if i % 2 else "timeline_posts.parquet")))
+        streams = [sj.landed_stream(spark, str(tmp_path), name, schema) for name, schema in (("timeline_posts", TIMELINE_POSTS), ("price_bars", PRICE_BARS))]
+        sj.start_live_returns(*streams, posts, bars, results, str(tmp_path / "checkpoint")).awaitTermination()
+        assert {row.ticker: (row.first_mention_date, row.close_delta) for row in spark.table(results).collect()} == result

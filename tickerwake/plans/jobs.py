@@ -10,7 +10,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -32,6 +32,7 @@ from tickerwake.sources.sinks import (
     next_write,
     overwrite_table,
     publish_report,
+    publish_report_parts,
     publish_version,
     reset_table,
     upsert,
@@ -111,6 +112,24 @@ def publish_report_job(stored: DataFrame, table: str) -> DataFrame:
     return publish_report(numbered_report(stored), table)
 
 
+def account_reports_job(returns: DataFrame, accounts: DataFrame, reports: str) -> DataFrame:
+    """Write a CSV report per active account and point the view ``reports`` at them; return all their lines.
+
+    Every report is a folder ``author=...`` of its own, with a header and a line per
+    ticker.  The reports of a run are published together, once all are written, so
+    none of an earlier run is left, and accounts no longer active have none.
+    """
+    active = accounts.where("active").select("author").distinct()
+    texts = report_rows(returns.join(active, "author", "left_semi"))
+    columns = [name for name in texts.columns if name != "author"]
+    header = active.select("author", *[F.lit(name).alias(name) for name in columns])
+    lines = header.withColumn("_place", F.lit(0)).unionByName(texts.withColumn("_place", F.lit(1)))
+    written = publish_report_parts(lines, ["_place", "ticker"], "author", reports)
+    # An account has one line per ticker, so its lines are numbered by ticker again.
+    line = F.row_number().over(Window.partitionBy("author").orderBy("ticker")).cast("int").alias("line")
+    return written.select("author", line, *columns)
+
+
 def full_refresh_job(spark: SparkSession, posts: DataFrame, bars: DataFrame, tables: JobTables) -> DataFrame:
     """Rebuild the first-mention table, the results table and the report.
 

@@ -64,21 +64,21 @@ def _delta_text(c: str) -> str:
     )
 
 
-_REPORT_TEXT = (
+REPORT_TEXT = (
     "author, ticker, strftime(first_mention_date, '%Y-%m-%d') AS first_mention_date, "
     + ", ".join(f"{_delta_text(d)} AS {d}" for d in ("high_delta", "low_delta", "close_delta", "open_delta"))
 )
 
-STRINGIFY_SQL = f"""SELECT {_REPORT_TEXT},
+STRINGIFY_SQL = f"""SELECT {REPORT_TEXT},
   strftime(timezone('UTC', computed_at), '%Y-%m-%d %H:%M:%S.%f') AS computed_at
 FROM stored_returns"""
 
 PUBLISH_REPORT_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY author, ticker, first_mention_date, computed_at,
     high_delta NULLS FIRST, low_delta NULLS FIRST, close_delta NULLS FIRST, open_delta NULLS FIRST) AS INTEGER) AS line,
-  {_REPORT_TEXT}
+  {REPORT_TEXT}
 FROM stored_returns"""
 
-REPORT_SINK_SQL = f"SELECT {_REPORT_TEXT} FROM stored_returns"
+REPORT_SINK_SQL = f"SELECT {REPORT_TEXT} FROM stored_returns"
 
 ROW_COUNTS_SQL = f"""WITH sym AS (
   SELECT author, id, {clean('s.text')} AS ticker

@@ -70,8 +70,10 @@ WRITE_PROPERTY = "tickerwake.write"
 BEFORE_PROPERTY = "tickerwake.before"
 
 
-def publish_version(rows: DataFrame, view: str, source: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Write ``rows`` to a table of their own, then point ``view`` at it; return the view's rows.
+def publish_version(
+    rows: DataFrame, view: str, source: str = "parquet", options: dict | None = None, parts: tuple[str, ...] = ()
+) -> DataFrame:
+    """Write ``rows`` to a table of their own, partitioned by ``parts``, then point ``view`` at it; return the view's rows.
 
     The view changes only when the table is complete, so a failure at any step
     leaves the previous version in place, ``rows`` may be read from the view
@@ -80,7 +82,7 @@ def publish_version(rows: DataFrame, view: str, source: str = "parquet", options
     spark = rows.sparkSession
     written = f"{view}_{uuid.uuid4().hex[:12]}"
     try:
-        rows.write.format(source).options(**(options or {})).saveAsTable(written)
+        rows.write.format(source).options(**(options or {})).partitionBy(*parts).saveAsTable(written)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {written}")  # this run's own table
         raise
@@ -184,6 +186,20 @@ def upsert(updates: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def publish_report_parts(lines: DataFrame, order: list[str], part: str, view: str) -> DataFrame:
+    """Write ``lines`` as one CSV report per value of ``part``, and return them without the headers.
+
+    ``lines`` hold the headers, too; those of a report are sorted by ``order``, whose
+    columns that start with ``_`` are not written.
+    """
+    spark = lines.sparkSession
+    sorted_lines = lines.repartition(part).sortWithinPartitions(part, *order)
+    columns = [name for name in lines.columns if name != part and not name.startswith("_")]
+    publish_version(sorted_lines.select(*[report_cell(F.col(c)).alias(c) for c in columns], part), view, "csv", REPORT_OPTIONS, (part,))
+    is_header = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(c)) for c in columns])
+    return spark.table(view).where(~is_header).select(part, *[cell_text(F.col(c)).alias(c) for c in columns])
+
+
 def next_write(spark: SparkSession, table: str) -> int:
     """The number of the next write to a keyed table, greater than that of any before, whatever the clock says."""
     number = int(_properties(spark, _changes(table)).get(WRITE_PROPERTY, "0")) + 1

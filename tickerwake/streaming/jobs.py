@@ -186,3 +186,47 @@ def start_incremental_returns(queue: DataFrame, bars: str, table: str, checkpoin
         pending.unpersist()
 
     return _run(queue, handle, checkpoint, drain)
+
+
+# Results that follow both feeds -------------------------------------------------
+
+LIVE_RESULTS = StructType([*RESULTS.fields, StructField("written", LongType())])
+
+
+def create_live_tables(spark: SparkSession, mentions: str, bars: str, results: str) -> None:
+    """Create the empty tables of mentions and bars, laid out by ticker, and the results table keyed by author and ticker."""
+    create_ticker_table(spark.createDataFrame([], StructType(RESULTS.fields[:3])), mentions)
+    create_ticker_table(spark.createDataFrame([], PRICE_BARS), bars)
+    create_keyed_table(spark, results, LIVE_RESULTS, newest_rows(LIVE_RESULTS, ["author", "ticker"], ["written"]))
+
+
+def start_live_returns(
+    posts: DataFrame, new_bars: DataFrame, mentions: str, bars: str, results: str, checkpoint: str, drain: bool = True
+) -> StreamingQuery:
+    """Keep ``results`` at the returns of all posts and bars seen so far.
+
+    Both streams run as one query, so one checkpoint holds the progress of both.  A
+    batch stores its mentions and bars, then prices all mentions of the tickers that
+    it touched again, from the buckets of those tickers.  A later batch's row of a key
+    wins, so late posts and corrected bars change rows already written.  A replayed
+    batch stores copies, which change no return.
+    """
+    posts = posts.select(F.struct(*TIMELINE_POSTS.fieldNames()).alias("post"), F.lit(None).cast(PRICE_BARS).alias("bar"))
+    new_bars = new_bars.select(F.lit(None).cast(TIMELINE_POSTS).alias("post"), F.struct(*PRICE_BARS.fieldNames()).alias("bar"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        named = post_tickers(batch.where("post is not null").select("post.*")).groupBy("author", "ticker").agg(F.min("ts").alias("ts"))
+        named = named.select("author", "ticker", utc_date("ts").alias("first_mention_date")).persist()
+        landed = batch.where("bar is not null").select("bar.*")
+        append_by_ticker(named, mentions)
+        append_by_ticker(landed, bars)
+        touched = named.select("ticker").unionByName(landed.select("ticker")).distinct().persist()
+        known = rows_of_tickers(spark, mentions, touched).groupBy("author", "ticker").agg(F.min("first_mention_date").alias("first_mention_date"))
+        priced = returns_since_mention(known, rows_of_tickers(spark, bars, touched))
+        upsert(priced.withColumn("written", F.lit(batch_id).cast("long")), results)
+        for frame in (touched, named, batch):
+            frame.unpersist()
+
+    return _run(posts.unionByName(new_bars), handle, checkpoint, drain, (results,))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerwake.plans import inputs
 from tickerwake.plans.jobs import bar_table_rows, job_table
 from tickerwake.plans.sql_parts import MENTIONS, returns_from
-from tickerwake.schemas import MENTION_QUEUE, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
+from tickerwake.schemas import MENTION_QUEUE, PRICE_BARS, QUOTE_RESPONSES, RESULTS, TIMELINE_POSTS
 from tickerwake.session import new_work_dir
 from tickerwake.sources.ticker_store import create_ticker_table
 from tickerwake.streaming import jobs as sj
@@ -61,6 +61,16 @@ def incremental_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*RESULTS.fieldNames())
 
 
+def live_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream posts and bars side by side into the results table; return its rows."""
+    tables = [job_table(spark, name) for name in ("live_mentions", "live_bars", "live_results")]
+    sj.create_live_tables(spark, *tables)
+    posts = sj.landed_stream(spark, data_dir, "timeline_posts", TIMELINE_POSTS)
+    bars = sj.landed_stream(spark, data_dir, "price_bars", PRICE_BARS)
+    sj.start_live_returns(posts, bars, *tables, new_work_dir(spark, "live-returns-stream")).awaitTermination()
+    return spark.table(tables[2]).select(*RESULTS.fieldNames())
+
+
 STREAMING_FIRST_MENTIONS_SQL = f"""WITH {MENTIONS}
 SELECT author, ticker, CAST(min(ts) AS DATE) AS first_mention_date, 'ready' AS status FROM mentions GROUP BY ALL"""
 
