@@ -141,7 +141,7 @@ def eigenvectors(matrix: np.ndarray, roots: list[tuple[int, int]]) -> np.ndarray
     start = np.random.default_rng(7)
     for root, bits in roots:
         shifted = (matrix * (1 << bits) - np.diag([root] * n).astype(object)).astype(np.longdouble)
-        shifted /= np.abs(shifted).max()
+        shifted /= np.abs(shifted).max() or 1
         vector = start.normal(size=n).astype(np.longdouble)
         for _ in range(4):
             for _ in range(2):

@@ -3,8 +3,7 @@
 A configuration says how many pieces of each length share a sequence.  The least
 (fractional) number of configurations that hold all pieces is a linear program
 over the histogram of lengths.  It is solved by multiplicative weights: a piece
-weighs as much as it has tokens at first, and less the more of its length are
-covered, and a knapsack program finds the heaviest configuration.  The solution is
+weighs by its length at first, and less the more of its length are covered, and a knapsack program finds the heaviest configuration.  The solution is
 rounded to whole sequences, and what is left goes where it fits best.
 
 The histogram has at most as many entries as a sequence has tokens, so this is
@@ -67,10 +66,11 @@ def best_configuration(values: np.ndarray, counts: np.ndarray, capacity: int) ->
     return chosen
 
 
-def solve(counts: np.ndarray, capacity: int, rounds: int = _ROUNDS) -> dict[Contents, float]:
+def solve(counts: np.ndarray, capacity: int, power: float, rounds: int = _ROUNDS) -> dict[Contents, float]:
     """Configurations and how often to use each, to cover ``counts`` (by length) but for the small pieces.
 
-    After ``rounds`` some lengths may be covered only in part.
+    A piece weighs its length to the ``power`` at first.  After ``rounds`` some
+    lengths may be covered only in part.
     """
     lengths = np.arange(len(counts))
     wanted = np.where(lengths * _SMALL >= capacity, counts, 0)
@@ -80,7 +80,7 @@ def solve(counts: np.ndarray, capacity: int, rounds: int = _ROUNDS) -> dict[Cont
         open_still = np.where(covered < 1, wanted, 0)
         if not open_still.any():
             break
-        found = best_configuration(lengths * np.exp(-_SHARPNESS * covered), open_still, capacity)
+        found = best_configuration((lengths / capacity) ** power * np.exp(-_SHARPNESS * covered), open_still, capacity)
         amount = min(counts[length] / copies for length, copies in found.items())
         for length, copies in found.items():
             covered[length] += amount * copies / counts[length]
@@ -90,10 +90,20 @@ def solve(counts: np.ndarray, capacity: int, rounds: int = _ROUNDS) -> dict[Cont
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[int, Contents]]:
-    """``(sequences, contents)``: how many sequences hold which pieces; together exactly ``counts``."""
+    """``(sequences, contents)``: how many sequences hold which pieces; together exactly ``counts``.
+
+    The program is solved from two starts, since squared lengths suit tables with
+    many pieces that can't share a sequence; the plan with fewer sequences is taken.
+    """
+    plans = [_round(solve(counts, capacity, power), counts, capacity) for power in (1, 2)]
+    return min(plans, key=lambda plan: sum(times for times, _ in plan))
+
+
+def _round(amounts: dict[Contents, float], counts: np.ndarray, capacity: int) -> list[tuple[int, Contents]]:
+    """Whole sequences by the solution as far as there are pieces, then every piece left where it fits best."""
     left = counts.astype(np.int64).copy()
     open_ones: dict[int, list[tuple[int, Contents]]] = {}  # by free room
-    for contents, amount in sorted(solve(counts, capacity).items(), key=lambda item: -item[1]):
+    for contents, amount in sorted(amounts.items(), key=lambda item: -item[1]):
         times = min([int(np.ceil(amount)), *[int(left[length]) // copies for length, copies in contents]])
         if times:
             for length, copies in contents:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-_MORE_SPACE = re.compile(r" \s|\s ")
+_MORE_SPACE = re.compile(r" \s|\s |\A | \Z")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 _HELD_BYTES = 160 << 20  # of remembered words and ids
 _GROUP = 1 << 20  # characters of texts that are worked on together
