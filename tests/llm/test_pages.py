@@ -26,6 +26,13 @@ def lines(page: str | None) -> list[str]:
         ("<p>3 < 4 and 5 > 2</p><img alt='>'><a title=\"a > b\">link</a>", ["3 < 4 and 5 > 2", "link"]),
         ("<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", ["one", "two", "a", "b"]),
         ("<p>unclosed <b>bold<p>next</div></p>", ["unclosed bold", "next"]),
+        *[
+            (f"<article><p>x</p><div class='{name}'><p>y</p></div><p>z</p></article>", expected)
+            for name, expected in [
+                *[(name, ["x", "z"]) for name in ("reader-comments", "user-comments", "comment-body", "comment-text", "discussion", "ad-300x250")],
+                *[(name, ["x", "y", "z"]) for name in ("has-comments", "comments-open", "no-ads", "reader", "adventure")],
+            ]
+        ],
         ("<main class='has-sidebar'><p>x</p><div class='sidebar left'>y</div></main>", ["x"]),
         ("<div id='page-with-header'><div class='site-header'>menu</div><p>x</p></div>", ["x"]),
         ("<div class=widget>a<div class=ad>b</div><article class=notice>x<div class=comments><article>y</article></div></article></div>", ["a", "x"]),
@@ -94,6 +101,12 @@ def test_lines_shared_with_the_nearest_page_are_deleted(spark):
     ]
 
 
+def test_pages_that_differ_only_in_the_query_are_neighbours(spark):
+    rows = [(i, f"https://a.org/view?id={i}#top", f"<div>menu</div><div>text {i}</div><div>footer</div>") for i in range(3)]
+    got = html_text.main_text(spark.createDataFrame(rows, "key int, url string, html string")).collect()
+    assert sorted(row.text for row in got) == ["text 0", "text 1", "text 2"]
+
+
 def test_no_pages_give_no_texts(spark):
     assert html_text.main_text(spark.createDataFrame([], "key long, url string, html string")).count() == 0
 

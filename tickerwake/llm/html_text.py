@@ -44,6 +44,10 @@ PLACE_WORDS = {
     "primary", "right", "second", "secondary", "section", "signup", "site", "slot", "sticky", "stories", "thread", "toggle", "top",
     "unit", "wrap", "wrapper",
 }
+# Comments and adverts have names of many kinds (reader-comments, comment-body, ad-300x250): one of these words says it all,
+# unless another one says that the element only has, lacks or precedes them.
+SURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "discussion", "disqus", "sponsored"}
+ABOUT_WORDS = {"allowed", "closed", "disabled", "enabled", "free", "has", "hide", "no", "off", "on", "open", "with", "without"}
 # Elements that start a new block of text; the rest runs on within one.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
@@ -77,7 +81,8 @@ def page_lines(page: str | None) -> list[tuple[bool, str]]:
 def _named_noise(attributes: str) -> bool:
     names = " ".join(name.strip("\"'") for name in _NAMES.findall(attributes)).lower().split()
     words = [set(re.findall(r"[^\W_]*[^\W\d_][^\W_]*", name)) for name in names]
-    return any(own <= LEFT_OUT_WORDS | PLACE_WORDS and not own.isdisjoint(LEFT_OUT_WORDS) for own in words)
+    sure = any(not own.isdisjoint(SURE_WORDS) and own.isdisjoint(ABOUT_WORDS) for own in words)
+    return sure or any(own <= LEFT_OUT_WORDS | PLACE_WORDS and not own.isdisjoint(LEFT_OUT_WORDS) for own in words)
 
 
 def _parsed(page: str, kept: set[int]) -> tuple[list[tuple[int, str]], set[int]]:
@@ -224,8 +229,8 @@ def _deleted(path: pd.Series, lines: pd.Series, paths: pd.Series, neighbours: pd
 def shared_lines(pages: DataFrame) -> DataFrame:
     """``key, deleted`` for rows ``key, url, html``: numbers of the lines that a page shares with its nearest neighbour.
 
-    Neighbours stand next to each other by path within their host and differ in
-    path, as equal paths are the same page.  A page that shares all its lines is a
+    Neighbours stand next to each other by path within their host.  Equal lines
+    under an equal path are the same page.  A page that shares all its lines is a
     copy and keeps them.  Only pages that have lines to delete are returned: none
     with a marked article, and none without a key or host.  Rows with the same
     key are one page.
@@ -234,6 +239,8 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     place = {"host": url_host(F.col("url")), "path": url_path(F.col("url"))}
     named = pages.withColumns(place).select("key", "host", "path", hashed("html").alias("page"))
     named = named.where("key is not null and host != ''").select("key", "host", "path", "page.*")
+    # A path may lead to many pages, told apart by the query.
+    named = named.withColumn("path", F.concat("path", F.lit("#"), F.hex(F.xxhash64("lines"))))
     one = named.groupBy("host", "path").agg(F.min(F.struct("key", "lines")).alias("page"))
     placed = with_position(one.select("host", "path", "page.lines"), [F.col("host"), F.col("path")])
     beside = F.explode(F.array(F.col("pos") - 1, F.col("pos") + 1)).alias("pos")
