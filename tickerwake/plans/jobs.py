@@ -26,6 +26,7 @@ from tickerwake.operators.returns import returns_since_mention
 from tickerwake.schemas import FIRST_MENTIONS, MENTION_QUEUE, PRICE_COLUMNS, QUOTE_RESPONSES, RESULTS, STORED_RETURNS
 from tickerwake.session import job_database, use_utc
 from tickerwake.sources.sinks import (
+    WRITTEN,
     append_table,
     create_keyed_table,
     newest_rows,
@@ -150,32 +151,32 @@ def append_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
 
 
 # Rows of a later write win over those of an earlier one, whatever their times say.
-WRITTEN = StructField("written", LongType())
+WRITE_NUMBER = StructField(WRITTEN, LongType())
 
 
 def create_results_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
     """Create the results table keyed by ``(author, ticker)``, holding the current row of each stored key."""
-    schema = StructType([*STORED_RETURNS.fields, WRITTEN])
-    created = create_keyed_table(spark, table, schema, newest_rows(schema, RESULT_KEYS, ["written", *NEWEST_RESULT]))
-    return created if stored is None else upsert(stored.withColumn("written", F.lit(0)), table)
+    schema = StructType([*STORED_RETURNS.fields, WRITE_NUMBER])
+    created = create_keyed_table(spark, table, schema, newest_rows(schema, RESULT_KEYS, [WRITTEN, *NEWEST_RESULT]))
+    return created if stored is None else upsert(stored.withColumn(WRITTEN, F.lit(0)), table)
 
 
 def merge_results_job(fresh: DataFrame, run_time, table: str) -> DataFrame:
     """Upsert fresh results into the results table by ``(author, ticker)``; they carry ``run_time`` as ``computed_at``."""
     number = next_write(fresh.sparkSession, table)
-    return upsert(with_run_time(fresh, run_time).withColumn("written", F.lit(number)), table).drop("written")
+    return upsert(with_run_time(fresh, run_time).withColumn(WRITTEN, F.lit(number)), table)
 
 
 def create_queue_table(spark: SparkSession, table: str, stored: DataFrame | None = None) -> DataFrame:
     """Create the queue table keyed by ``(author, ticker)``, holding one merged row per stored key."""
-    created = create_keyed_table(spark, table, StructType([*MENTION_QUEUE.fields, WRITTEN]), CURRENT_QUEUE)
-    return created if stored is None else upsert(stored.withColumn("written", F.lit(0)), table)
+    created = create_keyed_table(spark, table, StructType([*MENTION_QUEUE.fields, WRITE_NUMBER]), CURRENT_QUEUE)
+    return created if stored is None else upsert(stored.withColumn(WRITTEN, F.lit(0)), table)
 
 
 def upsert_queue_job(new: DataFrame, run_time, table: str) -> DataFrame:
     """Merge fresh first mentions into the queue table without resetting claimed rows."""
     number = next_write(new.sparkSession, table)
-    return upsert(new_queue_rows(new, run_time).withColumn("written", F.lit(number)), table).drop("written")
+    return upsert(new_queue_rows(new, run_time).withColumn(WRITTEN, F.lit(number)), table)
 
 
 CLAIMS = StructType([StructField("claim", LongType()), *MENTION_QUEUE.fields, StructField("taken", LongType())])

@@ -66,6 +66,8 @@ def cell_text(cell: Column) -> Column:
 # Properties of a view: the table it shows, and the number of its last numbered write.
 VERSION_PROPERTY = "tickerwake.version"
 WRITE_PROPERTY = "tickerwake.write"
+# Column of keyed tables that numbers the write a row came with.
+WRITTEN = "written"
 # Property of a table: the version before it.
 BEFORE_PROPERTY = "tickerwake.before"
 
@@ -170,9 +172,12 @@ def create_keyed_table(spark: SparkSession, table: str, schema: StructType, curr
     ``current`` is a query over ``{changes}`` that folds all rows of a key into
     one.  Folding twice must give the same as folding once, so that a change may
     be appended again after a failure and the log may be compacted at any time.
+    A column ``written``, the number of the write, orders changes and is not shown.
     """
     publish_version(spark.createDataFrame([], schema), _changes(table))
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {current.format(changes=_changes(table))}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_state(table)} AS {current.format(changes=_changes(table))}")
+    shown = ", ".join(name for name in schema.fieldNames() if name != WRITTEN)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {shown} FROM {_state(table)}")
     return spark.table(table)
 
 
@@ -212,8 +217,12 @@ def compact(spark: SparkSession, table: str) -> None:
 
     Nothing else may write to the table meanwhile.
     """
-    publish_version(spark.table(table), _changes(table))
+    publish_version(spark.table(_state(table)), _changes(table))
 
 
 def _changes(table: str) -> str:
     return f"{table}_changes"
+
+
+def _state(table: str) -> str:
+    return f"{table}_state"
