@@ -79,6 +79,7 @@ FILE_HEADERS += [
 _TEXTS = Path(__file__).with_name("licence_texts")  # whole licences, each named by its SPDX name
 
 _WORD = r"[\p{L}\p{M}\p{N}]"
+_SLOTS = 64  # of the hash table of a template's bigrams
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -102,6 +103,10 @@ def _bigrams(words: Column, pair: Callable[[Column, Column], Column] = lambda a,
     return _let(words, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), pair))
 
 
+def _slot(bigram: Column) -> Column:
+    return F.pmod(bigram, F.lit(_SLOTS)).cast("int")
+
+
 def _known(templates: DataFrame, threshold: float) -> DataFrame:
     """One row: all ``templates``, and ``signs``, of which every text with a similar passage has one.
 
@@ -113,10 +118,13 @@ def _known(templates: DataFrame, threshold: float) -> DataFrame:
     sized = templates.dropna().distinct().where(F.size(words) > 1).select("licence", (F.size(words) - 1).alias("length"), F.array_sort(pairs).alias("pairs"))
     # The margin keeps rounding from excluding passages exactly on the threshold.
     least = F.ceil(F.size("pairs") * threshold / (2 - threshold) - 1e-6).cast("int")
-    each = sized.select("licence", "length", F.col("pairs.pair").alias("bigrams"), least.alias("least"))
+    table = _let(F.col("pairs.pair"), lambda pairs: F.transform(
+        F.sequence(F.lit(0), F.lit(_SLOTS - 1)), lambda slot: F.filter(pairs, lambda pair: _slot(pair) == slot)
+    ))
+    each = sized.select("licence", "length", F.col("pairs.pair").alias("bigrams"), least.alias("least"), table.alias("table"))
     signs = F.slice("bigrams", 1, F.size("bigrams") - F.col("least") + 1)
     return each.agg(
-        F.array_sort(F.collect_list(F.struct("licence", "length", "bigrams", "least"))).alias("templates"),
+        F.array_sort(F.collect_list(F.struct("licence", "length", "bigrams", "least", "table"))).alias("templates"),
         F.array_distinct(F.flatten(F.collect_list(signs))).alias("signs"),
     )
 
@@ -136,7 +144,8 @@ def _windows(bigrams: Column, template: Column) -> Column:
     Windows with too few bigrams of the template, counting repeated ones, are left out.
     """
     last = F.greatest(F.size(bigrams) - template["length"], F.lit(0))
-    met = F.filter(F.sequence(F.lit(0), F.size(bigrams) - 1), lambda i: F.array_contains(template["bigrams"], F.get(bigrams, i)))
+    known = lambda bigram: F.array_contains(F.get(template["table"], _slot(bigram)), bigram)
+    met = F.filter(F.sequence(F.lit(0), F.size(bigrams) - 1), lambda i: known(F.get(bigrams, i)))
     dense = _let(met, lambda m: F.filter(m, lambda at, i: (at < last) & (F.get(m, i + template["least"] - 1) < at + template["length"])))
     return F.transform(F.concat(dense, F.array(last)), lambda at: F.struct(at.alias("start"), template["length"].alias("length")))
 
