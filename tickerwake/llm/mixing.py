@@ -18,6 +18,7 @@ from tickerwake.session import checkpoint_root
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 BLOCK_WORDS = 2048
+SHARD_WORDS = 1 << 22
 _BUCKET_ROWS = 10_000
 _SLOTS_PER_TASK_ROW = 10_000
 _WALKS = 32
@@ -101,19 +102,21 @@ def draw_slots(targets: DataFrame, shards: int, block_words: int = BLOCK_WORDS,
 
 
 def mix_sources(
-    documents: DataFrame, shards: int = 64, block_words: int = BLOCK_WORDS, weights: tuple[int, ...] = (5, 2, 1), most: int = 3
+    documents: DataFrame, shard_words: int = SHARD_WORDS, block_words: int = BLOCK_WORDS, weights: tuple[int, ...] = (5, 2, 1), most: int = 3
 ) -> DataFrame:
     """``key, size, source_size, target, parts`` for each row ``key, source, size``.
 
     ``parts`` lists what the mix takes of the document: ``pass, start, words,
     shard``, with word numbers from 0.  A pass takes a word at most once, and
-    there are at most ``most`` passes.  An empty document has no parts.  Repeated
+    there are at most ``most`` passes.  There are as many shards as give each about
+    ``shard_words`` words.  An empty document has no parts.  Repeated
     rows are documents of their own, and reruns draw the same mix.
     """
     checkpoint_root(documents.sparkSession)
     # Sizes come from the texts, which are read once for them.
     rows = documents.select("key", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")).checkpoint()
-    buckets = -(-rows.count() // _BUCKET_ROWS) or 1
+    n_rows, n_words = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    buckets, shards = -(-n_rows // _BUCKET_ROWS) or 1, -(-n_words // shard_words) or 1
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = rows.withColumns({"name": name, "bucket": F.pmod(F.xxhash64("key", "size"), F.lit(buckets))})
     sums = rows.groupBy("name", "bucket").agg(F.first("source").alias("source"), F.sum("size").alias("bucket_size"))
