@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tickerwake.llm.batches import batched_udf, bound_batches
-from tickerwake.llm.word_cache import WordCache, text_groups, words
+from tickerwake.llm.word_cache import WordCache, text_groups
 from tickerwake.session import new_work_dir
 
 END = 0  # the id behind every text
@@ -201,7 +201,8 @@ def cut_texts(texts: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, some in text_groups(batches):
-            ids = [x + END.to_bytes(4, "little") for x in map(_ids(tokenizer).ids, map(words, some))]
+            cut_up = [text.replace("\n", " ").split(" ") for text in some]  # white space has no tokens, so it may part words anywhere
+            ids = [x + END.to_bytes(4, "little") for x in map(_ids(tokenizer).ids, cut_up)]
             pieces = [(row, at) for row, x in enumerate(ids) for at in range(0, len(x), 4 * capacity)]
             row, at = np.array(pieces).T
             cut_ids = [ids[i][a : a + 4 * capacity] for i, a in pieces]
