@@ -14,8 +14,10 @@ from tickerwake.plans.jobs import (
     publish_report_job,
     upsert_queue_job,
 )
-from tickerwake.sources.sinks import compact, expire_versions, publish_version, versions
+from tickerwake.sources.sinks import compact, expire_versions, publish_version, upsert, versions
+from tickerwake.sources.tables import KeyRange, jdbc_options
 from tickerwake.sources.ticker_store import create_ticker_table, rows_of_tickers
+from tickerwake.streaming.jobs import create_daily_tables, facts_of_days
 from pyspark.sql import functions as F
 
 DAY, NOW, FUTURE = dt.date(2023, 1, 2), dt.datetime(2024, 1, 1), dt.datetime(2099, 1, 1)
@@ -109,3 +111,42 @@ def test_only_the_buckets_of_wanted_tickers_are_read(spark):
     assert {row.ticker for row in rows} == {"T7"}
     scanned = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ticker_bucket" in scanned or "ticker_bucket" in scanned.split("PartitionFilters")[1][:120]
+
+
+def rows_scanned(frame) -> int:
+    """Rows that left the file scans of a frame when it was collected."""
+    def scans(plan):
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return scans(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return scans(plan.plan())
+        own = [plan.metrics().apply("numOutputRows").value()] if name == "FileSourceScanExec" else []
+        children = plan.children()
+        return own + [found for i in range(children.size()) for found in scans(children.apply(i))]
+
+    frame.collect()
+    return sum(scans(frame._jdf.queryExecution().executedPlan()))
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_only_files_with_the_days_of_a_batch_are_read(spark, compacted):
+    facts, counts = job_table(spark, f"facts_{compacted}"), job_table(spark, f"counts_{compacted}")
+    create_daily_tables(spark, facts, counts)
+    days = [DAY + dt.timedelta(n) for n in range(10)]
+    for day in days:
+        new = spark.range(30_000).select(F.concat(F.lit("T"), "id").alias("ticker"), F.lit(day).alias("day"), "id", F.lit("a").alias("author"))
+        upsert(new, facts)
+    if compacted:
+        compact(spark, facts, "day")
+    touched = spark.createDataFrame([("T7", days[3]), ("T8", days[3])], "ticker string, day date")
+    found = facts_of_days(spark.table(facts), touched)
+    assert rows_scanned(found) < 100_000  # of 300,000
+    assert sorted(map(tuple, found.collect())) == [("T7", days[3], 7, "a"), ("T8", days[3], 8, "a")]
+
+
+def test_key_ranges_are_read_in_parts():
+    assert jdbc_options("SELECT 1") == jdbc_options("SELECT 1", KeyRange("id", 5, 9)) == {"query": "SELECT 1"}
+    options = jdbc_options("SELECT id FROM posts", KeyRange("id", 1, 2001, 1000))
+    assert options.pop("dbtable") == "(SELECT id FROM posts) AS found"
+    assert options == {"partitionColumn": "id", "lowerBound": "1", "upperBound": "2002", "numPartitions": "3"}

@@ -212,12 +212,14 @@ def next_write(spark: SparkSession, table: str) -> int:
     return number
 
 
-def compact(spark: SparkSession, table: str) -> None:
+def compact(spark: SparkSession, table: str, order: str | None = None) -> None:
     """Replace the changes of a keyed table by its current rows, so that reading it folds less.
 
-    Nothing else may write to the table meanwhile.
+    Nothing else may write to the table meanwhile.  With ``order``, each file holds a
+    range of that column, so that readers of some values skip the other files.
     """
-    publish_version(spark.table(_state(table)), _changes(table))
+    rows = spark.table(_state(table))
+    publish_version(rows.repartitionByRange(order).sortWithinPartitions(order) if order else rows, _changes(table))
 
 
 def _changes(table: str) -> str:

@@ -6,6 +6,8 @@ Catalyst prune down to the nested fields a job actually uses.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,39 @@ def read_sql(spark: SparkSession, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
-    """Read the rows of a SQL query from an external database over JDBC."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+@dataclass(frozen=True)
+class KeyRange:
+    """A whole-number column and its range, by which the rows of a query are read in parts of ``step`` keys.
+
+    Rows outside the range, and those without a key, come with the first or last part.
+    """
+
+    column: str
+    least: int
+    greatest: int
+    step: int = 1_000_000
+
+    @property
+    def parts(self) -> int:
+        return max(-(-(self.greatest - self.least + 1) // self.step), 1)
+
+
+def jdbc_options(query: str, keys: KeyRange | None = None) -> dict[str, str]:
+    """How the rows of a SQL query are read over JDBC: by one connection, or by one for each part of a key range."""
+    if keys is None or keys.parts == 1:
+        return {"query": query}
+    return {
+        "dbtable": f"({query}) AS found",
+        "partitionColumn": keys.column,
+        "lowerBound": str(keys.least),
+        "upperBound": str(keys.greatest + 1),
+        "numPartitions": str(keys.parts),
+    }
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None, keys: KeyRange | None = None) -> DataFrame:
+    """Read the rows of a SQL query from an external database over JDBC, in parallel if their key range is given."""
+    return spark.read.format("jdbc").options(url=url, **jdbc_options(query, keys), **(properties or {})).load()
 
 
 def timeline_of_accounts(posts: DataFrame, accounts: DataFrame) -> DataFrame:

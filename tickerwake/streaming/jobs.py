@@ -29,8 +29,10 @@ def landed_stream(spark: SparkSession, folder: str, name: str, schema: StructTyp
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
-def _run(stream: DataFrame, handle, checkpoint: str, drain: bool = True, keyed: tuple[str, ...] = ()) -> StreamingQuery:
-    """Start the stream; the ``keyed`` tables that it alone writes are compacted now and then.
+def _run(
+    stream: DataFrame, handle, checkpoint: str, drain: bool = True, keyed: tuple[str, ...] = (), order: str | None = None
+) -> StreamingQuery:
+    """Start the stream; the ``keyed`` tables that it alone writes are compacted now and then, in ``order`` of a column.
 
     Batches run in a session of their own, so the starting one is told of new files.
     """
@@ -39,7 +41,7 @@ def _run(stream: DataFrame, handle, checkpoint: str, drain: bool = True, keyed:
         handle(batch, batch_id)
         if (batch_id + 1) % COMPACT_EVERY == 0:
             for table in keyed:
-                compact(batch.sparkSession, table)
+                compact(batch.sparkSession, table, order)
         for table in keyed:
             stream.sparkSession.catalog.refreshTable(table)
 
@@ -97,23 +99,34 @@ def create_daily_tables(spark: SparkSession, facts: str, counts: str) -> None:
     create_keyed_table(spark, counts, DAILY_COUNTS, newest_rows(DAILY_COUNTS, ["ticker", "day"], ["n_posts", "n_authors"]))
 
 
+def facts_of_days(facts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The facts of the ``(ticker, day)`` keys in ``touched``; files without one of their days are skipped.
+
+    The days are looked up first; there are no more of them than the calendar has.
+    """
+    days = [row.day for row in touched.select("day").distinct().collect()]
+    return facts.where(F.col("day").isin(days)).join(touched, ["ticker", "day"], "left_semi")
+
+
 def start_daily_mentions(posts: DataFrame, facts: str, counts: str, checkpoint: str, drain: bool = True) -> StreamingQuery:
     """Per (ticker, UTC day of posting): distinct posts and authors, late landings included.
 
     The facts table keeps each distinct (ticker, day, post, author) once; counts
     of the touched (ticker, day) keys are recomputed from it, so repeated
     landings and replays count once.  Counts only grow, so the greatest is current.
+    A batch adds files that hold its own days, so the next ones read few of them.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = post_tickers(batch).select("ticker", utc_date("ts").alias("day"), "id", "author").distinct()
-        stored = upsert(new, facts).join(new.select("ticker", "day").distinct(), ["ticker", "day"], "left_semi")
+        new = post_tickers(batch).select("ticker", utc_date("ts").alias("day"), "id", "author").distinct().persist()
+        stored = facts_of_days(upsert(new, facts), new.select("ticker", "day").distinct())
         recount = stored.groupBy("ticker", "day").agg(
             F.countDistinct("id").alias("n_posts"), F.countDistinct("author").alias("n_authors")
         )
         upsert(recount, counts)
+        new.unpersist()
 
-    return _run(posts, handle, checkpoint, drain, (facts, counts))
+    return _run(posts, handle, checkpoint, drain, (facts, counts), "day")
 
 
 # Clean posts ------------------------------------------------------------------
