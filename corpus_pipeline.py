@@ -66,16 +66,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """What the mix takes of each document: one row for every pass that takes words of it.
 
     A pass that takes all words has the whole text.  Documents without words are
-    not mixed.  Rows lie by output shard, each in that of the first block it is
-    taken from, and in random order within it.
+    not mixed.
     """
     sized = docs.select(row_key(docs).alias("key"), "source", mixing.count_words(F.col("text")).alias("size"))
     parts = mixing.mix_sources(sized).select("key", "size", F.explode("parts").alias("part"))
     passes = parts.groupBy("key", "size", "part.pass").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     taken = docs.join(passes, row_key(docs) == passes["key"])
     text = mixing.take_words(docs["text"], passes["size"], passes["parts"])
-    shard = passes["parts"][0]["shard"]
-    taken = taken.repartition(shard).sortWithinPartitions(shard, F.xxhash64(passes["key"], passes["pass"]))
     changed = {"text": text.alias("text"), "n_chars": F.length(text).cast("long").alias("n_chars")}
     return taken.select([changed.get(name, docs[name]) for name in docs.columns])
 
