@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tickerwake.llm import queries, vector_search
 from tickerwake.llm.characteristic import join_remainders, largest_roots, polynomial_modulo, primes_below
-from tickerwake.llm.packing import cut_texts, pack, plan_sequences
+from tickerwake.llm.packing import cut_texts, pack, plan_sequences, word_encoder
 from tickerwake.llm.token_alignment import align_texts, common_ends, count_links
 from tickerwake.llm.whitening import whiten
 
@@ -97,6 +97,13 @@ def test_cutting_and_packing(texts, files, capacity):
     assert pack(pieces.limit(0), capacity).count() == 0
 
 
+def test_words_are_encoded_as_by_the_whole_tokenizer(files):
+    own, encode = Tokenizer.from_str(files["word_bpe_49k.json"].decode()), word_encoder(files["word_bpe_49k.json"])
+    latin = [word for c in map(chr, range(0x21, 0x250)) for word in (c, f"a{c}b", f"A'S{c}1", f"{c}'T9{c}{c}")]
+    for word in [*latin, "", "x<|endoftext|>y", "<|ENDOFTEXT|>", "we'd've", "ΣΑΣ", "e\u0301a", "a\x85b", "\x1c", "東京"]:
+        assert np.frombuffer(encode(word), "<u4").tolist() == own.encode(word, add_special_tokens=False).ids, word
+
+
 def check_sequences(packed, capacity):
     """Every sequence is filled from 0 without gaps and overlaps; returns their number."""
     filled = defaultdict(int)

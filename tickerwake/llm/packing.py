@@ -15,16 +15,19 @@ from __future__ import annotations
 
 import bisect
 import functools
+import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickerwake.llm.batches import batched_udf, bound_batches
 from tickerwake.llm.word_cache import WordCache, text_groups
@@ -35,6 +38,8 @@ _ROUNDS = 100
 _SHARPNESS = 4.0  # how fast the weight of a length falls as it is covered
 _SMALL = 8  # pieces shorter than one part in so many of a sequence only fill gaps
 
+_LATIN = regex.compile(r"[!-~\u00a1-\u024f]+")  # no white space, and every letter is one composed character
+
 Contents = tuple[tuple[int, int], ...]  # (length, pieces of that length) of one sequence
 
 
@@ -183,19 +188,44 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
+def word_encoder(tokenizer: bytes) -> Callable[[str], bytes]:
+    """The ids of a word by a tokenizer as ``cut_texts`` takes it.
+
+    Preparing a word costs the tokenizer several times as much as finding its
+    tokens.  So Latin words are lower-cased and cut here, by the pattern in the
+    file, and only their parts are looked up; all other words, and those with a
+    special token, go through the whole tokenizer.
+    """
+    own = Tokenizer.from_str(tokenizer.decode())
+    settings = json.loads(tokenizer)
+    parts = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    special = [token["content"] for token in settings["added_tokens"]]
+    octets, model = ByteLevel(add_prefix_space=False, use_regex=False), own.model
+
+    def encode(word: str) -> bytes:
+        if _LATIN.fullmatch(word) is None or any(token in word for token in special):
+            return np.array(own.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        found = parts.findall(word.lower())
+        if not word.isascii():  # ASCII characters stand for their own bytes
+            found = [octets.pre_tokenize_str(part)[0][0] for part in found]
+        return np.array([token.id for part in found for token in model.tokenize(part)], "<u4").tobytes()
+
+    return encode
+
+
 @functools.lru_cache(maxsize=1)
 def _ids(tokenizer: bytes) -> WordCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-    own = Tokenizer.from_str(tokenizer.decode())
-    return WordCache(lambda word: np.array(own.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    return WordCache(word_encoder(tokenizer))
 
 
 def cut_texts(texts: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:
     """``key, piece, start, length, ids`` for each row ``key, text``: its tokens and an end mark.
 
     Only texts of more than ``capacity`` tokens are cut, into pieces of that many;
-    the last one may be shorter.  ``tokenizer`` is a file of ``tokenizers`` that drops
-    white space; ``ids`` are packed as little-endian unsigned 32-bit integers.  A null
+    the last one may be shorter.  ``tokenizer`` is a file of ``tokenizers`` that lower-cases
+    texts, cuts them by a pattern that drops white space and codes the bytes of each part
+    by BPE; ``ids`` are packed as little-endian unsigned 32-bit integers.  A null
     text is an empty one and has the end mark alone.
     """
 
