@@ -84,6 +84,7 @@ CASES = [
     (tq.traded_value_weighted_returns, tq.TRADED_VALUE_WEIGHTED_RETURNS_SQL),
     (tq.recover_lost_claims, tq.RECOVER_LOST_CLAIMS_SQL),
     (tq.author_sector_returns, tq.AUTHOR_SECTOR_RETURNS_SQL),
+    (tq.author_sector_benchmark_lag, tq.AUTHOR_SECTOR_BENCHMARK_LAG_SQL),
     (tq.author_paper_portfolio, tq.AUTHOR_PAPER_PORTFOLIO_SQL),
 ]
 

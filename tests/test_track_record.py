@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import bar, bars_df
 from tickerwake.operators.returns import returns_since_mention
-from tickerwake.operators.track_record import paper_portfolio, sector_returns
+from tickerwake.operators.track_record import lead_over_sector, paper_portfolio, sector_returns
 
 DAYS = [dt.date(2021, 1, day) for day in (4, 5, 6)]
 
@@ -51,3 +51,28 @@ def test_unlisted_tickers_have_no_peers(spark, bars):
     named = mentions(spark, ("a", "UP", DAYS[0]), ("a", "GAP", DAYS[0]))
     got = sector_returns(returns_since_mention(named, bars), bars, listings).collect()
     assert [tuple(row) for row in got] == [("a", None, 2, 0.75, None)]
+
+
+def test_lead_over_sector_leaves_the_ticker_itself_out(spark):
+    closes = {
+        "OWN": (1.0, 9.0, 9.0, 9.0),  # its own jump on the second day is no move of its peers
+        "P1": (10.0, 10.0, 11.0, 11.0),
+        "P2": (10.0, 10.0, 10.0, 11.0),  # as large a move as that of P1, but later
+        "ALONE": (1.0, 2.0, 3.0, 4.0),
+        "ZERO": (0.0, 5.0, 5.0, 5.0),  # no change can be told from 0
+        "STILL": (1.0, 1.0, 1.0, 1.0),
+    }
+    days = [dt.date(2021, 1, day) for day in (4, 5, 6, 7)]
+    rows = [bar(ticker, day, 1.0, 1.0, 1.0, close) for ticker, prices in closes.items() for day, close in zip(days, prices)]
+    rows += [rows[0], bar("P1", dt.date(2021, 3, 1), 1.0, 1.0, 1.0, 99.0)]  # too far from all but one mention
+    listed = [("OWN", "Tech"), ("P1", "Tech"), ("P2", "Tech"), ("ALONE", "One"), ("ZERO", "Flat"), ("STILL", "Flat"), ("NONE", None)]
+    listings = spark.createDataFrame(listed, "ticker string, sector string")
+    named = mentions(
+        spark, ("a", "OWN", days[0]), ("b", "OWN", days[3]), ("b", "P1", days[0]), ("c", "ALONE", days[0]), ("c", "STILL", days[0]),
+        ("c", "NONE", days[0]), ("c", "UNLISTED", days[0]), ("d", "OWN", dt.date(2021, 1, 30)),
+    )
+    got = sorted(map(tuple, lead_over_sector(named, bars_df(spark, rows), listings).collect()))
+    # The peers of OWN moved on the third day, those of P1 on the second.
+    assert got == [
+        ("a", "Tech", 1, 1, 2.0), ("b", "Tech", 2, 2, 0.0), ("c", "Flat", 1, 0, None), ("c", "One", 1, 0, None), ("d", "Tech", 1, 1, 30.0),
+    ]

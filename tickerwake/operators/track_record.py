@@ -83,6 +83,55 @@ def sector_returns(returns: DataFrame, bars: DataFrame, listings: DataFrame) ->
     )
 
 
+# How far from a mention its sector's largest move is looked for.
+MOVE_DAYS = 30
+
+
+def sector_peer_moves(bars: DataFrame, listings: DataFrame, asked: DataFrame, days: int = MOVE_DAYS) -> DataFrame:
+    """When the peers of a ticker moved most within ``days`` of a day: ``moved_at`` for each ``ticker, first_mention_date``.
+
+    ``asked`` holds distinct rows ``ticker, sector, first_mention_date``.  The peers' move at a bar
+    time is the mean change of their closes since the bar before, without the ticker itself.  Each
+    mean is made once per ticker and time, from sums over the tickers before and after it, so no
+    ticker is paired with its peers.  Equal moves count as the earliest, and peers that never moved give no row.
+    """
+    closes = daily_extremes(bars.where("close is not null")).select("ticker", "bar_ts", F.col("hi.close").alias("close"))
+    previous = F.lag("close").over(Window.partitionBy("ticker").orderBy("bar_ts"))
+    sectors = listings.select("ticker", "sector").join(asked.select("sector").distinct(), "sector", "left_semi")
+    change = relative_change(F.col("close"), previous)
+    changes = closes.select("ticker", "bar_ts", change.alias("change")).where("change is not null").join(sectors, "ticker")
+
+    together = Window.partitionBy("sector", "bar_ts")
+    sides = [together.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("ticker"), F.desc("ticker"))]
+    total = sum(F.coalesce(F.sum("change").over(side), F.lit(0.0)) for side in sides)
+    others = F.try_divide(total, sum(F.count("change").over(side) for side in sides))
+    without_own = changes.select("ticker", "bar_ts", F.struct(others.alias("mean")).alias("others"))
+    whole = changes.groupBy("sector", "bar_ts").agg(F.avg("change").alias("mean")).withColumn("day", utc_date("bar_ts"))
+
+    day = F.col("first_mention_date")
+    near = asked.withColumn("day", F.explode(F.sequence(F.date_sub(day, days), F.date_add(day, days))))
+    seen = near.join(whole, ["sector", "day"]).join(without_own, ["ticker", "bar_ts"], "left")
+    move = F.round(F.when(F.col("others").isNull(), F.col("mean")).otherwise(F.col("others.mean")), 9)
+    largest = F.min(F.struct((-F.abs("move")).alias("rank"), "bar_ts"))
+    moved = seen.withColumn("move", move).where("move <> 0").groupBy("ticker", "first_mention_date").agg(largest.alias("largest"))
+    return moved.select("ticker", "first_mention_date", F.col("largest.bar_ts").alias("moved_at"))
+
+
+def lead_over_sector(mentions: DataFrame, bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per author and sector, the mean days from first mentions to the largest move of the ticker's peers.
+
+    It is negative if the peers moved first.  Mentions whose ticker has no sector are left out, and
+    those whose peers did not move are counted but have no lead.
+    """
+    named = mentions.select(*MENTION_KEYS).join(listings.where("sector is not null").select("ticker", "sector"), "ticker")
+    moves = sector_peer_moves(bars, listings, named.select("ticker", "sector", "first_mention_date").distinct())
+    lead = F.date_diff(utc_date("moved_at"), F.col("first_mention_date"))
+    scored = named.join(moves, ["ticker", "first_mention_date"], "left").withColumn("lead", lead)
+    return scored.groupBy("author", "sector").agg(
+        F.count(F.lit(1)).alias("n_mentions"), F.count("lead").alias("n_scored"), F.avg("lead").alias("mean_lead_days")
+    )
+
+
 def closes_on_all_days(bars: DataFrame, days: DataFrame) -> DataFrame:
     """``ticker, bar_ts, close``: each ticker's last known close at every time of ``days`` since its first one.
 

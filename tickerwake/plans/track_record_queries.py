@@ -49,6 +49,26 @@ peers AS (
 SELECT author, s.sector, count(*) AS n_scored, avg(close_delta) AS mean_close_delta, avg(peer_delta) AS mean_peer_delta
 FROM scored s LEFT JOIN peers p ON p.sector = s.sector AND p.first_mention_date = s.first_mention_date GROUP BY author, s.sector"""
 
+AUTHOR_SECTOR_BENCHMARK_LAG_SQL = f"""WITH {FIRST_MENTIONS},
+closes AS (
+  SELECT ticker, timezone('UTC', bar_ts) AS bar_time, close FROM price_bars WHERE close IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, bar_ts
+    ORDER BY open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, close DESC) = 1),
+changes AS (
+  SELECT ticker, bar_time, (close - previous) / previous AS change
+  FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY bar_time) AS previous FROM closes) WHERE previous <> 0),
+named AS (SELECT fm.author, fm.ticker, first_mention_date, sector FROM fm JOIN ticker_listings l ON l.ticker = fm.ticker WHERE sector IS NOT NULL),
+moves AS (
+  SELECT a.ticker, first_mention_date, bar_time, round(avg(change), 9) AS move
+  FROM (SELECT DISTINCT ticker, sector, first_mention_date FROM named) a
+  JOIN ticker_listings p ON p.sector = a.sector AND p.ticker <> a.ticker
+  JOIN changes c ON c.ticker = p.ticker AND CAST(bar_time AS DATE) BETWEEN first_mention_date - 30 AND first_mention_date + 30 GROUP BY ALL),
+moved AS (
+  SELECT ticker, first_mention_date, CAST(bar_time AS DATE) - first_mention_date AS lead_days FROM moves WHERE move <> 0
+  QUALIFY row_number() OVER (PARTITION BY ticker, first_mention_date ORDER BY abs(move) DESC, bar_time) = 1)
+SELECT author, sector, count(*) AS n_mentions, count(lead_days) AS n_scored, avg(lead_days) AS mean_lead_days
+FROM named n LEFT JOIN moved m ON m.ticker = n.ticker AND m.first_mention_date = n.first_mention_date GROUP BY author, sector"""
+
 AUTHOR_PAPER_PORTFOLIO_SQL = f"""WITH {FIRST_MENTIONS}, {returns_from('fm')},
 stakes AS (SELECT author, ticker, bar_ts AS since, close AS paid FROM ranked WHERE rf = 1 AND close <> 0),
 closes AS (
@@ -97,6 +117,12 @@ def author_sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.sector_returns(returns, bars, read_landed(spark, data_dir, "ticker_listings"))
 
 
+def author_sector_benchmark_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an account names stocks before the rest of their sector moves, or after."""
+    mentions, bars = first_mentions(inputs.posts(spark, data_dir)), inputs.bars(spark, data_dir)
+    return tr.lead_over_sector(mentions, bars, read_landed(spark, data_dir, "ticker_listings"))
+
+
 def author_paper_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """What following an account's first mentions with equal stakes would have been worth on every trading day."""
     return tr.paper_portfolio(first_mentions(inputs.posts(spark, data_dir)), inputs.bars(spark, data_dir))
