@@ -132,19 +132,27 @@ def lead_over_sector(mentions: DataFrame, bars: DataFrame, listings: DataFrame)
     )
 
 
+def numbered_days(bars: DataFrame) -> DataFrame:
+    """``bar_ts, n, last``: the distinct times of all bars numbered from 1, with how many there are."""
+    in_order = F.row_number().over(Window.orderBy("bar_ts"))  # a row per trading day
+    days = bars.select("bar_ts").distinct()
+    return days.select("bar_ts", in_order.alias("n"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last"))
+
+
 def closes_on_all_days(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """``ticker, bar_ts, close``: each ticker's last known close at every time of ``days`` since its first one.
+    """``ticker, n, close``: each ticker's last known close on every day of ``days`` since its first one.
 
-    ``days`` holds the distinct ``bar_ts`` of all tickers.  Each close is repeated
-    up to the day before the ticker's next one, found by numbering the days.
+    ``days`` is what ``numbered_days`` returns.  Each close is repeated up to the
+    day before the ticker's next one.
     """
-    in_order = F.row_number().over(Window.orderBy("bar_ts"))  # a row per trading day
-    numbered = days.select("bar_ts", in_order.alias("n"), F.count(F.lit(1)).over(Window.partitionBy()).alias("last"))
     closes = daily_extremes(bars.where("close is not null")).select("ticker", "bar_ts", F.col("hi.close").alias("close"))
     following = F.lead("n").over(Window.partitionBy("ticker").orderBy("n"))
-    until = closes.join(numbered, "bar_ts").withColumn("until", F.coalesce(following - 1, "last"))
-    held = until.select("ticker", "close", F.explode(F.sequence("n", F.col("until").cast("int"))).alias("n"))
-    return held.join(numbered, "n").select("ticker", "bar_ts", "close")
+    until = closes.join(F.broadcast(days), "bar_ts").withColumn("until", F.coalesce(following - 1, "last"))
+    return until.select("ticker", "close", F.explode(F.sequence("n", F.col("until").cast("int"))).alias("n"))
+
+
+# Closes of so many days, and the stakes of one of so many groups of authors, are brought together at a time.
+DAYS_TOGETHER, AUTHOR_GROUPS = 32, 8
 
 
 def paper_portfolio(mentions: DataFrame, bars: DataFrame) -> DataFrame:
@@ -153,16 +161,33 @@ def paper_portfolio(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     ``value`` is the mean worth of the stakes held by then, 1 being the price
     paid.  Mentions without a base bar, or whose base close is null or 0, buy
     nothing, and stakes are never sold.
+
+    Stakes times days are many more rows than stakes or closes.  So these are
+    moved as lists to where a group of authors is summed up over a stretch of
+    days, and are multiplied only there.
     """
+    days = numbered_days(bars)
     bought = bars_from_day(bars, mentions).select(
-        "ticker", "first_mention_date", F.col("base.bar_ts").alias("since"), F.col("base.prices.close").alias("paid")
+        "ticker", "first_mention_date", F.col("base.bar_ts").alias("bar_ts"), F.col("base.prices.close").alias("paid")
+    )
+    since = bought.where("paid <> 0").join(F.broadcast(days), "bar_ts").select("ticker", "first_mention_date", F.col("n").alias("since"), "paid")
+    group = F.pmod(F.xxhash64("author"), F.lit(AUTHOR_GROUPS)).alias("group")
+    stakes = mentions.join(since, ["ticker", "first_mention_date"]).groupBy("ticker", group).agg(
+        F.collect_list(F.struct("author", "since", "paid")).alias("stakes")
     )
-    stakes = mentions.join(bought.where("paid <> 0"), ["ticker", "first_mention_date"]).select("author", "ticker", "since", "paid")
     traded = bars.join(mentions.select("ticker").distinct(), "ticker", "left_semi")
-    closes = closes_on_all_days(traded, bars.select("bar_ts").distinct())
-    held = stakes.join(closes, (stakes["ticker"] == closes["ticker"]) & (closes["bar_ts"] >= stakes["since"]))
+    stretch = F.floor(F.col("n") / DAYS_TOGETHER).alias("stretch")
+    closes = closes_on_all_days(traded, days).groupBy("ticker", stretch).agg(
+        F.min("n").alias("first"), F.array_sort(F.collect_list(F.struct("n", "close")))["close"].alias("closes")
+    )
+    held = F.filter("stakes", lambda stake: stake["since"] < F.col("first") + F.size("closes"))
+    together = stakes.join(closes, "ticker").select("group", "stretch", "first", "closes", held.alias("stakes"))
+    keys = ["group", "stretch"]
+    by_stake = together.where(F.size("stakes") > 0).repartition(*keys).select(*keys, "first", "closes", F.explode("stakes").alias("stake"))
+    by_day = by_stake.select(*keys, "first", "stake.*", F.posexplode("closes").alias("at", "close")).withColumn("n", F.col("first") + F.col("at"))
     worth = F.col("close") / F.col("paid")
-    return held.groupBy("author", "bar_ts").agg(F.count(F.lit(1)).alias("n_positions"), F.avg(worth).alias("value"))
+    values = by_day.where("n >= since").groupBy(*keys, "author", "n").agg(F.count(F.lit(1)).alias("n_positions"), F.avg(worth).alias("value"))
+    return values.join(F.broadcast(days), "n").select("author", "bar_ts", "n_positions", "value")
 
 
 def recover_lost_claims(queue: DataFrame, stored: DataFrame, bars: DataFrame) -> DataFrame:
