@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import bar, bars_df
 from tests.test_plans import executed_plan
+from tickerwake.operators.returns import return_series
 from tickerwake.operators.track_record import paper_portfolio
 from tickerwake.session import use_utc
 
@@ -36,3 +37,7 @@ def steps_after(steps: list[str], *words: str) -> str:
 
 def test_worth_of_each_stake_and_day_is_not_shuffled(bars, named):
     assert "Exchange hashpartitioning" not in steps_after(final_steps(paper_portfolio(named, bars)), "Generate", "close")
+
+
+def test_return_paths_are_not_shuffled(bars, named):
+    assert "Exchange hashpartitioning" not in steps_after(final_steps(return_series(named, bars)), "Join", "bar_ts", ">=")

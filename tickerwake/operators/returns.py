@@ -94,26 +94,28 @@ def unpriced_mentions(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     return unpriced.select(*MENTION_KEYS)
 
 
-def bars_since_mention(mentions: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each mention paired with every bar row of its ticker from the mention day on.
+def _with_bars_since(mentions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each row of ``mentions`` with every bar row of its ticker from the mention day on.
 
-    The output itself is mentions times bars, so this is a range-conditioned
-    equi-join on ticker; repeated bar rows give repeated output rows.
+    The result is mentions times bars, so whatever else a mention needs belongs
+    in ``mentions``: a later join would move the whole product.
     """
-    m = mentions.select(*MENTION_KEYS, utc_midnight("first_mention_date").alias("_from"))
-    b = bars.select("ticker", "bar_ts", *PRICE_COLUMNS)
-    joined = m.join(b, (m["ticker"] == b["ticker"]) & (b["bar_ts"] >= m["_from"]))
-    return joined.select(
-        m["author"], m["ticker"], m["first_mention_date"], b["bar_ts"], *[b[p] for p in PRICE_COLUMNS]
-    )
+    since = bars["bar_ts"] >= utc_midnight(mentions["first_mention_date"])
+    joined = mentions.join(bars, (bars["ticker"] == mentions["ticker"]) & since)
+    return joined.drop(bars["ticker"])
+
+
+def bars_since_mention(mentions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each mention paired with every bar row of its ticker from the mention day on; repeated bar rows give repeated rows."""
+    joined = _with_bars_since(mentions.select(*MENTION_KEYS), bars.select("ticker", "bar_ts", *PRICE_COLUMNS))
+    return joined.select(*MENTION_KEYS, "bar_ts", *PRICE_COLUMNS)
 
 
 def return_series(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """``author, ticker, bar_ts, close_return`` for every bar row since each mention."""
-    base = bars_from_day(bars, mentions).select(
-        "ticker", "first_mention_date", F.col("base.prices.close").alias("_base_close")
-    )
-    path = bars_since_mention(mentions, bars).join(base, ["ticker", "first_mention_date"])
+    base = bars_from_day(bars, mentions).select("ticker", "first_mention_date", F.col("base.prices.close").alias("_base_close"))
+    based = mentions.select(*MENTION_KEYS).join(base, ["ticker", "first_mention_date"])
+    path = _with_bars_since(based, bars.select("ticker", "bar_ts", "close"))
     return path.select(
         "author", "ticker", "bar_ts", relative_change(F.col("close"), F.col("_base_close")).alias("close_return")
     )
