@@ -6,8 +6,8 @@ import pytest
 
 from tests.builders import bar, bars_df
 from tests.test_plans import executed_plan
-from tickerwake.operators.returns import return_series
-from tickerwake.operators.track_record import paper_portfolio
+from tickerwake.operators.returns import return_series, returns_since_mention
+from tickerwake.operators.track_record import paper_portfolio, sector_returns
 from tickerwake.session import use_utc
 
 DAYS = [dt.date(2021, 1, day) for day in (4, 5, 6)]
@@ -41,3 +41,11 @@ def test_worth_of_each_stake_and_day_is_not_shuffled(bars, named):
 
 def test_return_paths_are_not_shuffled(bars, named):
     assert "Exchange hashpartitioning" not in steps_after(final_steps(return_series(named, bars)), "Join", "bar_ts", ">=")
+
+
+def test_days_of_a_sector_become_rows_after_its_tickers_are_spread(spark, bars, named):
+    listings = spark.createDataFrame([("UP", "Tech"), ("GAP", "Tech")], "ticker string, sector string")
+    steps = final_steps(sector_returns(returns_since_mention(named, bars), bars, listings))
+    at = next(i for i, step in enumerate(steps) if "Generate explode(days" in step)
+    moved = next(i for i, step in enumerate(steps) if i > at and "Exchange hashpartitioning(ticker" in step)
+    assert not any("Join" in step for step in steps[at:moved])

@@ -67,12 +67,17 @@ def sector_returns(returns: DataFrame, bars: DataFrame, listings: DataFrame) ->
     A sector's return from a day is the mean over all its listed tickers, mentioned
     or not.  It is looked up once per ticker and distinct mention day of the sector,
     so the work is bounded by tickers times calendar days, however many authors
-    there are.  Tickers without a sector form a group without peers.
+    there are.  A sector's days stay one list until its tickers are spread out, so
+    that no task makes the rows of a whole sector.  Tickers without a sector form a
+    group without peers.
     """
     sectors = listings.select("ticker", "sector")
     scored = returns.where("close_delta is not null").join(sectors, "ticker", "left")
-    days = scored.select("sector", "first_mention_date").dropna().distinct()
-    lookups = bars_from_day(bars, days.join(sectors, "sector"))
+    days = scored.where("sector is not null").groupBy("sector").agg(F.collect_set("first_mention_date").alias("days"))
+    # A fixed number, as the lists say little about how many rows they become.
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = sectors.join(days, "sector").repartition(tasks, "ticker").select("ticker", F.explode("days").alias("first_mention_date"))
+    lookups = bars_from_day(bars, asked)
     change = relative_change(F.col("latest.prices.close"), F.col("base.prices.close"))
     moves = lookups.select("ticker", "first_mention_date", change.alias("move")).join(sectors, "ticker")
     peers = moves.groupBy("sector", "first_mention_date").agg(F.avg("move").alias("peer_delta"))
