@@ -1,12 +1,13 @@
 """Products of mentions and days are made where they are used, not moved or held."""
 
 import datetime as dt
+from itertools import groupby
 
 import pytest
 
 from tests.builders import bar, bars_df
 from tests.test_plans import executed_plan
-from tickerwake.operators.returns import return_series, returns_since_mention
+from tickerwake.operators.returns import bars_since_mention, return_series, returns_since_mention
 from tickerwake.operators.track_record import paper_portfolio, sector_returns
 from tickerwake.session import use_utc
 
@@ -49,3 +50,10 @@ def test_days_of_a_sector_become_rows_after_its_tickers_are_spread(spark, bars,
     at = next(i for i, step in enumerate(steps) if "Generate explode(days" in step)
     moved = next(i for i, step in enumerate(steps) if i > at and "Exchange hashpartitioning(ticker" in step)
     assert not any("Join" in step for step in steps[at:moved])
+
+
+def test_mentions_of_a_bar_stand_together(bars, named):
+    rows = bars_since_mention(named, bars).collect()
+    runs = [key for key, _ in groupby((row.ticker, row.bar_ts) for row in rows)]
+    assert len(rows) == 18
+    assert len(runs) == len(set(runs)) == 6

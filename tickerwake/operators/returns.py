@@ -98,10 +98,12 @@ def _with_bars_since(mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """Each row of ``mentions`` with every bar row of its ticker from the mention day on.
 
     The result is mentions times bars, so whatever else a mention needs belongs
-    in ``mentions``: a later join would move the whole product.
+    in ``mentions``: a later join would move the whole product.  The merge join
+    goes through the bars of one ticker after another and puts all mentions
+    beside each, so equal values follow each other and take little room in files.
     """
     since = bars["bar_ts"] >= utc_midnight(mentions["first_mention_date"])
-    joined = mentions.join(bars, (bars["ticker"] == mentions["ticker"]) & since)
+    joined = bars.hint("merge").join(mentions, (bars["ticker"] == mentions["ticker"]) & since)
     return joined.drop(bars["ticker"])
 
 
