@@ -1,0 +1,14 @@
+"""Memory of text batches in Python workers."""
+
+from types import SimpleNamespace
+
+from tickerwake.llm import batches
+
+
+def test_memory_is_given_back_after_every_batch(monkeypatch):
+    steps = []
+    pool = SimpleNamespace(release_unused=lambda: steps.append("released"))
+    monkeypatch.setattr(batches.pa, "default_memory_pool", lambda: pool)
+    for batch in batches.released(iter(["one", "two"])):
+        steps.append(batch)
+    assert steps == ["one", "released", "two", "released"]

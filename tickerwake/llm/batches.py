@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,29 @@ def bound_batches() -> None:
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def released(batches: Iterator) -> Iterator:
+    """The batches; what Arrow keeps of the memory of earlier ones goes back to the system before the next.
+
+    Python workers outlive their tasks, and so would that memory.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def batched_udf(returns: str) -> Callable:
-    """``pandas_udf`` over bounded batches."""
+    """``pandas_udf`` over bounded batches, whose memory is given back."""
     bound_batches()
-    return F.pandas_udf(returns)
+
+    def udf(function: Callable) -> Callable:
+        @functools.wraps(function)
+        def over_batches(batches):  # an iterator of them, or a single one
+            if isinstance(batches, Iterator):
+                return function(released(batches))
+            pa.default_memory_pool().release_unused()
+            return function(batches)
+
+        return F.pandas_udf(over_batches, returns)
+
+    return udf
